@@ -1,0 +1,31 @@
+"""Lookup joins with a size-checked broadcast.
+
+A lookup side (device hashes, stored offsets, region boundaries) is usually
+small, but its size grows with the fleet, not with a fixed constant. It is
+broadcast only after counting it against a row limit; beyond the limit the
+join falls back to a shuffle join, where adaptive execution can still split
+skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (stops counting early)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def checked_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``small`` with a broadcast hint if it has at most ``max_rows`` rows."""
+    return F.broadcast(small) if fits(small, max_rows) else small
+
+
+def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
+                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` to a lookup table, broadcasting it when its size allows."""
+    return big.join(checked_broadcast(small, max_rows), on, how)
