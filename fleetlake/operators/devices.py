@@ -21,17 +21,17 @@ def _device_key(text_key):
     return F.concat(F.lit(DEVICE_PREFIX), text_key)
 
 
-def enrich(log: DataFrame, kv: DataFrame) -> DataFrame:
+def enrich(log: DataFrame, kv: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every log row with its device's ``vehicle_id`` and ``<vehicle_id>_<payload>``.
 
     Null when the key is null, the device hash or its field is missing, or the
-    payload is null.
+    payload is null. ``keep`` names further log columns to carry along.
     """
-    rows = log.select(*RECORD_KEY, decode_utf8(F.col("key")).alias("k"),
+    rows = log.select(*RECORD_KEY, *keep, decode_utf8(F.col("key")).alias("k"),
                       decode_utf8(F.col("value")).alias("payload"))
     devices = checked_broadcast(device_vehicle(kv))
     joined = rows.join(devices, _device_key(F.col("k")) == F.col("device_key"), "left")
-    return joined.select(*RECORD_KEY, "vehicle_id",
+    return joined.select(*RECORD_KEY, *keep, "vehicle_id",
                          F.concat(F.col("vehicle_id"), F.lit("_"), F.col("payload")).alias("enriched"))
 
 

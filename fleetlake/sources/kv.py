@@ -89,3 +89,46 @@ def offsets_load(kv: DataFrame, group: str, topic: str) -> DataFrame:
     return rows.select(checked.alias("c")).select(
         F.lit(topic).alias("topic"), F.col("c.p").alias("partition"), F.col("c.o").alias("next_offset")
     )
+
+
+class KvStore:
+    """A key-value store kept as a read-only snapshot plus a folder of writes.
+
+    The current content is the snapshot with every write applied (latest
+    ``seq`` wins per field). :meth:`current` re-reads both on every call, so a
+    long-running job sees parameter changes without a restart. Writes go to
+    ``writes_path`` as one folder per tag; writing a tag again replaces it.
+    """
+
+    def __init__(self, spark, snapshot_path: str, writes_path: str | None = None):
+        self.spark = spark
+        self.snapshot_path = snapshot_path
+        self.writes_path = writes_path
+
+    def _writes(self):
+        from fleetlake.storage import completed_parts
+
+        if not self.writes_path:
+            return None
+        parts = completed_parts(self.spark, self.writes_path)
+        if not parts:
+            return None
+        return self.spark.read.parquet(*parts).select("seq", "key", "field", "value")
+
+    def current(self):
+        from fleetlake.operators.kv import apply_writes
+
+        snap = self.spark.read.parquet(self.snapshot_path).select("key", "field", "value")
+        writes = self._writes()
+        return snap if writes is None else apply_writes(snap, writes)
+
+    def put(self, rows, tag: str) -> None:
+        """Set fields: ``rows`` is a DataFrame ``(key, field, value)``."""
+        import time
+
+        if not self.writes_path:
+            raise RuntimeError("this store is read-only")
+        seq = time.time_ns() // 1000
+        (rows.select(F.lit(seq).cast("bigint").alias("seq"), F.current_timestamp().alias("ts"),
+                     "key", "field", "value")
+         .coalesce(1).write.mode("overwrite").parquet(f"{self.writes_path}/tag={tag}"))

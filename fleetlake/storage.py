@@ -70,3 +70,18 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def completed_parts(spark: SparkSession, path: str) -> list[str]:
+    """Sub-folders of ``path`` whose write finished (they hold ``_SUCCESS``).
+
+    A folder being written, or left half-written by a failed task, has no
+    marker yet and is skipped, so readers only see whole outputs.
+    """
+    done = []
+    for name in list_subdirs(spark, path):
+        if name.startswith("_") or name.startswith("."):
+            continue
+        if exists(spark, f"{path}/{name}/_SUCCESS"):
+            done.append(f"{path}/{name}")
+    return done
