@@ -44,11 +44,16 @@ def name_prefix_filter(vehicles: DataFrame, prefixes: Sequence[str] = SPLIT_PREF
     return vehicles.where(name.isNotNull() & (name != F.lit("")) & F.coalesce(cond, F.lit(False)))
 
 
+def split_boundary_set(vehicles: DataFrame, prefixes: Sequence[str] = SPLIT_PREFIXES) -> DataFrame:
+    """Distinct MD5 hashes of the selected vehicles' ids, as ``boundary`` (unordered)."""
+    selected = name_prefix_filter(vehicles, prefixes).where(F.col("id").isNotNull())
+    return selected.select(md5_hex(F.col("id")).alias("boundary")).distinct()
+
+
 def split_keys(vehicles: DataFrame, prefixes: Sequence[str] = SPLIT_PREFIXES) -> DataFrame:
     """Distinct MD5 boundaries of the selected vehicles' ids: ``(pos, boundary)``
     with ``pos`` the 0-based rank in code-point order."""
-    selected = name_prefix_filter(vehicles, prefixes).where(F.col("id").isNotNull())
-    bounds = selected.select(md5_hex(F.col("id")).alias("boundary")).distinct()
+    bounds = split_boundary_set(vehicles, prefixes)
     return (with_positions(bounds, ["boundary"])
             .select(F.col("pos").cast("int").alias("pos"), "boundary"))
 
@@ -97,19 +102,21 @@ def region_of(key: Column, boundaries: Sequence[str]) -> Column:
     if n <= 8:
         return F.size(F.filter(arr, lambda b: b <= key)).cast("int")
     steps = math.ceil(math.log2(n + 1))
+    shift = F.lit(1 << 32)
 
+    # The search range [lo, hi] is packed into one BIGINT (lo * 2^32 + hi), so
+    # each step probes the array once and picks one of two packed results.
     def step(acc, _):
-        lo, hi = acc["lo"], acc["hi"]
-        mid = F.floor((lo + hi + 1) / 2).cast("int")
-        probe = F.when(lo < hi, F.element_at(arr, F.greatest(mid, F.lit(1))))
-        go_up = probe <= key
-        return F.struct(
-            F.when(lo < hi, F.when(go_up, mid).otherwise(lo)).otherwise(lo).alias("lo"),
-            F.when(lo < hi, F.when(go_up, hi).otherwise(mid - 1)).otherwise(hi).alias("hi"),
-        )
-
-    init = F.struct(F.lit(0).alias("lo"), F.lit(n).alias("hi"))
-    found = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step, lambda acc: acc["lo"])
+        lo = F.shiftright(acc, 32)
+        hi = acc.bitwiseAND(F.lit(0xFFFFFFFF))
+        mid = F.shiftright(lo + hi + 1, 1)
+        probe = F.element_at(arr, F.greatest(mid, F.lit(1)).cast("int"))
+        return (F.when(lo >= hi, acc)
+                .when(probe <= key, mid * shift + hi)
+                .otherwise(lo * shift + mid - 1))
+
+    init = F.lit(n).cast("bigint")  # lo = 0, hi = n
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step, lambda acc: F.shiftright(acc, 32))
     return F.when(key.isNotNull(), found.cast("int"))
 
 

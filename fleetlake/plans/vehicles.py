@@ -85,7 +85,7 @@ SELECT (row_number() OVER (ORDER BY boundary) - 1)::INTEGER AS pos, boundary FRO
 def _split_boundaries(spark: SparkSession, data_dir: str, prefixes: Sequence[str] = SPLIT_PREFIXES,
                       vehicles: DataFrame | None = None) -> list[str]:
     v = vehicles if vehicles is not None else _vehicles(spark, data_dir)
-    listed = reg.collect_boundaries(reg.split_keys(v, prefixes))
+    listed = reg.collect_boundaries(reg.split_boundary_set(v, prefixes))
     if listed is None:
         raise ValueError("too many split keys for one table layout")
     return listed

@@ -115,11 +115,17 @@ class KvStore:
             return None
         return self.spark.read.parquet(*parts).select("seq", "key", "field", "value")
 
-    def current(self):
+    def current(self, key: str | None = None):
+        """The store as it is now; with ``key``, only that hash (the filter is
+        applied to the snapshot and the writes before they are merged, so it
+        reaches the Parquet readers)."""
         from fleetlake.operators.kv import apply_writes
 
         snap = self.spark.read.parquet(self.snapshot_path).select("key", "field", "value")
         writes = self._writes()
+        if key is not None:
+            snap = snap.where(F.col("key") == F.lit(key))
+            writes = None if writes is None else writes.where(F.col("key") == F.lit(key))
         return snap if writes is None else apply_writes(snap, writes)
 
     def put(self, rows, tag: str) -> None:
