@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.keys import md5_hex
+from fleetlake.operators.joins import DEFAULT_BROADCAST_ROWS, checked_broadcast
 from fleetlake.operators.ranking import with_positions
 from fleetlake.storage import exists
 
@@ -121,18 +122,77 @@ def region_of(key: Column, boundaries: Sequence[str]) -> Column:
 
 
 def assign_region(df: DataFrame, boundaries: Sequence[str] | DataFrame, key: str = "rowkey",
-                  region_col: str = "region") -> DataFrame:
+                  region_col: str = "region", prefix_len: int = 4,
+                  max_lookup_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Add the region of each row's key.
 
     ``boundaries`` is a sorted list or a DataFrame with a ``boundary`` column;
-    a DataFrame above the inline limit is merged by key range instead.
+    a DataFrame above the inline limit is merged by key range instead. Short
+    lists are evaluated inline; longer ones through :func:`prefix_region_lookup`.
     """
     if isinstance(boundaries, DataFrame):
         listed = collect_boundaries(boundaries)
         if listed is None:
             return assign_region_merge(df, boundaries, key, region_col)
         boundaries = listed
-    return df.withColumn(region_col, region_of(F.col(key), boundaries))
+    bounds = list(boundaries)
+    if len(bounds) <= 8:
+        return df.withColumn(region_col, region_of(F.col(key), bounds))
+    lookup = prefix_region_lookup(df.select(F.substring(F.col(key), 1, prefix_len).alias("_p")).distinct(),
+                                  bounds, prefix_len)
+    joined = df.join(checked_broadcast(lookup, max_lookup_rows),
+                     F.substring(F.col(key), 1, prefix_len) == F.col("_p"), "left")
+    region = F.col("_before") + F.size(F.filter(F.col("_same"), lambda b: b <= F.col(key)))
+    return joined.withColumn(region_col, F.when(F.col(key).isNotNull(), region.cast("int"))).drop(
+        "_p", "_before", "_same")
+
+
+def prefix_region_lookup(prefixes: DataFrame, boundaries: Sequence[str], prefix_len: int) -> DataFrame:
+    """Per key prefix ``_p`` (first ``prefix_len`` characters): ``_before``, the
+    number of boundaries whose own prefix sorts lower, and ``_same``, the
+    boundaries sharing the prefix.
+
+    A boundary whose prefix is lower than a key's is below the key, and one
+    whose prefix is higher is above it, so a key's region is ``_before`` plus
+    the boundaries in ``_same`` that are ``<=`` the key. The lookup has one row
+    per distinct key prefix, so the per-row work is a hash probe and a
+    comparison with the few boundaries of one prefix.
+    """
+    spark = prefixes.sparkSession
+    heads = [b[:prefix_len] for b in boundaries]
+    groups: dict[str, list[str]] = {}
+    for b, h in zip(boundaries, heads):
+        groups.setdefault(h, []).append(b)
+    same = spark.createDataFrame(sorted(groups.items()), "_p string, _same array<string>")
+    with_same = prefixes.join(F.broadcast(same), "_p", "left")
+    before = count_below(F.col("_p"), sorted(heads, key=lambda s: s.encode("utf-8")))
+    return with_same.select(
+        "_p", before.alias("_before"),
+        F.coalesce(F.col("_same"), F.array().cast("array<string>")).alias("_same"))
+
+
+def count_below(value: Column, sorted_values: Sequence[str]) -> Column:
+    """Number of ``sorted_values`` strictly less than ``value`` (binary search)."""
+    vals = list(sorted_values)
+    n = len(vals)
+    if n == 0:
+        return F.lit(0)
+    arr = F.array(*[F.lit(v) for v in vals])
+    steps = math.ceil(math.log2(n + 1))
+    shift = F.lit(1 << 32)
+
+    def step(acc, _):
+        lo = F.shiftright(acc, 32)
+        hi = acc.bitwiseAND(F.lit(0xFFFFFFFF))
+        mid = F.shiftright(lo + hi + 1, 1)
+        probe = F.element_at(arr, F.greatest(mid, F.lit(1)).cast("int"))
+        return (F.when(lo >= hi, acc)
+                .when(probe < value, mid * shift + hi)
+                .otherwise(lo * shift + mid - 1))
+
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.lit(n).cast("bigint"), step,
+                        lambda acc: F.shiftright(acc, 32))
+    return found.cast("int")
 
 
 def assign_region_merge(df: DataFrame, boundaries: DataFrame, key: str = "rowkey",
