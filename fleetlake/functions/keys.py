@@ -36,6 +36,16 @@ def is_telemetry_key(rowkey: Column) -> Column:
     return F.coalesce(rowkey.rlike(TELEMETRY_KEY_PATTERN), F.lit(False))
 
 
+def telemetry_rowkey(vehicle_id: Column, created: Column, task_id: Column, seq: Column) -> Column:
+    """Compose a telemetry key ``<md5(vehicle id)>_<yyyyMMddHHmmss>_<taskId>_<n>``.
+
+    ``created`` is a timestamp (formatted in the session time zone); a null in
+    any part makes the key null rather than a key with a part missing.
+    """
+    return F.concat(md5_hex(vehicle_id), F.lit("_"), F.date_format(created, "yyyyMMddHHmmss"), F.lit("_"),
+                    task_id.cast("string"), F.lit("_"), seq.cast("string"))
+
+
 def day_range(prefix: str, day: str) -> tuple[str, str]:
     """Start (inclusive) and stop (exclusive) keys of one vehicle on one day.
 
