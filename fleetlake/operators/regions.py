@@ -242,15 +242,21 @@ def region_row_counts(df: DataFrame, boundaries: Sequence[str], key: str = "rowk
 # ---------------------------------------------------------------- stored layout
 
 def write_region_layout(df: DataFrame, boundaries: Sequence[str], path: str, key: str = "rowkey",
-                        compression: str = "snappy") -> str:
+                        compression: str = "snappy", flat_catalog: dict | None = None) -> str:
     """Write ``df`` partitioned by region, key-sorted within each region.
 
     Rows are range-partitioned on ``(region, key)``, so a large region spreads
     over many tasks and files while each file holds one sorted key run; the
     writer's required ordering on ``region`` is already met and adds no sort.
-    The boundary list is saved beside the data in ``_regions``.
+    The boundary list is saved beside the data in ``_regions``. With
+    ``flat_catalog``, top-level copies of its cells are stored too (see
+    :func:`fleetlake.sources.wide.with_flat_copies`).
     """
+    from fleetlake.sources.wide import with_flat_copies
+
     spark = df.sparkSession
+    if flat_catalog:
+        df = with_flat_copies(df, flat_catalog)
     assigned = assign_region(df, boundaries, key)
     (assigned.repartitionByRange("region", key)
      .sortWithinPartitions("region", key)

@@ -40,18 +40,44 @@ def cell(family: str, qualifier: str) -> Column:
     return F.col(family).getItem(qualifier)
 
 
+def flat_copy_name(family: str, qualifier: str) -> str:
+    """Name of the top-level copy of one cell in a stored wide table."""
+    return f"{family}__{qualifier}"
+
+
+def with_flat_copies(wide: DataFrame, catalog: Mapping) -> DataFrame:
+    """Add a top-level copy of every catalog cell (``<family>__<qualifier>``).
+
+    Stored beside the maps, the copies let filters on catalog columns reach the
+    Parquet reader (map entries cannot be pushed down) and let a scan read one
+    narrow column instead of a whole map.
+    """
+    out = wide
+    for spec in catalog["columns"].values():
+        if spec["cf"] != ROWKEY:
+            out = out.withColumn(flat_copy_name(spec["cf"], spec["col"]), cell(spec["cf"], spec["col"]))
+    return out
+
+
 def catalog_scan(wide: DataFrame, catalog: Mapping | str) -> DataFrame:
     """Flat view of a wide table through a catalog (dict or its JSON text).
 
     Only the families the catalog names are read, so Parquet column pruning
-    skips the rest.
+    skips the rest. Where the table stores a top-level copy of a cell (see
+    :func:`with_flat_copies`), the copy is read instead of the map.
     """
     if isinstance(catalog, str):
         catalog = json.loads(catalog)
+    present = set(wide.columns)
     cols = []
     for name, spec in catalog["columns"].items():
         family, qualifier = spec["cf"], spec["col"]
-        src = F.col(ROWKEY) if family == ROWKEY else cell(family, qualifier)
+        if family == ROWKEY:
+            src = F.col(ROWKEY)
+        elif flat_copy_name(family, qualifier) in present:
+            src = F.col(flat_copy_name(family, qualifier))
+        else:
+            src = cell(family, qualifier)
         cols.append(src.cast(spec.get("type", "string")).alias(name))
     return wide.select(*cols)
 

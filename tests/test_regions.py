@@ -95,3 +95,22 @@ def test_region_row_counts_includes_empty_regions(spark):
            for r in reg.region_row_counts(df, ["b", "c", "d"]).collect()}
     assert got == {0: (2, "a1", "a2", 2 / 3), 1: (0, None, None, 0.0), 2: (1, "c1", "c1", 1 / 3),
                    3: (0, None, None, 0.0)}
+
+
+def test_layout_with_flat_copies_pushes_time_filter(spark, tmp_dir):
+    from fleetlake.operators.telemetry import time_range_count
+    from fleetlake.sources.wide import telemetry_catalog
+
+    rows = [(f"{i:04x}_k", {"createAt": f"2025-03-{1 + i % 20:02d} 00:00:0{i % 10}", "name": "n"}, {}, {})
+            for i in range(300)] + [("zz", {}, {}, {})]
+    df = spark.createDataFrame(rows, "rowkey string, base_info map<string,string>, "
+                                     "collect_info map<string,string>, type map<string,string>")
+    path = f"{tmp_dir}/flat"
+    reg.write_region_layout(df, list("48c"), path, flat_catalog=telemetry_catalog())
+    stored = reg.read_region_layout(spark, path)
+    st, et = "2025-03-10 00:00:00", "2025-03-12 00:00:00"
+    q = time_range_count(stored, st, et)
+    assert q.first().n == time_range_count(df, st, et).first().n
+    plan = q._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(base_info__createAt," in plan
+    assert "base_info:" not in plan.split("ReadSchema:")[1].split("\n")[0]
