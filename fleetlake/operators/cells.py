@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.operators.joins import DEFAULT_BROADCAST_ROWS, fits
 from fleetlake.sources.wide import FAMILIES
 
 CELL_KEY = ("rowkey", "cf", "qualifier")
@@ -67,21 +68,37 @@ def _merge_maps(stored: Column, written: Column) -> Column:
 
 
 def merge_cells_into_wide(wide: DataFrame, state: DataFrame,
-                          families: Sequence[str] = WRITE_FAMILIES) -> DataFrame:
+                          families: Sequence[str] = WRITE_FAMILIES,
+                          max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Upsert current cell state into wide rows; other entries and rows stay.
 
     Stored entries count as older than every write. Families the wide table
-    lacks start empty. One shuffle join on the unique ``rowkey``.
+    lacks start empty. When the written rows pass the size check, the wide
+    table is never shuffled: it is joined to the broadcast writes in a
+    map-only pass, and rows new to the table are found with a semi join on
+    the key column alone. Otherwise both sides are shuffled on ``rowkey``.
     """
     written = cells_to_wide(state, families).select(
         "rowkey", *[F.col(f).alias(f"w_{f}") for f in families])
     stored_cols = ["rowkey"] + [f for f in families if f in wide.columns]
-    joined = wide.select(*stored_cols).join(written, "rowkey", "full_outer")
-    out = [F.col("rowkey")]
-    for f in families:
-        stored = F.col(f) if f in wide.columns else F.lit(None).cast("map<string,string>")
-        out.append(_merge_maps(stored, F.col(f"w_{f}")).alias(f))
-    return joined.select(*out)
+    stored = wide.select(*stored_cols)
+
+    def merged(joined: DataFrame) -> DataFrame:
+        out = [F.col("rowkey")]
+        for f in families:
+            base = F.col(f) if f in wide.columns else F.lit(None).cast("map<string,string>")
+            out.append(_merge_maps(base, F.col(f"w_{f}")).alias(f))
+        return joined.select(*out)
+
+    if not fits(written, max_broadcast_rows):
+        return merged(stored.join(written, "rowkey", "full_outer"))
+    small = F.broadcast(written)
+    existing = merged(stored.join(small, "rowkey", "left"))
+    present = wide.select("rowkey").join(F.broadcast(written.select("rowkey")), "rowkey", "left_semi")
+    fresh = written.join(present, "rowkey", "left_anti")
+    return existing.unionByName(merged(fresh.select("rowkey", *[
+        F.lit(None).cast("map<string,string>").alias(f) for f in families if f in wide.columns],
+        *[c for c in written.columns if c != "rowkey"])))
 
 
 def _entry_to_cell(family: str):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.keys import epoch_millis, ingest_rowkey
 from fleetlake.functions.payload import decode_utf8, parse_int32, scale_int32
+from fleetlake.operators.joins import checked_broadcast
 
 RECORD_KEY = ("topic", "partition", "offset")
 READINGS_TOPIC = "veh_readings"
@@ -96,14 +97,25 @@ def until_offsets(log: DataFrame) -> DataFrame:
     return log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
 
 
+def _bucketed(log: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct records clustered by (topic, partition, offset bucket).
+
+    One shuffle serves both the deduplication and the per-bucket windows that
+    follow, and a bucket holds at most ``2**BUCKET_BITS`` offsets however hot
+    its partition is.
+    """
+    b = F.shiftright(F.col("offset"), BUCKET_BITS).alias("b")
+    rows = log.select("topic", "partition", "offset", *columns, b)
+    return rows.repartition("topic", "partition", "b").dropDuplicates(["topic", "partition", "b", "offset", *columns])
+
+
 def offset_gaps(log: DataFrame) -> DataFrame:
     """Maximal runs of offsets missing between each partition's first and last.
 
     Neighbours are found inside offset buckets; the step from one non-empty
     bucket to the next is found on the per-bucket summary.
     """
-    offs = (log.select("topic", "partition", "offset").distinct()
-            .withColumn("b", F.shiftright(F.col("offset"), BUCKET_BITS)))
+    offs = _bucketed(log, [])
     inner_w = Window.partitionBy("topic", "partition", "b").orderBy("offset")
     inner = (offs.withColumn("nxt", F.lead("offset").over(inner_w))
              .where(F.col("nxt") > F.col("offset") + 1)
@@ -121,14 +133,14 @@ def offset_gaps(log: DataFrame) -> DataFrame:
 def late_messages(log: DataFrame) -> DataFrame:
     """Records stamped earlier than some record with a lower offset in the
     same partition, with the delay behind the latest such stamp in µs."""
-    recs = distinct_records(log, ["timestamp"]).withColumn("b", F.shiftright(F.col("offset"), BUCKET_BITS))
+    recs = _bucketed(log, ["timestamp"])
     inner_w = (Window.partitionBy("topic", "partition", "b").orderBy("offset")
                .rowsBetween(Window.unboundedPreceding, -1))
     local = recs.withColumn("prior_in", F.max("timestamp").over(inner_w))
     buckets = recs.groupBy("topic", "partition", "b").agg(F.max("timestamp").alias("bmax"))
     bw = Window.partitionBy("topic", "partition").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     before = buckets.select("topic", "partition", "b", F.max("bmax").over(bw).alias("prior_out"))
-    joined = local.join(before, ["topic", "partition", "b"])
+    joined = local.join(checked_broadcast(before), ["topic", "partition", "b"])
     prior = F.greatest(F.col("prior_in"), F.col("prior_out"))
     return (joined.withColumn("prior", prior).where(F.col("timestamp") < F.col("prior"))
             .select(*RECORD_KEY, "timestamp",

@@ -27,13 +27,15 @@ def test_conflicts(spark):
     assert got == [("r", "info", "a", 1, ["x", "y"], 3)]
 
 
-def test_merge_into_wide(spark):
+@pytest.mark.parametrize("max_rows", [0, 1000])
+def test_merge_into_wide(spark, max_rows):
     wide = spark.createDataFrame(
         [("r1", {"name": "n", "createAt": None}, {"speed": "1"}, {"e": "e"}), ("r2", {}, {}, {})],
         "rowkey string, base_info map<string,string>, collect_info map<string,string>, type map<string,string>")
     c = spark.createDataFrame([("r1", "base_info", "name", "m", 1), ("r1", "info", "value", "5", 1),
                                ("r3", "type", "t", "t", 1)], CELLS)
-    merged = {r.rowkey: r for r in cell_ops.merge_cells_into_wide(wide, cell_ops.fold_cells(c)).collect()}
+    merged = {r.rowkey: r for r in cell_ops.merge_cells_into_wide(wide, cell_ops.fold_cells(c),
+                                                                   max_broadcast_rows=max_rows).collect()}
     assert merged["r1"].base_info == {"name": "m", "createAt": None}
     assert merged["r1"].collect_info == {"speed": "1"} and merged["r1"].info == {"value": "5"}
     assert merged["r2"].base_info == {} and merged["r2"].info == {}
