@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.keys import md5_hex
-from fleetlake.operators.joins import DEFAULT_BROADCAST_ROWS, checked_broadcast
 from fleetlake.operators.ranking import with_positions
 from fleetlake.storage import exists
 
 MAX_INLINE_BOUNDARIES = 200_000
+MAX_LOOKUP_ROWS = 100_000
 BOUNDARIES_DIR = "_regions"
 SPLIT_PREFIXES = ("CAMC0014", "JMCH")
 
@@ -123,7 +123,7 @@ def region_of(key: Column, boundaries: Sequence[str]) -> Column:
 
 def assign_region(df: DataFrame, boundaries: Sequence[str] | DataFrame, key: str = "rowkey",
                   region_col: str = "region", prefix_len: int = 4,
-                  max_lookup_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                  max_lookup_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
     """Add the region of each row's key.
 
     ``boundaries`` is a sorted list or a DataFrame with a ``boundary`` column;
@@ -140,8 +140,12 @@ def assign_region(df: DataFrame, boundaries: Sequence[str] | DataFrame, key: str
         return df.withColumn(region_col, region_of(F.col(key), bounds))
     lookup = prefix_region_lookup(df.select(F.substring(F.col(key), 1, prefix_len).alias("_p")).distinct(),
                                   bounds, prefix_len)
-    joined = df.join(checked_broadcast(lookup, max_lookup_rows),
-                     F.substring(F.col(key), 1, prefix_len) == F.col("_p"), "left")
+    # One row per distinct key prefix: taken to the driver when within the
+    # bound and joined back as a broadcast local table, else shuffle-joined.
+    rows = lookup.limit(max_lookup_rows + 1).collect()
+    if len(rows) <= max_lookup_rows:
+        lookup = F.broadcast(df.sparkSession.createDataFrame(rows, lookup.schema))
+    joined = df.join(lookup, F.substring(F.col(key), 1, prefix_len) == F.col("_p"), "left")
     region = F.col("_before") + F.size(F.filter(F.col("_same"), lambda b: b <= F.col(key)))
     return joined.withColumn(region_col, F.when(F.col(key).isNotNull(), region.cast("int"))).drop(
         "_p", "_before", "_same")
