@@ -60,11 +60,15 @@ def cells_to_wide(state: DataFrame, families: Sequence[str] = WRITE_FAMILIES) ->
 
 
 def _merge_maps(stored: Column, written: Column) -> Column:
-    """Stored entries with every written qualifier replaced or added."""
-    stored = F.coalesce(stored, F.create_map().cast("map<string,string>"))
-    written = F.coalesce(written, F.create_map().cast("map<string,string>"))
-    keep = F.map_filter(stored, lambda k, v: ~F.array_contains(F.map_keys(written), k))
-    return F.map_concat(keep, written)
+    """Stored entries with every written qualifier replaced or added.
+
+    Rows without writes (most of them) pass their map through untouched; only
+    written rows pay for the entry-by-entry merge.
+    """
+    empty = F.create_map().cast("map<string,string>")
+    base = F.coalesce(stored, empty)
+    keep = F.map_filter(base, lambda k, v: ~F.array_contains(F.map_keys(written), k))
+    return F.when(written.isNull(), base).otherwise(F.map_concat(keep, written))
 
 
 def merge_cells_into_wide(wide: DataFrame, state: DataFrame,
