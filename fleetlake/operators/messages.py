@@ -79,6 +79,11 @@ def rejects(log: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def reject_summary(log: DataFrame) -> DataFrame:
+    """Invalid payloads per (topic, partition, reason), each record once."""
+    return rejects(log).groupBy("topic", "partition", "reason").agg(F.count(F.lit(1)).alias("n"))
+
+
 def scale_cells(log: DataFrame, multiplier: int, topic: str = READINGS_TOPIC) -> DataFrame:
     """``info:value`` cells of the valid payloads of one topic, one per record,
     with ``version = offset`` and the record's stable row key."""

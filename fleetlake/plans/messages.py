@@ -71,6 +71,26 @@ def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.rejects(_log(spark, data_dir))
 
 
+def payload_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records per topic and partition fail payload parsing, by reason."""
+    return msg.reject_summary(_log(spark, data_dir))
+
+
+PAYLOAD_REJECT_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", value FROM message_log),
+t AS (SELECT topic, "partition", value, try(decode(value)) AS txt FROM r),
+c AS (SELECT topic, "partition",
+        CASE WHEN value IS NULL THEN 'null'
+             WHEN txt IS NULL OR NOT regexp_full_match(txt, '[+-]?[0-9]+') THEN 'not_integer'
+             WHEN length(coalesce(nullif(ltrim(regexp_replace(txt, '^[+-]', ''), '0'), ''), '0')) > 10 THEN 'overflow'
+             WHEN (CASE WHEN starts_with(txt, '-') THEN -1 ELSE 1 END)
+                  * coalesce(nullif(ltrim(regexp_replace(txt, '^[+-]', ''), '0'), ''), '0')::BIGINT
+                  NOT BETWEEN -2147483648 AND 2147483647 THEN 'overflow'
+        END AS reason FROM t)
+SELECT topic, "partition", reason, count(*)::BIGINT AS n FROM c WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+
 def message_scale_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Backfill: every valid readings payload from the earliest offset, scaled
     into ``info:value`` cells; invalid payloads go to a quarantine folder."""

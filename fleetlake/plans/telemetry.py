@@ -322,3 +322,23 @@ SELECT rowkey, 'base_info' AS cf, unnest(map_keys(base_info)) AS qualifier, unne
 UNION ALL SELECT rowkey, 'collect_info', unnest(map_keys(collect_info)), unnest(map_values(collect_info)) FROM telemetry_wide
 UNION ALL SELECT rowkey, 'type', unnest(map_keys(type)), unnest(map_values(type)) FROM telemetry_wide
 """
+
+
+def telemetry_clock_drift(spark: SparkSession, data_dir: str, tolerance_s: int = 60) -> DataFrame:
+    """Per vehicle: rows whose reported createAt drifts from the key time by
+    more than ``tolerance_s`` seconds, and the largest drift."""
+    return tel.clock_drift(_wide(spark, data_dir), tolerance_s)
+
+
+TELEMETRY_CLOCK_DRIFT_SQL = f"""
+WITH r AS (
+  SELECT substr(rowkey, 1, 32) AS prefix,
+         abs(epoch(try_strptime(base_info['createAt'], '%Y-%m-%d %H:%M:%S'))
+             - epoch(try_strptime(substr(rowkey, 34, 14), '%Y%m%d%H%M%S')))::BIGINT AS d
+  FROM telemetry_wide
+  WHERE regexp_full_match(rowkey, '[0-9a-f]{{32}}_[0-9]{{14}}_[0-9]+_[0-9]+') AND {_WELL_FORMED}
+    AND try_strptime(substr(rowkey, 34, 14), '%Y%m%d%H%M%S') IS NOT NULL)
+SELECT prefix, count(*)::BIGINT AS checked, count(*) FILTER (WHERE d > 60)::BIGINT AS drifted,
+       max(d)::BIGINT AS max_drift_s
+FROM r GROUP BY prefix
+"""

@@ -27,6 +27,8 @@ CASES = [
     (telemetry.telemetry_device_mismatch, telemetry.TELEMETRY_DEVICE_MISMATCH_SQL),
     (telemetry.qualifier_inventory, telemetry.QUALIFIER_INVENTORY_SQL),
     (telemetry.wide_to_cells, telemetry.WIDE_TO_CELLS_SQL),
+    (telemetry.telemetry_clock_drift, telemetry.TELEMETRY_CLOCK_DRIFT_SQL),
+    (messages.payload_reject_summary, messages.PAYLOAD_REJECT_SUMMARY_SQL),
     (vehicles.vehicle_registry_read, vehicles.VEHICLE_REGISTRY_READ_SQL),
     (vehicles.vehicle_key_md5, vehicles.VEHICLE_KEY_MD5_SQL),
     (vehicles.vehicle_name_prefix, vehicles.VEHICLE_NAME_PREFIX_SQL),
