@@ -104,6 +104,24 @@ def message_scale_cells(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out}/cells").select("partition", "offset", "cf", "qualifier", "value", "version")
 
 
+# Valid payload as a BIGINT, null when the payload is not a 32-bit integer.
+_VALID_INT = """
+CASE WHEN txt IS NOT NULL AND regexp_full_match(txt, '[+-]?[0-9]+')
+      AND length(coalesce(nullif(ltrim(regexp_replace(txt, '^[+-]', ''), '0'), ''), '0')) <= 10
+     THEN (CASE WHEN starts_with(txt, '-') THEN -1 ELSE 1 END)
+          * coalesce(nullif(ltrim(regexp_replace(txt, '^[+-]', ''), '0'), ''), '0')::BIGINT END
+"""
+_WRAP = "((((iv * m) + 2147483648) % 4294967296 + 4294967296) % 4294967296 - 2147483648)"
+
+MESSAGE_SCALE_CELLS_SQL = f"""
+WITH r AS (SELECT DISTINCT "partition", "offset", value FROM message_log WHERE topic = 'veh_readings'),
+p AS (SELECT value::BIGINT AS m FROM kv_hashes WHERE key = 'data' AND field = 'index'),
+v AS (SELECT "partition", "offset", {_VALID_INT} AS iv FROM (SELECT *, try(decode(value)) AS txt FROM r))
+SELECT "partition", "offset", 'info' AS cf, 'value' AS qualifier, {_WRAP}::VARCHAR AS value, "offset" AS version
+FROM v, p WHERE iv BETWEEN -2147483648 AND 2147483647
+"""
+
+
 def until_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next offset to read for every topic partition in the log."""
     return msg.until_offsets(_log(spark, data_dir))

@@ -46,6 +46,7 @@ CASES = [
     (cells.cell_write_conflicts, cells.CELL_WRITE_CONFLICTS_SQL),
     (messages.message_dedup, messages.MESSAGE_DEDUP_SQL),
     (messages.param_lookup_join, messages.PARAM_LOOKUP_JOIN_SQL),
+    (messages.message_scale_cells, messages.MESSAGE_SCALE_CELLS_SQL),
     (messages.until_offsets, messages.UNTIL_OFFSETS_SQL),
     (messages.offsets_load, messages.OFFSETS_LOAD_SQL),
     (messages.offset_gaps, messages.OFFSET_GAPS_SQL),
