@@ -176,10 +176,15 @@ def test_running_daily_counts_equal_batch(spark, tmp_dir):
     rows += [("bad", {"createAt": "2025-02-30 00:00:00"}, {}, {}), ("none", {}, {}, {})]
     df = spark.createDataFrame(rows, WIDE)
     landing = f"{tmp_dir}/landing"
-    for i in range(3):
+    for i in range(2):
         df.where(F.abs(F.hash("rowkey")) % 3 == i).write.parquet(f"{landing}/part{i}")
     agg = run.RunningAggregate(f"{tmp_dir}/job", ["day"])
     agg.run_to_end(run.daily_counts_stream(run.wide_file_stream(spark, landing, df.schema, 1)))
+    partial = df.where(F.abs(F.hash("rowkey")) % 3 < 2)
+    assert {r.day: r.n for r in agg.current(spark).collect()} == {r.day: r.n for r in tel.daily_counts(partial).collect()}
+    # more files arrive; a new query on the same checkpoint continues from the kept state
+    df.where(F.abs(F.hash("rowkey")) % 3 == 2).write.parquet(f"{landing}/part2")
+    agg.run_to_end(run.daily_counts_stream(run.wide_file_stream(spark, landing, df.schema, 1)))
     got = {r.day: r.n for r in agg.current(spark).collect()}
     assert got == {r.day: r.n for r in tel.daily_counts(df).collect()}
 
