@@ -19,7 +19,13 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-wide folder for job output and checkpoints."""
+    """The cluster-wide folder for job output and checkpoints.
+
+    ``spark.checkpoint.dir`` when the session names it, else the checkpoint
+    directory already set on the context. In local mode with neither, a
+    scratch folder is made and set as the context's checkpoint directory (the
+    setting itself cannot change at run time).
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
@@ -30,8 +36,8 @@ def shared_root(spark: SparkSession) -> str:
                 f"set {CHECKPOINT_CONF} to a folder shared by all executors "
                 "(for example on HDFS or an object store)"
             )
-        root = tempfile.mkdtemp(prefix="fleetlake-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlake-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
