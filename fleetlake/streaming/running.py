@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,14 +41,10 @@ class RunningAggregate:
         return f"{self.job_dir}/state"
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
-        # Persisted so the emptiness check and the write do not each re-run the
-        # stateful aggregation of this batch.
-        changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if not changed.isEmpty():
-                write_batch(changed, self.state_dir, batch_id)
-        finally:
-            changed.unpersist()
+        # The changed groups of a batch are few (one row per touched key), so
+        # checking for emptiness before writing costs little.
+        if not changed.isEmpty():
+            write_batch(changed, self.state_dir, batch_id)
 
     def start(self, aggregated: DataFrame, trigger: str = "availableNow") -> StreamingQuery:
         writer = (aggregated.writeStream.outputMode("update").foreachBatch(self._upsert)
