@@ -41,10 +41,10 @@ class RunningAggregate:
         return f"{self.job_dir}/state"
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
-        # The changed groups of a batch are few (one row per touched key), so
-        # checking for emptiness before writing costs little.
-        if not changed.isEmpty():
-            write_batch(changed, self.state_dir, batch_id)
+        # Written in one action: a separate emptiness check would run the
+        # batch's stateful aggregation a second time. A batch that changed
+        # nothing leaves an empty part, which readers simply find no rows in.
+        write_batch(changed, self.state_dir, batch_id)
 
     def start(self, aggregated: DataFrame, trigger: str = "availableNow") -> StreamingQuery:
         writer = (aggregated.writeStream.outputMode("update").foreachBatch(self._upsert)

@@ -211,3 +211,13 @@ def test_running_cell_state_ignores_late_smaller_versions(spark, tmp_dir):
     agg.run_to_end(run.cell_state_stream(stream))
     got = {r.qualifier: (r.value, r.version) for r in agg.current(spark).collect()}
     assert got == {"a": ("new", 5), "b": ("x", 1)}
+
+
+def test_running_aggregate_survives_a_batch_without_changes(spark, tmp_dir):
+    landing = f"{tmp_dir}/landing"
+    df = spark.createDataFrame([("k1", {"createAt": "2025-03-10 01:00:00"}, {}, {})], WIDE)
+    df.write.parquet(f"{landing}/a")
+    spark.createDataFrame([("k2", {"createAt": "bad"}, {}, {})], WIDE).write.parquet(f"{landing}/b")
+    agg = run.RunningAggregate(f"{tmp_dir}/job", ["day"])
+    agg.run_to_end(run.daily_counts_stream(run.wide_file_stream(spark, landing, df.schema, 1)))
+    assert {r.day: r.n for r in agg.current(spark).collect()} == {"2025-03-10": 1}
