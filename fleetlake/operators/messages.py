@@ -176,11 +176,11 @@ def consumer_lag(log: DataFrame, stored: DataFrame, topic: str = READINGS_TOPIC)
     """Per partition of ``topic``: stored next offset, end offset and the
     number of distinct logged offsets not yet committed.
 
-    ``stored`` is ``(partition, next_offset)`` (a handful of rows, one per
-    partition) and is broadcast.
+    ``stored`` is ``(partition, next_offset)``, one row per partition, and is
+    broadcast after its size is checked.
     """
     offs = log.where(F.col("topic") == F.lit(topic)).select("partition", "offset").distinct()
-    s = F.broadcast(stored.select("partition", F.col("next_offset").alias("stored_offset")))
+    s = checked_broadcast(stored.select("partition", F.col("next_offset").alias("stored_offset")))
     joined = offs.join(s, "partition", "left")
     pending = F.col("stored_offset").isNull() | (F.col("offset") >= F.col("stored_offset"))
     return joined.groupBy("partition").agg(
