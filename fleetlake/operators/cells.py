@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators.joins import DEFAULT_BROADCAST_ROWS, fits
 from fleetlake.sources.wide import FAMILIES
+from fleetlake.storage import shared_root
 
 CELL_KEY = ("rowkey", "cf", "qualifier")
 WRITE_FAMILIES = ("base_info", "collect_info", "type", "info")
@@ -82,8 +83,12 @@ def merge_cells_into_wide(wide: DataFrame, state: DataFrame,
     map-only pass, and rows new to the table are found with a semi join on
     the key column alone. Otherwise both sides are shuffled on ``rowkey``.
     """
+    shared_root(wide.sparkSession)  # makes sure a shared checkpoint folder is set
+    # The folded writes feed the size check and three branches below; they are
+    # materialized once in the checkpoint folder instead of re-folding the
+    # whole write log for each.
     written = cells_to_wide(state, families).select(
-        "rowkey", *[F.col(f).alias(f"w_{f}") for f in families])
+        "rowkey", *[F.col(f).alias(f"w_{f}") for f in families]).checkpoint(eager=True)
     stored_cols = ["rowkey"] + [f for f in families if f in wide.columns]
     stored = wide.select(*stored_cols)
 
