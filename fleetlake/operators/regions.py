@@ -80,9 +80,9 @@ def balanced_boundaries(wide: DataFrame, regions: int = 16, key: str = "rowkey")
     if regions < 1:
         raise ValueError("regions must be at least 1")
     spark = wide.sparkSession
-    keys = wide.select(F.col(key).alias("k"))
+    keys = wide.select(F.col(key).alias("k")).where(F.col("k").isNotNull())
+    n = keys.count()  # a plain count: no need to rank the keys for it
     positioned = with_positions(keys, ["k"], "rank")
-    n = positioned.count()
     targets = spark.createDataFrame(
         [(i, (i * n) // regions) for i in range(1, regions) if n > 0], "pos int, rank bigint"
     )
