@@ -68,16 +68,6 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small text file (metadata such as a marker)."""
-    fs, hpath, _ = _fs(spark, path)
-    out = fs.create(hpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
 def completed_parts(spark: SparkSession, path: str) -> list[str]:
     """Sub-folders of ``path`` whose write finished (they hold ``_SUCCESS``).
 
