@@ -51,10 +51,19 @@ def split_boundary_set(vehicles: DataFrame, prefixes: Sequence[str] = SPLIT_PREF
     return selected.select(md5_hex(F.col("id")).alias("boundary")).distinct()
 
 
-def split_keys(vehicles: DataFrame, prefixes: Sequence[str] = SPLIT_PREFIXES) -> DataFrame:
+def split_keys(vehicles: DataFrame, prefixes: Sequence[str] = SPLIT_PREFIXES,
+               max_collect: int = MAX_INLINE_BOUNDARIES) -> DataFrame:
     """Distinct MD5 boundaries of the selected vehicles' ids: ``(pos, boundary)``
-    with ``pos`` the 0-based rank in code-point order."""
+    with ``pos`` the 0-based rank in code-point order.
+
+    A boundary list within ``max_collect`` is numbered on the driver (it is
+    metadata of one table layout); a longer one is ranked by a
+    range-partitioned sort.
+    """
     bounds = split_boundary_set(vehicles, prefixes)
+    listed = collect_boundaries(bounds, max_count=max_collect)
+    if listed is not None:
+        return vehicles.sparkSession.createDataFrame(list(enumerate(listed)), "pos int, boundary string")
     return (with_positions(bounds, ["boundary"])
             .select(F.col("pos").cast("int").alias("pos"), "boundary"))
 

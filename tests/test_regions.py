@@ -55,6 +55,8 @@ def test_split_keys_dedup_and_nulls(spark):
     assert got == [(i, b) for i, b in enumerate(expected)]
     empty = spark.createDataFrame([], "id bigint, name string")
     assert reg.split_keys(empty).count() == 0
+    ranked = [tuple(r) for r in reg.split_keys(v, max_collect=1).orderBy("pos").collect()]
+    assert ranked == got  # the distributed ranking gives the same positions
 
 
 def test_balanced_boundaries_small_n(spark):

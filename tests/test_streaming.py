@@ -221,3 +221,14 @@ def test_running_aggregate_survives_a_batch_without_changes(spark, tmp_dir):
     agg = run.RunningAggregate(f"{tmp_dir}/job", ["day"])
     agg.run_to_end(run.daily_counts_stream(run.wide_file_stream(spark, landing, df.schema, 1)))
     assert {r.day: r.n for r in agg.current(spark).collect()} == {"2025-03-10": 1}
+
+
+def test_kafka_options_follow_stored_offsets(spark, tmp_dir):
+    import json
+
+    store = make_store(spark, tmp_dir, base_kv())
+    job = job_for(spark, tmp_dir, store, kafka_bootstrap="broker:9092", max_offsets_per_trigger=800)
+    opts = job.kafka_options(spark)
+    assert json.loads(opts["assign"]) == {"veh_readings": [0, 1]}
+    assert json.loads(opts["startingOffsets"]) == {"veh_readings": {"0": 5, "1": 0}}
+    assert opts["maxOffsetsPerTrigger"] == "800" and opts["enable.auto.commit"] == "false"
