@@ -231,4 +231,4 @@ def test_kafka_options_follow_stored_offsets(spark, tmp_dir):
     opts = job.kafka_options(spark)
     assert json.loads(opts["assign"]) == {"veh_readings": [0, 1]}
     assert json.loads(opts["startingOffsets"]) == {"veh_readings": {"0": 5, "1": 0}}
-    assert opts["maxOffsetsPerTrigger"] == "800" and opts["enable.auto.commit"] == "false"
+    assert opts["maxOffsetsPerTrigger"] == "800" and opts["kafka.bootstrap.servers"] == "broker:9092"
