@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from fleetlake.functions import timetext
 from fleetlake.functions.text import space_tokens
-from fleetlake.streaming.batches import latest_per_key, write_batch
+from fleetlake.streaming.batches import compact, latest_per_key, latest_rows, write_batch
 
 
 class RunningAggregate:
@@ -68,6 +68,10 @@ class RunningAggregate:
     def current(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         return latest_per_key(spark, self.state_dir, self.keys, schema)
 
+    def compact(self, spark: SparkSession) -> int | None:
+        """Fold the state table's completed batches into a base."""
+        return compact(spark, self.state_dir, latest_rows(self.keys))
+
 
 def wide_file_stream(spark: SparkSession, path: str, schema: StructType,
                      max_files_per_trigger: int | None = None) -> DataFrame:

@@ -232,3 +232,35 @@ def test_kafka_options_follow_stored_offsets(spark, tmp_dir):
     assert json.loads(opts["assign"]) == {"veh_readings": [0, 1]}
     assert json.loads(opts["startingOffsets"]) == {"veh_readings": {"0": 5, "1": 0}}
     assert opts["maxOffsetsPerTrigger"] == "800" and opts["kafka.bootstrap.servers"] == "broker:9092"
+
+
+def test_compaction_keeps_results(spark, tmp_dir):
+    store = make_store(spark, tmp_dir, base_kv(offsets=(("0", "0"),)))
+    landing = f"{tmp_dir}/landing"
+    append_segment(spark, landing, "s1", [msg(0, o, str(o)) for o in range(0, 5)] + [msg(0, 2, "2")])
+    append_segment(spark, landing, "s2", [msg(0, o, str(o)) for o in range(5, 9)] + [msg(0, 3, "x")])
+    job = job_for(spark, tmp_dir, store, max_files_per_trigger=1)
+    job.run_to_end(spark)
+    before = cells_of(job, spark)
+    job.compact(spark)
+    assert cells_of(job, spark) == before
+    append_segment(spark, landing, "s3", [msg(0, 9, "1")])
+    job.run_to_end(spark)
+    after = cells_of(job, spark)
+    assert after == {**before, (0, 9): "3"}
+    job.compact(spark)
+    assert cells_of(job, spark) == after
+    assert [tuple(r) for r in ing.stored_rejects(job, spark).select("offset", "reason").collect()] == [(3, "not_integer")]
+
+
+def test_running_aggregate_compaction(spark, tmp_dir):
+    lines = ["a b", "b c", "a"]
+    landing = f"{tmp_dir}/landing"
+    for i, x in enumerate(lines):
+        spark.createDataFrame([(x,)], "value string").write.text(f"{landing}/{i}")
+    agg = run.RunningAggregate(f"{tmp_dir}/job", ["word"])
+    agg.run_to_end(run.word_counts_stream(run.line_stream(spark, landing, 1)))
+    assert agg.compact(spark) is not None
+    spark.createDataFrame([("c d",)], "value string").write.text(f"{landing}/9")
+    agg.run_to_end(run.word_counts_stream(run.line_stream(spark, landing, 1)))
+    assert {r.word: r.n for r in agg.current(spark).collect()} == {"a": 2, "b": 2, "c": 2, "d": 1}
