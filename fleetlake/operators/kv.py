@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.operators.joins import checked_broadcast
+
+SEQ_BUCKET_BITS = 20  # writes per sequence bucket: 2**20
+
 
 def hashes_to_maps(kv: DataFrame) -> DataFrame:
     """One row per hash key with all its fields as a map (fields are unique
@@ -30,3 +34,27 @@ def apply_writes(snapshot: DataFrame, writes: DataFrame) -> DataFrame:
     joined = snapshot.select("key", "field", "value").join(last, ["key", "field"], "full_outer")
     return joined.select("key", "field", F.when(F.col("w_value").isNotNull(), F.col("w_value"))
                          .otherwise(F.col("value")).alias("value"))
+
+
+def offset_commit_history(writes: DataFrame, key_prefix: str = "gt:") -> DataFrame:
+    """Every logged commit to an offset hash with the value it replaced.
+
+    Writes logged twice (same ``seq``) count once. ``previous`` is the value of
+    the preceding write to the same ``(key, field)`` by ``seq`` (null for the
+    first), and ``moved_back`` flags a commit whose offset is lower than it.
+    The predecessor is found inside ``seq`` buckets, plus the last write of
+    the preceding non-empty bucket, so no task holds a field's whole history.
+    """
+    w = (writes.where(F.col("key").startswith(key_prefix))
+         .select("key", "field", "seq", "ts", "value").distinct()
+         .withColumn("b", F.shiftright(F.col("seq"), SEQ_BUCKET_BITS)))
+    inner = Window.partitionBy("key", "field", "b").orderBy("seq")
+    local = w.withColumn("prev_in", F.lag("value").over(inner)).withColumn("first_in", F.row_number().over(inner) == 1)
+    last = w.groupBy("key", "field", "b").agg(F.max(F.struct("seq", "value")).alias("last"))
+    bw = Window.partitionBy("key", "field").orderBy("b")
+    carry = last.select("key", "field", "b", F.lag(F.col("last.value")).over(bw).alias("prev_out"))
+    joined = local.join(checked_broadcast(carry), ["key", "field", "b"])
+    previous = F.when(F.col("first_in"), F.col("prev_out")).otherwise(F.col("prev_in"))
+    out = joined.withColumn("previous", previous)
+    moved = F.coalesce(F.col("value").try_cast("bigint") < F.col("previous").try_cast("bigint"), F.lit(False))
+    return out.select("key", "field", "seq", "ts", "value", "previous", moved.alias("moved_back"))

@@ -53,3 +53,19 @@ WITH w AS (SELECT key, field, arg_max(value, seq) AS value FROM kv_writes GROUP
 SELECT key, field, coalesce(w.value, s.value) AS value
 FROM kv_hashes s FULL OUTER JOIN w USING (key, field)
 """
+
+
+def offset_commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged offset commits with the value each replaced, flagging commits
+    that moved a stored offset back (as after a replay)."""
+    writes = tables.read_table(spark, data_dir, tables.KV_WRITES)
+    return kv_ops.offset_commit_history(writes)
+
+
+OFFSET_COMMIT_HISTORY_SQL = """
+WITH w AS (SELECT DISTINCT key, field, seq, ts, value FROM kv_writes WHERE starts_with(key, 'gt:')),
+p AS (SELECT *, lag(value) OVER (PARTITION BY key, field ORDER BY seq) AS previous FROM w)
+SELECT key, field, seq, ts, value, previous,
+       coalesce(try_cast(value AS BIGINT) < try_cast(previous AS BIGINT), false) AS moved_back
+FROM p
+"""

@@ -108,3 +108,17 @@ def test_hashes_to_maps(spark):
     kv = spark.createDataFrame([("k", "a", ""), ("k", "b", "2"), ("j", "a", "1")], KV)
     got = {r.key: r.fields for r in kv_ops.hashes_to_maps(kv).collect()}
     assert got == {"k": {"a": "", "b": "2"}, "j": {"a": "1"}}
+
+
+def test_offset_commit_history_across_buckets(spark):
+    import datetime as dt
+
+    now = dt.datetime(2025, 3, 1)
+    big = 1 << 20
+    writes = spark.createDataFrame([
+        (1, now, "gt:g_t", "0", "10"), (1, now, "gt:g_t", "0", "10"), (big + 5, now, "gt:g_t", "0", "20"),
+        (3 * big, now, "gt:g_t", "0", "15"), (3 * big + 1, now, "gt:g_t", "0", ""),
+        (2, now, "gt:g_t", "1", "7"), (4, now, "imei:1", "vehicle_id", "3")], WRITES)
+    got = {(r.field, r.seq): (r.previous, r.moved_back) for r in kv_ops.offset_commit_history(writes).collect()}
+    assert got == {("0", 1): (None, False), ("0", big + 5): ("10", False), ("0", 3 * big): ("20", True),
+                   ("0", 3 * big + 1): ("15", False), ("1", 2): (None, False)}

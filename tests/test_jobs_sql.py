@@ -58,6 +58,7 @@ CASES = [
     (kv.kv_pattern_scan, kv.KV_PATTERN_SCAN_SQL),
     (kv.kv_to_map, kv.KV_TO_MAP_SQL),
     (kv.kv_hash_upsert, kv.KV_HASH_UPSERT_SQL),
+    (kv.offset_commit_history, kv.OFFSET_COMMIT_HISTORY_SQL),
     (text.text_lines_read, text.TEXT_LINES_READ_SQL),
 ]
 
