@@ -250,22 +250,28 @@ def telemetry_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None
     failing rows (with reason) to the quarantine table; returns the
     quarantined rows.
 
-    Both tables are folders of one write partitioned by ``outcome``
-    (``valid`` or the reason), so the input is scanned once and each table
-    is read by partition pruning.
+    The input is scanned once and written once, partitioned by ``table``:
+    ``<out>/table=validated`` and ``<out>/table=quarantine`` are each a
+    complete Parquet table (see :func:`validated_rows`, :func:`quarantined_rows`).
     """
     out = out_dir or new_run_dir(spark, "telemetry_quarantine")
     wide = _wide(spark, data_dir)
-    outcome = F.coalesce(tel.quarantine_reason(wide), F.lit("valid"))
-    wide.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(out)
-    stored = spark.read.parquet(out)
-    return (stored.where(F.col("outcome") != F.lit("valid"))
-            .select("rowkey", F.col("outcome").alias("reason"), F.col("base_info")["createAt"].alias("createAt")))
+    reason = tel.quarantine_reason(wide)
+    table = F.when(reason.isNull(), F.lit("validated")).otherwise(F.lit("quarantine"))
+    (wide.withColumn("reason", reason).withColumn("table", table)
+     .write.mode("errorifexists").partitionBy("table").parquet(out))
+    return quarantined_rows(spark, out).select(
+        "rowkey", "reason", F.col("base_info")["createAt"].alias("createAt"))
 
 
 def validated_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The validated table written by :func:`telemetry_quarantine`."""
-    return spark.read.parquet(out_dir).where(F.col("outcome") == F.lit("valid")).drop("outcome")
+    """The validated table written by :func:`telemetry_quarantine`: input rows unchanged."""
+    return spark.read.parquet(f"{out_dir}/table=validated").drop("reason")
+
+
+def quarantined_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantine table written by :func:`telemetry_quarantine`: failing rows with reason."""
+    return spark.read.parquet(f"{out_dir}/table=quarantine")
 
 
 TELEMETRY_QUARANTINE_SQL = f"""

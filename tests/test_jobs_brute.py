@@ -290,3 +290,13 @@ def test_approx_payload_quantiles_rank_error(spark, sf001, log):
 def test_map_table_read(spark, sf001):
     exp = Counter(norm((r["rowkey"], dict(r["base_info"]))) for r in table(sf001, "telemetry_wide"))
     assert rows(telemetry.map_table_read(spark, sf001)) == exp
+
+
+def test_quarantine_splits_every_row_once(spark, sf001, tmp_dir):
+    out = f"{tmp_dir}/q"
+    quarantined = telemetry.telemetry_quarantine(spark, sf001, out_dir=out)
+    valid = telemetry.validated_rows(spark, out)
+    wide = spark.read.parquet(f"{sf001}/telemetry_wide.parquet")
+    assert valid.columns == wide.columns
+    assert rows(valid.unionByName(telemetry.quarantined_rows(spark, out).drop("reason"))) == rows(wide)
+    assert quarantined.count() + valid.count() == wide.count()
