@@ -102,32 +102,42 @@ def balanced_boundaries(wide: DataFrame, regions: int = 16, key: str = "rowkey")
 
 # ---------------------------------------------------------------- assignment
 
-def region_of(key: Column, boundaries: Sequence[str]) -> Column:
-    """Number of ``boundaries`` (sorted ascending) that are ``<= key``."""
-    bounds = list(boundaries)
-    n = len(bounds)
-    if n == 0:
-        return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
-    if n <= 8:
-        return F.size(F.filter(arr, lambda b: b <= key)).cast("int")
+def _count_sorted(sorted_values: Sequence[str], goes_up) -> Column:
+    """How many leading elements of ``sorted_values`` satisfy ``goes_up``
+    (a predicate monotone over the sorted order), by binary search.
+
+    The search range [lo, hi] is packed into one BIGINT (lo * 2^32 + hi), so
+    each step probes the array once and picks one of two packed results.
+    """
+    vals = list(sorted_values)
+    n = len(vals)
+    arr = F.array(*[F.lit(v) for v in vals])
     steps = math.ceil(math.log2(n + 1))
     shift = F.lit(1 << 32)
 
-    # The search range [lo, hi] is packed into one BIGINT (lo * 2^32 + hi), so
-    # each step probes the array once and picks one of two packed results.
     def step(acc, _):
         lo = F.shiftright(acc, 32)
         hi = acc.bitwiseAND(F.lit(0xFFFFFFFF))
         mid = F.shiftright(lo + hi + 1, 1)
         probe = F.element_at(arr, F.greatest(mid, F.lit(1)).cast("int"))
         return (F.when(lo >= hi, acc)
-                .when(probe <= key, mid * shift + hi)
+                .when(goes_up(probe), mid * shift + hi)
                 .otherwise(lo * shift + mid - 1))
 
-    init = F.lit(n).cast("bigint")  # lo = 0, hi = n
-    found = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step, lambda acc: F.shiftright(acc, 32))
-    return F.when(key.isNotNull(), found.cast("int"))
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.lit(n).cast("bigint"), step,
+                        lambda acc: F.shiftright(acc, 32))
+    return found.cast("int")
+
+
+def region_of(key: Column, boundaries: Sequence[str]) -> Column:
+    """Number of ``boundaries`` (sorted ascending) that are ``<= key``."""
+    bounds = list(boundaries)
+    if not bounds:
+        return F.lit(0)
+    if len(bounds) <= 8:
+        arr = F.array(*[F.lit(b) for b in bounds])
+        return F.size(F.filter(arr, lambda b: b <= key)).cast("int")
+    return F.when(key.isNotNull(), _count_sorted(bounds, lambda probe: probe <= key))
 
 
 def assign_region(df: DataFrame, boundaries: Sequence[str] | DataFrame, key: str = "rowkey",
@@ -186,26 +196,9 @@ def prefix_region_lookup(prefixes: DataFrame, boundaries: Sequence[str], prefix_
 
 def count_below(value: Column, sorted_values: Sequence[str]) -> Column:
     """Number of ``sorted_values`` strictly less than ``value`` (binary search)."""
-    vals = list(sorted_values)
-    n = len(vals)
-    if n == 0:
+    if not sorted_values:
         return F.lit(0)
-    arr = F.array(*[F.lit(v) for v in vals])
-    steps = math.ceil(math.log2(n + 1))
-    shift = F.lit(1 << 32)
-
-    def step(acc, _):
-        lo = F.shiftright(acc, 32)
-        hi = acc.bitwiseAND(F.lit(0xFFFFFFFF))
-        mid = F.shiftright(lo + hi + 1, 1)
-        probe = F.element_at(arr, F.greatest(mid, F.lit(1)).cast("int"))
-        return (F.when(lo >= hi, acc)
-                .when(probe < value, mid * shift + hi)
-                .otherwise(lo * shift + mid - 1))
-
-    found = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.lit(n).cast("bigint"), step,
-                        lambda acc: F.shiftright(acc, 32))
-    return found.cast("int")
+    return _count_sorted(sorted_values, lambda probe: probe < value)
 
 
 def assign_region_merge(df: DataFrame, boundaries: DataFrame, key: str = "rowkey",
