@@ -38,14 +38,20 @@ def wrap(x):
     return ((x + 2**31) % 2**32) - 2**31
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def ddir(request, data_root):
+    """Each check runs on the sf0.01 tables and on the odd-row copy."""
+    return f"{data_root}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def log(sf001):
-    return table(sf001, "message_log")
+def log(ddir):
+    return table(ddir, "message_log")
 
 
 @pytest.fixture(scope="module")
-def kvrows(sf001):
-    return table(sf001, "kv_hashes")
+def kvrows(ddir):
+    return table(ddir, "kv_hashes")
 
 
 @pytest.fixture(scope="module")
@@ -65,14 +71,14 @@ def distinct(log):
     return seen
 
 
-def test_message_decode(spark, sf001, log):
-    got = rows(messages.message_decode(spark, sf001))
+def test_message_decode(spark, ddir, log):
+    got = rows(messages.message_decode(spark, ddir))
     exp = Counter(norm((r["topic"], r["partition"], r["offset"], dec(r["key"]), dec(r["value"]))) for r in log)
     assert got == exp
 
 
-def test_payload_scale(spark, sf001, log, m):
-    got = rows(messages.payload_scale(spark, sf001))
+def test_payload_scale(spark, ddir, log, m):
+    got = rows(messages.payload_scale(spark, ddir))
     exp = Counter()
     for r in log:
         p = dec(r["value"])
@@ -81,8 +87,8 @@ def test_payload_scale(spark, sf001, log, m):
     assert got == exp
 
 
-def test_message_rejects(spark, sf001, log):
-    got = rows(messages.message_rejects(spark, sf001))
+def test_message_rejects(spark, ddir, log):
+    got = rows(messages.message_rejects(spark, ddir))
     exp = Counter()
     for k, r in distinct(log).items():
         p = dec(r["value"])
@@ -92,8 +98,8 @@ def test_message_rejects(spark, sf001, log):
     assert got == exp
 
 
-def test_message_rowkey(spark, sf001, log):
-    out = messages.message_rowkey(spark, sf001).collect()
+def test_message_rowkey(spark, ddir, log):
+    out = messages.message_rowkey(spark, ddir).collect()
     recs = distinct(log)
     assert len(out) == len(recs)
     assert len({r.rowkey for r in out}) == len(out)
@@ -102,12 +108,12 @@ def test_message_rowkey(spark, sf001, log):
         micros = (ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
         assert r.millis == micros // 1000
         assert r.rowkey.startswith(f"{r.millis:013d}")
-    again = {(r.topic, r.partition, r.offset): r.rowkey for r in messages.message_rowkey(spark, sf001).collect()}
+    again = {(r.topic, r.partition, r.offset): r.rowkey for r in messages.message_rowkey(spark, ddir).collect()}
     assert again == {(r.topic, r.partition, r.offset): r.rowkey for r in out}
 
 
-def test_device_enrich_join(spark, sf001, log, devices):
-    got = rows(messages.device_enrich_join(spark, sf001))
+def test_device_enrich_join(spark, ddir, log, devices):
+    got = rows(messages.device_enrich_join(spark, ddir))
     exp = Counter()
     for r in log:
         k = dec(r["key"])
@@ -118,7 +124,7 @@ def test_device_enrich_join(spark, sf001, log, devices):
     assert got == exp
 
 
-def test_device_counts(spark, sf001, log, devices):
+def test_device_counts(spark, ddir, log, devices):
     per_vehicle, unknown = Counter(), Counter()
     for r in distinct(log).values():
         k = dec(r["key"])
@@ -127,11 +133,11 @@ def test_device_counts(spark, sf001, log, devices):
             unknown[k] += 1
         else:
             per_vehicle[vid] += 1
-    assert rows(messages.device_message_counts(spark, sf001)) == Counter(per_vehicle.items())
-    assert rows(messages.unknown_device_messages(spark, sf001)) == Counter(unknown.items())
+    assert rows(messages.device_message_counts(spark, ddir)) == Counter(per_vehicle.items())
+    assert rows(messages.unknown_device_messages(spark, ddir)) == Counter(unknown.items())
 
 
-def test_device_scaled_totals(spark, sf001, log, m):
+def test_device_scaled_totals(spark, ddir, log, m):
     acc = defaultdict(lambda: [0, 0, 0])
     for (topic, _, _), r in distinct(log).items():
         if topic != "veh_readings":
@@ -144,10 +150,10 @@ def test_device_scaled_totals(spark, sf001, log, m):
             a[0] += 1
             a[2] += wrap(v * m)
     exp = Counter((k, *a) for k, a in acc.items())
-    assert rows(messages.device_scaled_totals(spark, sf001)) == exp
+    assert rows(messages.device_scaled_totals(spark, ddir)) == exp
 
 
-def test_device_first_last_seen(spark, sf001, log):
+def test_device_first_last_seen(spark, ddir, log):
     acc = {}
     for r in distinct(log).values():
         k = dec(r["key"])
@@ -155,16 +161,16 @@ def test_device_first_last_seen(spark, sf001, log):
         lo, hi, n = acc.get(k, (ts, ts, 0))
         acc[k] = (min(lo, ts), max(hi, ts), n + 1)
     exp = Counter((k, *v) for k, v in acc.items())
-    assert rows(messages.device_first_last_seen(spark, sf001)) == exp
+    assert rows(messages.device_first_last_seen(spark, ddir)) == exp
 
 
-def test_message_scale_cells(spark, sf001, log, m):
+def test_message_scale_cells(spark, ddir, log, m):
     exp = Counter()
     for (topic, p, o), r in distinct(log).items():
         v, _ = parse(dec(r["value"]))
         if topic == "veh_readings" and v is not None:
             exp[(p, o, "info", "value", str(wrap(v * m)), o)] += 1
-    assert rows(messages.message_scale_cells(spark, sf001)) == exp
+    assert rows(messages.message_scale_cells(spark, ddir)) == exp
 
 
 def fold(cell_rows):
@@ -177,26 +183,26 @@ def fold(cell_rows):
     return best
 
 
-def test_cells_to_wide(spark, sf001):
-    best = fold(table(sf001, "cell_writes"))
+def test_cells_to_wide(spark, ddir):
+    best = fold(table(ddir, "cell_writes"))
     wide = defaultdict(lambda: {f: {} for f in ("base_info", "collect_info", "type", "info")})
     for (rk, cf, q), (_, v) in best.items():
         wide[rk][cf][q] = v
     exp = Counter(norm((rk, fams["base_info"], fams["collect_info"], fams["type"], fams["info"]))
                   for rk, fams in wide.items())
-    assert rows(cells.cells_to_wide(spark, sf001)) == exp
+    assert rows(cells.cells_to_wide(spark, ddir)) == exp
 
 
-def test_wide_merge_cells(spark, sf001):
-    best = fold(table(sf001, "cell_writes"))
+def test_wide_merge_cells(spark, ddir):
+    best = fold(table(ddir, "cell_writes"))
     merged = {}
-    for r in table(sf001, "telemetry_wide"):
+    for r in table(ddir, "telemetry_wide"):
         merged[r["rowkey"]] = {"base_info": dict(r["base_info"]), "collect_info": dict(r["collect_info"]),
                                "type": dict(r["type"]), "info": {}}
     for (rk, cf, q), (_, v) in best.items():
         merged.setdefault(rk, {f: {} for f in ("base_info", "collect_info", "type", "info")})[cf][q] = v
     exp = Counter(norm((rk, f["base_info"], f["collect_info"], f["type"], f["info"])) for rk, f in merged.items())
-    assert rows(cells.wide_merge_cells(spark, sf001)) == exp
+    assert rows(cells.wide_merge_cells(spark, ddir)) == exp
 
 
 def python_tokens(line):
@@ -209,31 +215,31 @@ def python_tokens(line):
 
 
 @pytest.fixture(scope="module")
-def word_truth(sf001):
+def word_truth(ddir):
     c = Counter()
-    for r in table(sf001, "text_lines"):
+    for r in table(ddir, "text_lines"):
         if r["value"] is not None:
             c.update(python_tokens(r["value"]))
     return c
 
 
-def test_line_tokens_and_word_count(spark, sf001, tmp_dir, word_truth):
-    assert rows(text.line_tokens(spark, sf001)) == Counter({(w,): n for w, n in word_truth.items()})
-    path = write_lines(spark.read.parquet(f"{sf001}/text_lines.parquet"), f"{tmp_dir}/lines")
+def test_line_tokens_and_word_count(spark, ddir, tmp_dir, word_truth):
+    assert rows(text.line_tokens(spark, ddir)) == Counter({(w,): n for w, n in word_truth.items()})
+    path = write_lines(spark.read.parquet(f"{ddir}/text_lines.parquet"), f"{tmp_dir}/lines")
     assert rows(text.text_word_count(spark, path)) == Counter(word_truth.items())
 
 
-def test_top_words(spark, sf001, word_truth):
+def test_top_words(spark, ddir, word_truth):
     order = sorted(word_truth.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:100]
-    got = [tuple(r) for r in text.top_words(spark, sf001).orderBy("rank").collect()]
+    got = [tuple(r) for r in text.top_words(spark, ddir).orderBy("rank").collect()]
     assert got == [(i + 1, w, n) for i, (w, n) in enumerate(order)]
 
 
-def test_approx_top_words_within_bounds(spark, sf001, word_truth):
+def test_approx_top_words_within_bounds(spark, ddir, word_truth):
     k = 20
     total = sum(word_truth.values())
     kth = sorted(word_truth.values(), reverse=True)[k - 1]
-    got = {r.word: r.n for r in text.approx_top_words(spark, sf001, k).collect()}
+    got = {r.word: r.n for r in text.approx_top_words(spark, ddir, k).collect()}
     assert len(got) <= k
     for w, n in got.items():
         assert abs(n - word_truth[w]) <= 0.01 * total
@@ -256,25 +262,25 @@ def well_formed(s):
     return True
 
 
-def test_approx_daily_vehicles_within_5_percent(spark, sf001):
+def test_approx_daily_vehicles_within_5_percent(spark, ddir):
     exact = defaultdict(set)
-    for r in table(sf001, "telemetry_wide"):
+    for r in table(ddir, "telemetry_wide"):
         ca = dict(r["base_info"]).get("createAt")
         if well_formed(ca):
             exact[ca[:10]].add(r["rowkey"][:32])
-    got = {r.day: r.vehicles for r in telemetry.approx_daily_vehicles(spark, sf001).collect()}
+    got = {r.day: r.vehicles for r in telemetry.approx_daily_vehicles(spark, ddir).collect()}
     assert set(got) == set(exact)
     for day, vs in exact.items():
         assert abs(got[day] - len(vs)) <= 0.05 * len(vs)
 
 
-def test_approx_payload_quantiles_rank_error(spark, sf001, log):
+def test_approx_payload_quantiles_rank_error(spark, ddir, log):
     per = defaultdict(list)
     for (topic, p, _), r in distinct(log).items():
         v, _ = parse(dec(r["value"]))
         if topic == "veh_readings" and v is not None:
             per[p].append(v)
-    got = {r.partition: r for r in messages.approx_payload_quantiles(spark, sf001).collect()}
+    got = {r.partition: r for r in messages.approx_payload_quantiles(spark, ddir).collect()}
     assert set(got) == set(per)
     for p, vals in per.items():
         vals.sort()
@@ -287,16 +293,16 @@ def test_approx_payload_quantiles_rank_error(spark, sf001, log):
             assert min(abs(rk - target) for rk in ranks) <= 0.01 * n + 1e-9
 
 
-def test_map_table_read(spark, sf001):
-    exp = Counter(norm((r["rowkey"], dict(r["base_info"]))) for r in table(sf001, "telemetry_wide"))
-    assert rows(telemetry.map_table_read(spark, sf001)) == exp
+def test_map_table_read(spark, ddir):
+    exp = Counter(norm((r["rowkey"], dict(r["base_info"]))) for r in table(ddir, "telemetry_wide"))
+    assert rows(telemetry.map_table_read(spark, ddir)) == exp
 
 
-def test_quarantine_splits_every_row_once(spark, sf001, tmp_dir):
+def test_quarantine_splits_every_row_once(spark, ddir, tmp_dir):
     out = f"{tmp_dir}/q"
-    quarantined = telemetry.telemetry_quarantine(spark, sf001, out_dir=out)
+    quarantined = telemetry.telemetry_quarantine(spark, ddir, out_dir=out)
     valid = telemetry.validated_rows(spark, out)
-    wide = spark.read.parquet(f"{sf001}/telemetry_wide.parquet")
+    wide = spark.read.parquet(f"{ddir}/telemetry_wide.parquet")
     assert valid.columns == wide.columns
     assert rows(valid.unionByName(telemetry.quarantined_rows(spark, out).drop("reason"))) == rows(wide)
     assert quarantined.count() + valid.count() == wide.count()
