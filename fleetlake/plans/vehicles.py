@@ -13,6 +13,7 @@ from fleetlake.operators import regions as reg
 from fleetlake.operators import telemetry as tel
 from fleetlake.sources import tables
 from fleetlake.sources.jdbc import read_registry_jdbc, registry_as_text
+from fleetlake.sources.wide import telemetry_catalog
 from fleetlake.storage import new_run_dir
 
 SPLIT_PREFIXES = reg.SPLIT_PREFIXES
@@ -155,11 +156,15 @@ def vehicle_presplit_table(spark: SparkSession, data_dir: str, prefixes: Sequenc
                            jdbc_url: str | None = None, jdbc_properties: Mapping[str, str] | None = None,
                            out_dir: str | None = None) -> DataFrame:
     """Boundaries from the MD5 of selected registry ids, then the wide table
-    written in that key-range layout; read back with its region."""
+    written in that key-range layout; read back with its region.
+
+    The stored table also keeps top-level copies of the telemetry catalog
+    cells, so later time-range reads push their filters into Parquet.
+    """
     vehicles = _vehicles(spark, data_dir, jdbc_url, jdbc_properties)
     bounds = _split_boundaries(spark, data_dir, prefixes, vehicles)
     out = out_dir or new_run_dir(spark, "presplit_table")
-    reg.write_region_layout(_wide(spark, data_dir), bounds, out)
+    reg.write_region_layout(_wide(spark, data_dir), bounds, out, flat_catalog=telemetry_catalog())
     return reg.read_region_layout(spark, out).select("rowkey", F.col("region").cast("int"), "base_info",
                                                      "collect_info", "type")
 
