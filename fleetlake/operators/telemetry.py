@@ -1,8 +1,9 @@
 """Telemetry analytics over the wide table.
 
-Every grouping here runs as a two-phase hash aggregation (partial counts in
-each task, then a shuffle of one row per group and task), so a vehicle that
-holds a large share of the rows does not load one task. Joins to the vehicle
+Every grouping here runs as a two-phase aggregation (partial results in each
+task, then a shuffle of one row per group and task), so a vehicle that holds a
+large share of the rows does not load one task. Counts and packed times use
+hash aggregation; picking a whole latest row uses sort-based aggregation. Joins to the vehicle
 registry happen after aggregation, on one row per key prefix.
 """
 
