@@ -1,7 +1,6 @@
 """Cell folding, wide-table merge and key-value upserts on hand-written rows."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetlake.operators import cells as cell_ops
 from fleetlake.operators import kv as kv_ops

@@ -5,7 +5,6 @@ import os
 import random
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from fleetlake.operators import regions as reg
 
