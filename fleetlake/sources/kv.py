@@ -98,6 +98,8 @@ class KvStore:
     ``seq`` wins per field). :meth:`current` re-reads both on every call, so a
     long-running job sees parameter changes without a restart. Writes go to
     ``writes_path`` as one folder per tag; writing a tag again replaces it.
+    :meth:`compact` folds the snapshot and all writes so far into a base that
+    later reads start from, so reads do not grow with the number of writes.
     """
 
     def __init__(self, spark, snapshot_path: str, writes_path: str | None = None):
@@ -105,15 +107,34 @@ class KvStore:
         self.snapshot_path = snapshot_path
         self.writes_path = writes_path
 
-    def _writes(self):
+    def _layout(self):
+        """(newest base folder or None, tag folders it covers, all tag folders)."""
         from fleetlake.storage import completed_parts
 
         if not self.writes_path:
-            return None
+            return None, set(), []
+        from fleetlake.storage import exists
+
         parts = completed_parts(self.spark, self.writes_path)
-        if not parts:
-            return None
-        return self.spark.read.parquet(*parts).select("seq", "key", "field", "value")
+        # A base counts once its list of covered write folders is complete too.
+        bases = sorted(p for p in parts if p.rsplit("/", 1)[1].startswith("base=")
+                       and exists(self.spark, f"{p}/_covered/_SUCCESS"))
+        tags = [p for p in parts if p.rsplit("/", 1)[1].startswith("tag=")]
+        if not bases:
+            return None, set(), tags
+        base = bases[-1]
+        covered = {r["part"] for r in self.spark.read.parquet(f"{base}/_covered").collect()}
+        return base, covered, tags
+
+    def _snapshot_and_writes(self, key: str | None):
+        base, covered, tags = self._layout()
+        snap = self.spark.read.parquet(base or self.snapshot_path).select("key", "field", "value")
+        pending = [t for t in tags if t.rsplit("/", 1)[1] not in covered]
+        writes = (self.spark.read.parquet(*pending).select("seq", "key", "field", "value") if pending else None)
+        if key is not None:
+            snap = snap.where(F.col("key") == F.lit(key))
+            writes = None if writes is None else writes.where(F.col("key") == F.lit(key))
+        return snap, writes
 
     def current(self, key: str | None = None):
         """The store as it is now; with ``key``, only that hash (the filter is
@@ -121,11 +142,7 @@ class KvStore:
         reaches the Parquet readers)."""
         from fleetlake.operators.kv import apply_writes
 
-        snap = self.spark.read.parquet(self.snapshot_path).select("key", "field", "value")
-        writes = self._writes()
-        if key is not None:
-            snap = snap.where(F.col("key") == F.lit(key))
-            writes = None if writes is None else writes.where(F.col("key") == F.lit(key))
+        snap, writes = self._snapshot_and_writes(key)
         return snap if writes is None else apply_writes(snap, writes)
 
     def put(self, rows, tag: str) -> None:
@@ -138,3 +155,20 @@ class KvStore:
         (rows.select(F.lit(seq).cast("bigint").alias("seq"), F.current_timestamp().alias("ts"),
                      "key", "field", "value")
          .coalesce(1).write.mode("overwrite").parquet(f"{self.writes_path}/tag={tag}"))
+
+    def compact(self) -> str | None:
+        """Fold the current content into ``base=<n>``, recording which write
+        folders it covers; returns the base folder (None when nothing to do).
+        Nothing is removed."""
+        import time
+
+        base, covered, tags = self._layout()
+        pending = sorted(t.rsplit("/", 1)[1] for t in tags if t.rsplit("/", 1)[1] not in covered)
+        if not self.writes_path or not pending:
+            return None
+        folded = covered | set(pending)
+        path = f"{self.writes_path}/base={time.time_ns():020d}"
+        self.current().write.mode("errorifexists").parquet(path)
+        self.spark.createDataFrame([(n,) for n in sorted(folded)], "part string").coalesce(1).write.parquet(
+            f"{path}/_covered")
+        return path

@@ -264,3 +264,20 @@ def test_running_aggregate_compaction(spark, tmp_dir):
     spark.createDataFrame([("c d",)], "value string").write.text(f"{landing}/9")
     agg.run_to_end(run.word_counts_stream(run.line_stream(spark, landing, 1)))
     assert {r.word: r.n for r in agg.current(spark).collect()} == {"a": 2, "b": 2, "c": 2, "d": 1}
+
+
+def test_store_compaction_and_periodic_compaction(spark, tmp_dir):
+    store = make_store(spark, tmp_dir, base_kv(offsets=(("0", "0"),)))
+    landing = f"{tmp_dir}/landing"
+    for i in range(4):
+        append_segment(spark, landing, f"s{i}", [msg(0, 3 * i + j, str(j)) for j in range(3)])
+    job = job_for(spark, tmp_dir, store, max_files_per_trigger=1, compact_every=2)
+    job.run_to_end(spark)
+    assert offsets_of(job) == {0: 12}
+    assert len(cells_of(job, spark)) == 12
+    store.put(spark.createDataFrame([("data", "index", "5")], KV), "later")
+    assert store.compact() is not None
+    assert store.compact() is None  # nothing new to fold
+    got = {(r.key, r.field): r.value for r in store.current().collect()}
+    assert got[("data", "index")] == "5" and got[("gt:ingest_veh_readings", "0")] == "12"
+    assert {r.value for r in store.current("imei:860000000000001").collect()} == {"42"}
