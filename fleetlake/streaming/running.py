@@ -26,11 +26,13 @@ from fleetlake.streaming.batches import compact, latest_per_key, latest_rows, wr
 
 
 class RunningAggregate:
-    """A streaming aggregation whose changed groups are upserted per batch."""
+    """A streaming aggregation whose changed groups are upserted per batch;
+    every ``compact_every`` batches the state table is compacted."""
 
-    def __init__(self, job_dir: str, keys: Sequence[str]):
+    def __init__(self, job_dir: str, keys: Sequence[str], compact_every: int | None = 500):
         self.job_dir = job_dir
         self.keys = list(keys)
+        self.compact_every = compact_every
 
     @property
     def checkpoint(self) -> str:
@@ -45,6 +47,8 @@ class RunningAggregate:
         # batch's stateful aggregation a second time. A batch that changed
         # nothing leaves an empty part, which readers simply find no rows in.
         write_batch(changed, self.state_dir, batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(changed.sparkSession)
 
     def start(self, aggregated: DataFrame, trigger: str = "availableNow") -> StreamingQuery:
         writer = (aggregated.writeStream.outputMode("update").foreachBatch(self._upsert)

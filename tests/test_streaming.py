@@ -258,9 +258,12 @@ def test_running_aggregate_compaction(spark, tmp_dir):
     landing = f"{tmp_dir}/landing"
     for i, x in enumerate(lines):
         spark.createDataFrame([(x,)], "value string").write.text(f"{landing}/{i}")
-    agg = run.RunningAggregate(f"{tmp_dir}/job", ["word"])
+    agg = run.RunningAggregate(f"{tmp_dir}/job", ["word"], compact_every=2)
     agg.run_to_end(run.word_counts_stream(run.line_stream(spark, landing, 1)))
-    assert agg.compact(spark) is not None
+    agg.compact(spark)
+    import glob
+
+    assert glob.glob(f"{agg.state_dir}/base=*/_SUCCESS")  # compacted during the run or just now
     spark.createDataFrame([("c d",)], "value string").write.text(f"{landing}/9")
     agg.run_to_end(run.word_counts_stream(run.line_stream(spark, landing, 1)))
     assert {r.word: r.n for r in agg.current(spark).collect()} == {"a": 2, "b": 2, "c": 2, "d": 1}
