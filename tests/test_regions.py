@@ -115,3 +115,13 @@ def test_layout_with_flat_copies_pushes_time_filter(spark, tmp_dir):
     plan = q._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(base_info__createAt," in plan
     assert "base_info:" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_layout_scan_without_upper_bound(spark, tmp_dir):
+    keys = [f"{c}{i}" for c in "0123456789abcdef" for i in range(3)]
+    df = spark.createDataFrame([(k,) for k in keys], "rowkey string")
+    path = f"{tmp_dir}/open"
+    reg.write_region_layout(df, list("48c"), path)
+    got = sorted(r.rowkey for r in reg.scan_layout_range(spark, path, "b", None).collect())
+    assert got == sorted(k for k in keys if k >= "b")
+    assert reg.scan_layout_range(spark, path, "z", "a").count() == 0
