@@ -284,3 +284,16 @@ def test_store_compaction_and_periodic_compaction(spark, tmp_dir):
     got = {(r.key, r.field): r.value for r in store.current().collect()}
     assert got[("data", "index")] == "5" and got[("gt:ingest_veh_readings", "0")] == "12"
     assert {r.value for r in store.current("imei:860000000000001").collect()} == {"42"}
+
+
+def test_subscribe_restart_reads_only_new_segments(spark, tmp_dir):
+    store = make_store(spark, tmp_dir, [("data", "index", "3")])
+    landing = f"{tmp_dir}/landing"
+    append_segment(spark, landing, "s1", [msg(p, o, "1") for p in range(2) for o in range(3)])
+    job = job_for(spark, tmp_dir, store, outputs=ing.record_outputs, seed_group=None, commit_group=None)
+    job.run_to_end(spark)
+    append_segment(spark, landing, "s2", [msg(2, 0, "1")])
+    query = job.start(spark)
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [1]
+    assert ing.distinct_records(job, spark).count() == 7
