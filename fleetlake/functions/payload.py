@@ -22,6 +22,11 @@ def decode_utf8(raw: Column) -> Column:
     return F.make_valid_utf8(raw.cast("string"))
 
 
+def encode_utf8(text: Column) -> Column:
+    """Text to UTF-8 bytes, for sinks that store binary cells or messages."""
+    return F.encode(text, "UTF-8")
+
+
 def _magnitude_digits(text: Column) -> Column:
     unsigned = F.regexp_replace(text, r"\A[+-]", "")
     stripped = F.regexp_replace(unsigned, r"\A0+", "")
