@@ -41,6 +41,31 @@ def cells_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return cell_ops.cells_to_wide(cell_ops.fold_cells(_cells(spark, data_dir)))
 
 
+# Current cells (ties on the greatest version resolved to the greatest value,
+# as in the job), pivoted into one map per family.
+_FOLDED_WIDE = """
+WITH c AS (SELECT rowkey, cf, qualifier, arg_max(value, (version, value)) AS value
+           FROM cell_writes GROUP BY 1, 2, 3)
+SELECT rowkey,
+  map_from_entries(coalesce(list(struct_pack(k := qualifier, v := value)) FILTER (WHERE cf = 'base_info'), [])) AS base_info,
+  map_from_entries(coalesce(list(struct_pack(k := qualifier, v := value)) FILTER (WHERE cf = 'collect_info'), [])) AS collect_info,
+  map_from_entries(coalesce(list(struct_pack(k := qualifier, v := value)) FILTER (WHERE cf = 'type'), [])) AS type,
+  map_from_entries(coalesce(list(struct_pack(k := qualifier, v := value)) FILTER (WHERE cf = 'info'), [])) AS info
+FROM c GROUP BY rowkey
+"""
+CELLS_TO_WIDE_SQL = _FOLDED_WIDE
+
+WIDE_MERGE_CELLS_SQL = f"""
+WITH w AS ({_FOLDED_WIDE})
+SELECT coalesce(s.rowkey, w.rowkey) AS rowkey,
+  map_concat(coalesce(s.base_info, MAP {{}}), coalesce(w.base_info, MAP {{}})) AS base_info,
+  map_concat(coalesce(s.collect_info, MAP {{}}), coalesce(w.collect_info, MAP {{}})) AS collect_info,
+  map_concat(coalesce(s.type, MAP {{}}), coalesce(w.type, MAP {{}})) AS type,
+  coalesce(w.info, MAP {{}}) AS info
+FROM telemetry_wide s FULL OUTER JOIN w ON s.rowkey = w.rowkey
+"""
+
+
 def wide_merge_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the current written cells into the wide table and write the
     merged table as a new version beside (never over) the input."""

@@ -44,6 +44,8 @@ CASES = [
     (vehicles.telemetry_unknown_vehicles, vehicles.TELEMETRY_UNKNOWN_VEHICLES_SQL),
     (cells.wide_put_fold, cells.WIDE_PUT_FOLD_SQL),
     (cells.cell_write_conflicts, cells.CELL_WRITE_CONFLICTS_SQL),
+    (cells.cells_to_wide, cells.CELLS_TO_WIDE_SQL),
+    (cells.wide_merge_cells, cells.WIDE_MERGE_CELLS_SQL),
     (messages.message_dedup, messages.MESSAGE_DEDUP_SQL),
     (messages.param_lookup_join, messages.PARAM_LOOKUP_JOIN_SQL),
     (messages.message_scale_cells, messages.MESSAGE_SCALE_CELLS_SQL),
