@@ -49,6 +49,14 @@ def message_rowkey(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.with_rowkey(_log(spark, data_dir))
 
 
+MESSAGE_ROWKEY_SQL = """
+SELECT DISTINCT topic, "partition", "offset", (epoch_us("timestamp") // 1000)::BIGINT AS millis,
+       lpad((epoch_us("timestamp") // 1000)::VARCHAR, 13, '0') || '_' || topic || '_'
+         || lpad("partition"::VARCHAR, 5, '0') || '_' || lpad("offset"::VARCHAR, 19, '0') AS rowkey
+FROM message_log
+"""
+
+
 def payload_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payload parsed as a 32-bit integer and multiplied by the live
     parameter with 32-bit wrap."""

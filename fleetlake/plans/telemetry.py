@@ -88,6 +88,9 @@ def map_table_read(spark: SparkSession, data_dir: str, table: str = MAP_TABLE) -
     return read_map_table(spark, table, "base_info")
 
 
+MAP_TABLE_READ_SQL = "SELECT rowkey, base_info AS value FROM telemetry_wide"
+
+
 def time_range_rows(spark: SparkSession, data_dir: str, st: str = DEFAULT_ST, et: str = DEFAULT_ET) -> DataFrame:
     """Flat rows whose createAt lies strictly between two texts."""
     return tel.time_range_rows(_wide(spark, data_dir), st, et)

@@ -42,3 +42,18 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Estimated ``k`` most frequent tokens from a frequent-items sketch."""
     return words.approx_top_words(_lines(spark, data_dir), k)
+
+
+# Tokens of every line: split at each space, trailing empty tokens dropped,
+# an empty line giving one empty token.
+_TOKENS = r"""
+SELECT unnest(CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+                   ELSE string_split(rtrim(value, ' '), ' ') END) AS word
+FROM text_lines WHERE value IS NOT NULL
+"""
+LINE_TOKENS_SQL = _TOKENS
+
+TOP_WORDS_SQL = f"""
+SELECT (row_number() OVER (ORDER BY n DESC, word ASC))::INTEGER AS rank, word, n FROM (
+  SELECT word, count(*)::BIGINT AS n FROM ({_TOKENS}) GROUP BY word ORDER BY n DESC, word ASC LIMIT 100)
+"""

@@ -11,6 +11,10 @@ CASES = [
     (telemetry.rowkey_range_scan, telemetry.ROWKEY_RANGE_SCAN_SQL),
     (telemetry.vehicle_day_scan, telemetry.VEHICLE_DAY_SCAN_SQL),
     (telemetry.time_range_rows, telemetry.TIME_RANGE_ROWS_SQL),
+    (telemetry.map_table_read, telemetry.MAP_TABLE_READ_SQL),
+    (messages.message_rowkey, messages.MESSAGE_ROWKEY_SQL),
+    (text.line_tokens, text.LINE_TOKENS_SQL),
+    (text.top_words, text.TOP_WORDS_SQL),
     (telemetry.map_range_rows, telemetry.MAP_RANGE_ROWS_SQL),
     (telemetry.rowkey_bound_count, telemetry.ROWKEY_BOUND_COUNT_SQL),
     (telemetry.rowkey_like_count, telemetry.ROWKEY_LIKE_COUNT_SQL),
