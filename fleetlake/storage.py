@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -81,3 +81,14 @@ def completed_parts(spark: SparkSession, path: str) -> list[str]:
         if exists(spark, f"{path}/{name}/_SUCCESS"):
             done.append(f"{path}/{name}")
     return done
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a fresh shared folder and read back.
+
+    Later steps read the stored rows instead of computing them again, also
+    after an executor is lost.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
