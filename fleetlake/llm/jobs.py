@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import html_text, packing, quality, sharding, url_filter
+from fleetlake.llm import html_text, near_duplicates, packing, quality, sharding, url_filter
 from fleetlake.sources.tables import read_table
 
 # Hosts and paths decided by hand; all other URLs are left to the word model.
@@ -37,6 +37,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
                          "sequence_id", "offset")
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's near-duplicate group and whether the document stands for it."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host, path, fitting rule and verdict."""
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
