@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import html_text, near_duplicates, packing, quality, sharding, url_filter
+from fleetlake.llm import html_text, near_duplicates, packing, quality, repeats, sharding, url_filter
 from fleetlake.sources.tables import read_table
 
 # Hosts and paths decided by hand; all other URLs are left to the word model.
@@ -42,6 +42,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's bytes left after removing passages that an earlier document has too."""
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+                      "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host, path, fitting rule and verdict."""
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
