@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import html_text, near_duplicates, packing, quality, repeats, sharding, url_filter
+from fleetlake.llm import (decontamination, html_text, license_scan, near_duplicates, packing, quality, repeats,
+                           sharding, url_filter)
 from fleetlake.sources.tables import read_table
 
 # Hosts and paths decided by hand; all other URLs are left to the word model.
@@ -49,6 +50,16 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
                       "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with its place and similarity."""
+    return decontamination.find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice found in a document."""
+    return license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host, path, fitting rule and verdict."""
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)

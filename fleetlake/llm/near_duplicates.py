@@ -208,3 +208,9 @@ def _links_between_groups(members: DataFrame, firsts: DataFrame, texts: DataFram
     common = F.size(F.array_intersect("set_a", "set_b"))
     return stored(sets.where(common >= THRESHOLD * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"),
                   "near_duplicates")
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stand for their near-duplicate group, with all their columns."""
+    dropped = near_duplicate_groups(docs).where("NOT kept").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

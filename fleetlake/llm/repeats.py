@@ -236,9 +236,20 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return [(int(a), int(b)) for a, b in merged]
 
 
-def remove_repeats(docs: DataFrame, hot: int = HOT) -> DataFrame:
+def whole_characters(raw: bytes, start: int, end: int) -> tuple[int, int]:
+    """The largest span within ``start`` and ``end`` that cuts no UTF-8 character."""
+    while start < end and raw[start] & 0xC0 == 0x80:
+        start += 1
+    while start < end < len(raw) and raw[end] & 0xC0 == 0x80:
+        end -= 1
+    return start, end
+
+
+def remove_repeats(docs: DataFrame, hot: int = HOT, characters: bool = False) -> DataFrame:
     """``docs`` plus ``kept`` (the remaining bytes of ``text``), ``n_removed`` and ``n_spans``.
 
+    With ``characters`` a character stays unless all its bytes go, so that
+    ``kept`` is UTF-8 text.
     A null text keeps no bytes. Rows without a ``doc_id`` stay whole, and no
     other row is compared with them. Rows that share a ``doc_id`` are one
     document: they never repeat each other, but lose what either repeats.
@@ -252,6 +263,8 @@ def remove_repeats(docs: DataFrame, hot: int = HOT) -> DataFrame:
         for text, a, b in zip(texts, starts, ends):
             raw = text.encode("utf-8", "replace")
             gone = [] if a is None else [(s, min(e, len(raw))) for s, e in merge_spans(a, b) if s < len(raw)]
+            if characters:
+                gone = [(s, e) for s, e in (whole_characters(raw, *span) for span in gone) if s < e]
             pieces = zip([0, *(e for _, e in gone)], [*(s for s, _ in gone), len(raw)])
             kept = b"".join(raw[s:e] for s, e in pieces) if gone else raw
             rows.append((kept, len(raw) - len(kept), len(gone)))
@@ -259,3 +272,12 @@ def remove_repeats(docs: DataFrame, hot: int = HOT) -> DataFrame:
 
     joined = docs.join(spans, "doc_id", "left").withColumn("_cut", cut(F.coalesce("text", F.lit("")), "_starts", "_ends"))
     return joined.select(*[joined[c] for c in docs.columns], "_cut.kept", "_cut.n_removed", "_cut.n_spans")
+
+
+def cut_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated passages cut from ``text`` and ``n_chars``, if there, counted anew."""
+    kept = remove_repeats(docs, characters=True).withColumn(
+        "text", F.when(F.col("text").isNotNull(), F.col("kept").cast("string")))
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.char_length("text").cast("bigint"))
+    return kept.select(*docs.columns)
