@@ -93,41 +93,49 @@ def similar(a: np.ndarray, b: np.ndarray, threshold: float = THRESHOLD) -> bool:
     return common >= threshold * (len(a) + len(b) - common)
 
 
-def spanning_links(signatures: np.ndarray, sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Links that connect whatever the links among all the given documents connect."""
-    group = np.arange(len(sets))
+def spanning_links(signatures: np.ndarray, sets: list[np.ndarray], groups: np.ndarray,
+                   blocks: np.ndarray | None = None) -> Iterator[tuple[int, int]]:
+    """Links that connect whatever the links among all the given documents connect.
+
+    Documents with the same value in ``groups`` are connected already. With
+    ``blocks`` only documents of different blocks are compared.
+    """
+    groups = groups.copy()
     for i in range(1, len(sets)):
-        for j in possible(signatures[i], signatures[:i]).tolist():
-            if group[i] != group[j] and similar(sets[i], sets[j]):
-                group[group == group[i]] = group[j]
+        open_ = groups[:i] != groups[i]
+        if blocks is not None:
+            open_ &= blocks[:i] != blocks[i]
+        others = np.flatnonzero(open_)
+        for j in others[possible(signatures[i], signatures[others])].tolist():
+            if groups[i] != groups[j] and similar(sets[i], sets[j]):
+                groups[groups == groups[i]] = groups[j]
                 yield j, i
 
 
-def _matrix(signatures: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1)
-
-
 def _link_batches(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links within each batch, a batch being one ``bucket``, ``low`` and ``high``."""
     found = []
-    for _, batch in rows.groupby(["hub", "part"], sort=False):
-        ids = batch["doc_id"].to_numpy()
-        first = np.argsort(ids != batch["hub"].to_numpy(), kind="stable")  # the hub, then the others
-        sets = batch["shingles"].tolist()
-        found += [(ids[first[a]], ids[first[b]]) for a, b in
-                  spanning_links(_matrix(batch["signature"])[first], [sets[i] for i in first])]
+    for (_, low, high), batch in rows.groupby(["bucket", "low", "high"], sort=False):
+        batch = batch.sort_values("doc_id")
+        ids, sets = batch["doc_id"].to_numpy(), batch["shingles"].tolist()
+        signatures = np.frombuffer(b"".join(batch["signature"]), np.uint8).reshape(len(ids), -1)
+        blocks = batch["block"].to_numpy() if low != high else None
+        found += [(ids[a], ids[b]) for a, b in spanning_links(signatures, sets, batch["root"].to_numpy(), blocks)]
     return pd.DataFrame(found, columns=["a", "b"])
 
 
-def _compare_blocks(rows: pd.DataFrame) -> pd.DataFrame:
-    found = []
-    for (_, low, high), cell in rows.groupby(["bucket", "low", "high"], sort=False):
-        ids, roots, block = (cell[c].to_numpy() for c in ("doc_id", "root", "block"))
-        signatures = _matrix(cell["signature"])
-        others = np.flatnonzero(block == high)
-        for i in np.flatnonzero(block == low):
-            foreign = others[(roots[others] != roots[i]) & ((ids[others] > ids[i]) | (low != high))]
-            found += [(ids[i], ids[j]) for j in foreign[possible(signatures[i], signatures[foreign])]]
-    return pd.DataFrame(found, columns=["a", "b"]).drop_duplicates()
+def _links(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Links among the documents that ``places`` puts into the same batch.
+
+    ``places`` has ``doc_id, root, bucket, block, low, high``; a batch has at
+    most about two blocks of documents.
+    """
+    places = stored(places, "near_duplicates")
+    cells = places.count() // BLOCK + 1
+    batches = (texts.select("doc_id", "text", "signature").join(places, "doc_id")
+               .withColumn("cell", F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(cells))).repartition("cell")
+               .select("cell", *places.columns, "signature", shingle_set(F.col("text")).alias("shingles")))
+    return stored(batches.groupBy("cell").applyInPandas(_link_batches, "a bigint, b bigint").distinct(), "near_duplicates")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -163,21 +171,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                                           F.count(F.lit(1)).alias("members")).where("hub < last").drop("last"))
     members = stored(bands.join(shared, "bucket"), "near_duplicates")
 
-    # Texts and signatures of the candidates, then batches of each hub's documents.
+    # Texts and signatures of the candidates, then batches of each hub's documents with the hub.
     involved = members.groupBy("doc_id").agg(F.min("hub").alias("hub"))
-    texts = stored(docs.select("doc_id", "text").join(involved, "doc_id")
+    texts = stored(docs.select("doc_id", "text").join(involved.select("doc_id"), "doc_id")
                    .join(firsts.select("doc_id", "signature"), "doc_id"), "near_duplicates")
-    sizes = involved.groupBy("hub").agg((F.floor(F.count(F.lit(1)) / BLOCK) + 1).alias("parts"))
-    placed = (texts.join(sizes, "hub")
-              .withColumn("part", F.when(F.col("doc_id") == F.col("hub"), F.sequence(F.lit(0), F.col("parts") - 1))
-                          .otherwise(F.array(F.pmod(F.xxhash64("doc_id"), "parts"))))
-              .withColumn("part", F.explode("part")))
-    cells = involved.count() // BLOCK + 1
-    batches = (placed.withColumn("cell", F.pmod(F.xxhash64("hub", "part"), F.lit(cells))).repartition("cell")
-               .select("cell", "hub", "part", "doc_id", "signature", shingle_set(F.col("text")).alias("shingles"))
-               .groupBy("cell").applyInPandas(_link_batches, "a bigint, b bigint"))
-    links = stored(batches, "near_duplicates")
-    links = links.union(_links_between_groups(members, firsts, texts, connected_components(links)))
+    sizes = involved.groupBy("hub").agg((F.floor(F.count(F.lit(1)) / BLOCK) + 1).cast("int").alias("parts"))
+    part = F.when(F.col("doc_id") == F.col("hub"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("doc_id"), "parts").cast("int")))
+    links = _links(texts, involved.join(sizes, "hub").withColumn("low", F.explode(part)).select(
+        "doc_id", F.col("doc_id").alias("root"), F.col("hub").alias("bucket"), F.col("low").alias("block"), "low",
+        F.col("low").alias("high")))
+    links = links.union(_links(texts, _places_of_open_buckets(members, connected_components(links))))
 
     groups = classes.join(connected_components(links).withColumnRenamed("node", "first"), "first", "left")
     component = F.coalesce("root", "first", "doc_id")
@@ -186,28 +190,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                     F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept")))
 
 
-def _links_between_groups(members: DataFrame, firsts: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
-    """Links between documents that share a bucket but no component yet."""
+def _places_of_open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Batches for all pairs of documents that share a bucket but no component yet."""
     placed = (members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("root", F.coalesce("root", "doc_id")))
-    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    open_ = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     blocks = (F.floor(F.col("members") / BLOCK) + 1).cast("int")
-    rows = (placed.join(mixed.select("bucket"), "bucket")
+    return (placed.join(open_.select("bucket"), "bucket")
             .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .join(firsts.select("doc_id", "signature"), "doc_id")
-            .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                    "block", "doc_id", "root", "signature"))
-    rows = stored(rows, "near_duplicates")
-    cells = rows.count() // (8 * BLOCK) + 1
-    pairs = (rows.withColumn("cell", F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(cells)))
-             .groupBy("cell").applyInPandas(_compare_blocks, "a bigint, b bigint").distinct())
-    one, two = (texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b"))
-    sets = (pairs.join(one, "a").join(two, "b")
-            .select("a", "b", shingle_set(F.col("text_a")).alias("set_a"), shingle_set(F.col("text_b")).alias("set_b")))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return stored(sets.where(common >= THRESHOLD * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"),
-                  "near_duplicates")
+            .select("doc_id", "root", "bucket", "block", F.least("block", "other").alias("low"),
+                    F.greatest("block", "other").alias("high")))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
