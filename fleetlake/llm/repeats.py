@@ -4,9 +4,12 @@ A byte goes if it is covered by a ``LENGTH``-byte string that also starts in a
 document with a smaller ``doc_id``. Equal strings are found by sorting
 suffixes, as in a suffix array, but only where texts may repeat at all:
 
+Whole copies of an earlier text are found by their hashes and go at once. For
+the other documents:
+
 1. The *anchor* of a ``LENGTH``-byte string is the smallest hash of the
    ``GRAM``-byte strings in it. Equal strings have equal anchors, so only
-   strings whose anchor occurs in two documents matter. About every 18th
+   strings whose anchor occurs in two texts matter. About every 18th
    position brings a new anchor.
 2. Neighbouring strings with the same shared anchor travel together, as one
    stretch of text, to the task that sorts all strings of that anchor.
@@ -63,14 +66,15 @@ def _starts(values: np.ndarray) -> np.ndarray:
 
 
 def _pack_anchors(cells: int):
-    """Anchors of a batch of documents, packed into one row for each cell.
+    """Anchors of a batch of different texts, packed into one row for each cell.
 
-    Of the documents of a batch that share an anchor, two go to the anchor's
+    Of the texts of a batch that share an anchor, two go to the anchor's
     cell; for the others it is already known to be shared.
     """
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids = batch["doc_id"].to_numpy(np.int64)
+            batch = batch.drop_duplicates("copy_of")
+            ids = batch["copy_of"].to_numpy(np.int64)
             found = [np.unique(window_anchors(t.encode("utf-8", "replace"))) for t in batch["text"]]
             entries = np.concatenate([a | np.uint64(i) for i, a in enumerate(found)])
             entries.sort()
@@ -92,7 +96,7 @@ def _pack_anchors(cells: int):
 
 
 def _shared_anchors(rows: pd.DataFrame, hot: int = HOT) -> pd.DataFrame:
-    """``doc_id`` and its shared anchors; the lowest bit marks anchors of many batches."""
+    """``copy_of`` and ``anchor`` of each anchor that different texts share; the lowest bit marks anchors of many batches."""
     entries = [np.frombuffer(e, np.uint64) for e in rows["entries"]]
     docs = np.concatenate([np.frombuffer(d, np.int64)[(e & _INDEX).astype(np.int64)]
                            for e, d in zip(entries, rows["docs"])])
@@ -104,28 +108,21 @@ def _shared_anchors(rows: pd.DataFrame, hot: int = HOT) -> pd.DataFrame:
     counts = np.add.reduceat((~known).astype(int), first) if len(first) else first
     counts = np.repeat(counts, np.diff(np.append(first, len(anchors))))
     anchors = anchors | (counts > hot).astype(np.uint64)
-    docs, anchors = docs[counts > 1], anchors[counts > 1]
-    order = np.argsort(docs, kind="stable")
-    docs, anchors = docs[order], anchors[order]
-    first = _starts(docs)
-    return pd.DataFrame({"doc_id": docs[first], "anchors": [a.tobytes() for a in np.split(anchors, first[1:])][:len(first)]})
+    return pd.DataFrame({"copy_of": docs[counts > 1], "anchor": anchors[counts > 1].view(np.int64)})
 
 
 def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Stretches of text whose strings have the same shared anchor."""
+    """Stretches of text whose strings have the same anchor, for the given anchors of each document."""
     for batch in batches:
         rows = []
-        for doc_id, text, packed in zip(batch["doc_id"], batch["text"], batch["anchors"]):
+        for doc_id, text, shared in zip(batch["doc_id"], batch["text"], batch["anchors"]):
             raw = text.encode("utf-8", "replace")
-            shared = np.frombuffer(b"".join(packed), np.uint64)
-            hot = set((shared[(shared & np.uint64(1)) == 1] & ~_INDEX).tolist())
             anchors = window_anchors(raw)
             first = _starts(anchors)
             last = np.append(first[1:], len(anchors))
-            for i in np.flatnonzero(np.isin(anchors[first], shared & ~_INDEX)):
-                anchor = int(anchors[first[i]])
-                rows.append((anchor >> 16, anchor in hot, doc_id, int(first[i]), raw[first[i]:last[i] + LENGTH - 1]))
-        yield pd.DataFrame(rows, columns=["anchor", "hot", "doc_id", "start", "content"])
+            rows += [(int(anchors[first[i]]) >> 16, doc_id, int(first[i]), raw[first[i]:last[i] + LENGTH - 1])
+                     for i in np.flatnonzero(np.isin(anchors[first], shared.view(np.uint64) & ~_INDEX)).tolist()]
+        yield pd.DataFrame(rows, columns=["anchor", "doc_id", "start", "content"])
 
 
 def _refine(group: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -209,14 +206,29 @@ def repeated_spans(docs: DataFrame, hot: int = HOT) -> DataFrame:
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     size = docs.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
     cells = size // _CELL_BYTES + 1
-    shared = (docs.mapInPandas(_pack_anchors(cells), "cell bigint, known boolean, entries binary, docs binary")
-              .groupBy("cell").applyInPandas(lambda rows: _shared_anchors(rows, hot), "doc_id bigint, anchors binary")
-              .groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors")))
-    stretches = stored(docs.join(shared, "doc_id").mapInPandas(
-        _stretches, "anchor bigint, hot boolean, doc_id bigint, start bigint, content binary"), "repeats")
-    spans = (stretches.where("NOT hot").withColumn("cell", F.pmod("anchor", F.lit(4 * cells)))
-             .groupBy("cell").applyInPandas(_repeated_spans, "doc_id bigint, start bigint, end bigint"))
-    strings = (stretches.where("hot")
+    text_hash = F.xxhash64("text")
+    copies = docs.select("doc_id", F.octet_length("text").cast("bigint").alias("end"), text_hash.alias("copy_of"),
+                         F.xxhash64(F.lit(1), "text").alias("check"))
+    firsts = copies.groupBy("copy_of", "check").agg(F.min("doc_id").alias("first"))
+    whole = (copies.where(F.col("end") >= LENGTH).join(firsts, ["copy_of", "check"]).where("doc_id > first")
+             .select("doc_id", F.lit(0).cast("bigint").alias("start"), "end"))
+    packed = (docs.select(text_hash.alias("copy_of"), "text")
+              .mapInPandas(_pack_anchors(cells), "cell bigint, known boolean, entries binary, docs binary"))
+    shared = stored(packed.groupBy("cell").applyInPandas(lambda rows: _shared_anchors(rows, hot), "copy_of bigint, anchor bigint")
+                    .join(firsts, "copy_of").select(F.col("first").alias("doc_id"), "anchor"), "repeats")
+
+    def stretches(anchors: DataFrame) -> DataFrame:
+        anchors = anchors.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+        return docs.join(anchors, "doc_id").mapInPandas(
+            _stretches, "anchor bigint, doc_id bigint, start bigint, content binary")
+
+    is_hot = F.col("anchor").bitwiseAND(1) == 1
+    spans = (stretches(shared.where(~is_hot)).withColumn("cell", F.pmod("anchor", F.lit(4 * cells)))
+             .groupBy("cell").applyInPandas(_repeated_spans, "doc_id bigint, start bigint, end bigint")).union(whole)
+    crowded = shared.where(is_hot)
+    if crowded.isEmpty():
+        return spans
+    strings = (stretches(crowded)
                .select("doc_id", "start", "content", F.explode(F.sequence(F.lit(0), F.length("content") - LENGTH)).alias("at"))
                .select("doc_id", (F.col("start") + F.col("at")).alias("start"),
                        F.sha2(F.substring("content", F.col("at") + 1, F.lit(LENGTH)), 256).alias("string")))
