@@ -27,12 +27,6 @@ def encode_utf8(text: Column) -> Column:
     return F.encode(text, "UTF-8")
 
 
-def _magnitude_digits(text: Column) -> Column:
-    unsigned = F.regexp_replace(text, r"\A[+-]", "")
-    stripped = F.regexp_replace(unsigned, r"\A0+", "")
-    return F.when(stripped == F.lit(""), F.lit("0")).otherwise(stripped)
-
-
 def parse_int32(text: Column) -> Column:
     """Struct ``(value BIGINT, reason STRING)``.
 
@@ -40,20 +34,11 @@ def parse_int32(text: Column) -> Column:
     when valid, ``'null'`` for a null payload, ``'overflow'`` for a signed digit
     string outside the 32-bit range and ``'not_integer'`` for anything else.
     """
-    shaped = F.coalesce(text.rlike(INT_TEXT_PATTERN), F.lit(False))
-    digits = _magnitude_digits(text)
-    negative = text.startswith("-")
-    short = F.length(digits) <= 10
-    magnitude = F.when(shaped & short, digits.cast("bigint"))
-    in_range = F.when(negative, magnitude <= F.lit(-INT32_MIN)).otherwise(magnitude <= F.lit(INT32_MAX))
-    ok = shaped & short & F.coalesce(in_range, F.lit(False))
-    value = F.when(ok, F.when(negative, -magnitude).otherwise(magnitude))
-    reason = (
-        F.when(text.isNull(), F.lit("null"))
-        .when(ok, F.lit(None).cast("string"))
-        .when(shaped, F.lit("overflow"))
-        .otherwise(F.lit("not_integer"))
-    )
+    shaped = text.rlike(INT_TEXT_PATTERN)
+    value = F.when(shaped, text.try_cast("int")).cast("bigint")
+    reason = (F.when(text.isNull(), F.lit("null"))
+              .when(~shaped, F.lit("not_integer"))
+              .when(value.isNull(), F.lit("overflow")))
     return F.struct(value.alias("value"), reason.alias("reason"))
 
 

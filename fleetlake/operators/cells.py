@@ -10,13 +10,12 @@ is therefore insensitive to hot rows and to the order puts arrive in.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.operators.joins import DEFAULT_BROADCAST_ROWS, fits
 from fleetlake.sources.wide import FAMILIES
-from fleetlake.storage import shared_root
 
 CELL_KEY = ("rowkey", "cf", "qualifier")
 WRITE_FAMILIES = ("base_info", "collect_info", "type", "info")
@@ -73,57 +72,23 @@ def _merge_maps(stored: Column, written: Column) -> Column:
 
 
 def merge_cells_into_wide(wide: DataFrame, state: DataFrame,
-                          families: Sequence[str] = WRITE_FAMILIES,
-                          max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                          families: Sequence[str] = WRITE_FAMILIES) -> DataFrame:
     """Upsert current cell state into wide rows; other entries and rows stay.
 
     Stored entries count as older than every write. Families the wide table
-    lacks start empty. When the written rows pass the size check, the wide
-    table is never shuffled: it is joined to the broadcast writes in a
-    map-only pass, and rows new to the table are found with a semi join on
-    the key column alone. Otherwise both sides are shuffled on ``rowkey``.
+    lacks start empty. Both sides meet in one full outer join on ``rowkey``.
     """
-    shared_root(wide.sparkSession)  # makes sure a shared checkpoint folder is set
-    # The folded writes feed the size check and three branches below; they are
-    # materialized once in the checkpoint folder instead of re-folding the
-    # whole write log for each.
-    written = cells_to_wide(state, families).select(
-        "rowkey", *[F.col(f).alias(f"w_{f}") for f in families]).checkpoint(eager=True)
-    stored_cols = ["rowkey"] + [f for f in families if f in wide.columns]
-    stored = wide.select(*stored_cols)
-
-    def merged(joined: DataFrame) -> DataFrame:
-        out = [F.col("rowkey")]
-        for f in families:
-            base = F.col(f) if f in wide.columns else F.lit(None).cast("map<string,string>")
-            out.append(_merge_maps(base, F.col(f"w_{f}")).alias(f))
-        return joined.select(*out)
-
-    if not fits(written, max_broadcast_rows):
-        return merged(stored.join(written, "rowkey", "full_outer"))
-    small = F.broadcast(written)
-    existing = merged(stored.join(small, "rowkey", "left"))
-    present = wide.select("rowkey").join(F.broadcast(written.select("rowkey")), "rowkey", "left_semi")
-    fresh = written.join(present, "rowkey", "left_anti")
-    return existing.unionByName(merged(fresh.select("rowkey", *[
-        F.lit(None).cast("map<string,string>").alias(f) for f in families if f in wide.columns],
-        *[c for c in written.columns if c != "rowkey"])))
-
-
-def _entry_to_cell(family: str):
-    def to_cell(e: Column) -> Column:
-        return F.struct(F.lit(family).alias("cf"), e["key"].alias("qualifier"), e["value"].alias("value"))
-    return to_cell
+    written = cells_to_wide(state, families).select("rowkey", *[F.col(f).alias(f"w_{f}") for f in families])
+    joined = wide.select("rowkey", *[f for f in families if f in wide.columns]).join(written, "rowkey", "full_outer")
+    return joined.select("rowkey", *[
+        _merge_maps(F.col(f) if f in wide.columns else F.lit(None).cast("map<string,string>"), F.col(f"w_{f}")).alias(f)
+        for f in families])
 
 
 def wide_to_cells(wide: DataFrame, families: Sequence[str] = FAMILIES) -> DataFrame:
-    """One row per stored map entry: ``(rowkey, cf, qualifier, value)``.
-
-    All families are flattened in a single generator over one scan.
-    """
-    parts = [F.transform(F.map_entries(F.col(f)), _entry_to_cell(f)) for f in families]
-    entries = F.concat(*parts) if len(parts) > 1 else parts[0]
-    return wide.select("rowkey", F.inline(entries))
+    """One row per stored map entry: ``(rowkey, cf, qualifier, value)``."""
+    cells = [wide.select("rowkey", F.lit(f).alias("cf"), F.explode(f).alias("qualifier", "value")) for f in families]
+    return reduce(DataFrame.unionByName, cells)
 
 
 def qualifier_inventory(wide: DataFrame, families: Sequence[str] = FAMILIES) -> DataFrame:

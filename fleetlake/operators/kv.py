@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.operators.joins import checked_broadcast
 
 SEQ_BUCKET_BITS = 20  # writes per sequence bucket: 2**20
 
@@ -53,7 +52,7 @@ def offset_commit_history(writes: DataFrame, key_prefix: str = "gt:") -> DataFra
     last = w.groupBy("key", "field", "b").agg(F.max(F.struct("seq", "value")).alias("last"))
     bw = Window.partitionBy("key", "field").orderBy("b")
     carry = last.select("key", "field", "b", F.lag(F.col("last.value")).over(bw).alias("prev_out"))
-    joined = local.join(checked_broadcast(carry), ["key", "field", "b"])
+    joined = local.join(carry, ["key", "field", "b"])
     previous = F.when(F.col("first_in"), F.col("prev_out")).otherwise(F.col("prev_in"))
     out = joined.withColumn("previous", previous)
     moved = F.coalesce(F.col("value").try_cast("bigint") < F.col("previous").try_cast("bigint"), F.lit(False))

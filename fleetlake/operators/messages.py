@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.keys import epoch_millis, ingest_rowkey
 from fleetlake.functions.payload import decode_utf8, parse_int32, scale_int32
-from fleetlake.operators.joins import checked_broadcast
 
 RECORD_KEY = ("topic", "partition", "offset")
 READINGS_TOPIC = "veh_readings"
@@ -145,7 +144,7 @@ def late_messages(log: DataFrame) -> DataFrame:
     buckets = recs.groupBy("topic", "partition", "b").agg(F.max("timestamp").alias("bmax"))
     bw = Window.partitionBy("topic", "partition").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     before = buckets.select("topic", "partition", "b", F.max("bmax").over(bw).alias("prior_out"))
-    joined = local.join(checked_broadcast(before), ["topic", "partition", "b"])
+    joined = local.join(before, ["topic", "partition", "b"])
     prior = F.greatest(F.col("prior_in"), F.col("prior_out"))
     return (joined.withColumn("prior", prior).where(F.col("timestamp") < F.col("prior"))
             .select(*RECORD_KEY, "timestamp",
@@ -180,7 +179,7 @@ def consumer_lag(log: DataFrame, stored: DataFrame, topic: str = READINGS_TOPIC)
     broadcast after its size is checked.
     """
     offs = log.where(F.col("topic") == F.lit(topic)).select("partition", "offset").distinct()
-    s = checked_broadcast(stored.select("partition", F.col("next_offset").alias("stored_offset")))
+    s = stored.select("partition", F.col("next_offset").alias("stored_offset"))
     joined = offs.join(s, "partition", "left")
     pending = F.col("stored_offset").isNull() | (F.col("offset") >= F.col("stored_offset"))
     return joined.groupBy("partition").agg(

@@ -4,27 +4,24 @@
 key's region is the number of boundaries less than or equal to it, so a key
 equal to a boundary opens the upper region.
 
-Boundaries are metadata: their count is checked, then they are taken to the
-driver and evaluated with a binary search inside a JVM expression (one array
-constant, ``log2(N)`` comparisons per row, no shuffle). A list above the limit
-is joined instead through a range-partitioned merge of keys and boundaries.
+Boundaries are a DataFrame of any length. They are grouped by their first
+characters, so that a key is compared only with the few boundaries that share
+its prefix (see :func:`assign_region`).
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.keys import md5_hex
 from fleetlake.operators.ranking import with_positions
-from fleetlake.storage import exists
+from fleetlake.storage import exists, stored
 
-MAX_INLINE_BOUNDARIES = 200_000
-MAX_LOOKUP_ROWS = 100_000
 BOUNDARIES_DIR = "_regions"
+PREFIX_LENGTH = 4
 SPLIT_PREFIXES = ("CAMC0014", "JMCH")
 
 
@@ -32,8 +29,8 @@ SPLIT_PREFIXES = ("CAMC0014", "JMCH")
 
 def name_prefix_filter(vehicles: DataFrame, prefixes: Sequence[str] = SPLIT_PREFIXES,
                        ignore_case: bool = False) -> DataFrame:
-    """Vehicles whose name starts with any prefix (no trimming; null and empty
-    names never match)."""
+    """Vehicles whose name starts with any of the non-empty prefixes (no
+    trimming; null and empty names never match)."""
     name = F.col("name")
     if ignore_case:
         conds = [F.lower(F.substring(name, 1, len(p))) == F.lit(p.lower()) for p in prefixes]
@@ -42,7 +39,7 @@ def name_prefix_filter(vehicles: DataFrame, prefixes: Sequence[str] = SPLIT_PREF
     cond = conds[0]
     for c in conds[1:]:
         cond = cond | c
-    return vehicles.where(name.isNotNull() & (name != F.lit("")) & F.coalesce(cond, F.lit(False)))
+    return vehicles.where(cond)
 
 
 def split_boundary_set(vehicles: DataFrame, prefixes: Sequence[str] = SPLIT_PREFIXES) -> DataFrame:
@@ -51,32 +48,18 @@ def split_boundary_set(vehicles: DataFrame, prefixes: Sequence[str] = SPLIT_PREF
     return selected.select(md5_hex(F.col("id")).alias("boundary")).distinct()
 
 
-def split_keys(vehicles: DataFrame, prefixes: Sequence[str] = SPLIT_PREFIXES,
-               max_collect: int = MAX_INLINE_BOUNDARIES) -> DataFrame:
+def split_keys(vehicles: DataFrame, prefixes: Sequence[str] = SPLIT_PREFIXES) -> DataFrame:
     """Distinct MD5 boundaries of the selected vehicles' ids: ``(pos, boundary)``
-    with ``pos`` the 0-based rank in code-point order.
-
-    A boundary list within ``max_collect`` is numbered on the driver (it is
-    metadata of one table layout); a longer one is ranked by a
-    range-partitioned sort.
-    """
-    bounds = split_boundary_set(vehicles, prefixes)
-    listed = collect_boundaries(bounds, max_count=max_collect)
-    if listed is not None:
-        return vehicles.sparkSession.createDataFrame(list(enumerate(listed)), "pos int, boundary string")
-    return (with_positions(bounds, ["boundary"])
-            .select(F.col("pos").cast("int").alias("pos"), "boundary"))
+    with ``pos`` the 0-based rank in code-point order."""
+    ranked = with_positions(split_boundary_set(vehicles, prefixes), ["boundary"])
+    return ranked.select(F.col("pos").cast("int").alias("pos"), "boundary")
 
 
-def collect_boundaries(bounds: DataFrame, column: str = "boundary",
-                       max_count: int = MAX_INLINE_BOUNDARIES) -> list[str] | None:
-    """Sorted distinct boundaries on the driver, or None when there are more
-    than ``max_count`` (then use :func:`assign_region_merge`)."""
-    distinct = bounds.select(F.col(column).alias("b")).where(F.col("b").isNotNull()).distinct()
-    rows = distinct.limit(max_count + 1).collect()
-    if len(rows) > max_count:
-        return None
-    return sorted({r["b"] for r in rows}, key=lambda s: s.encode("utf-8"))
+def boundary_table(spark: SparkSession, boundaries: Sequence[str] | DataFrame) -> DataFrame:
+    """Distinct boundaries as a DataFrame with one column ``boundary``."""
+    if not isinstance(boundaries, DataFrame):
+        boundaries = spark.createDataFrame([(b,) for b in boundaries], "boundary string")
+    return boundaries.select("boundary").where(F.col("boundary").isNotNull()).distinct()
 
 
 def balanced_boundaries(wide: DataFrame, regions: int = 16, key: str = "rowkey") -> DataFrame:
@@ -102,152 +85,44 @@ def balanced_boundaries(wide: DataFrame, regions: int = 16, key: str = "rowkey")
 
 # ---------------------------------------------------------------- assignment
 
-def _count_sorted(sorted_values: Sequence[str], goes_up) -> Column:
-    """How many leading elements of ``sorted_values`` satisfy ``goes_up``
-    (a predicate monotone over the sorted order), by binary search.
-
-    The search range [lo, hi] is packed into one BIGINT (lo * 2^32 + hi), so
-    each step probes the array once and picks one of two packed results.
-    """
-    vals = list(sorted_values)
-    n = len(vals)
-    arr = F.array(*[F.lit(v) for v in vals])
-    steps = math.ceil(math.log2(n + 1))
-    shift = F.lit(1 << 32)
-
-    def step(acc, _):
-        lo = F.shiftright(acc, 32)
-        hi = acc.bitwiseAND(F.lit(0xFFFFFFFF))
-        mid = F.shiftright(lo + hi + 1, 1)
-        probe = F.element_at(arr, F.greatest(mid, F.lit(1)).cast("int"))
-        return (F.when(lo >= hi, acc)
-                .when(goes_up(probe), mid * shift + hi)
-                .otherwise(lo * shift + mid - 1))
-
-    found = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.lit(n).cast("bigint"), step,
-                        lambda acc: F.shiftright(acc, 32))
-    return found.cast("int")
-
-
-def region_of(key: Column, boundaries: Sequence[str]) -> Column:
-    """Number of ``boundaries`` (sorted ascending) that are ``<= key``."""
-    bounds = list(boundaries)
-    if not bounds:
-        return F.lit(0)
-    if len(bounds) <= 8:
-        arr = F.array(*[F.lit(b) for b in bounds])
-        return F.size(F.filter(arr, lambda b: b <= key)).cast("int")
-    return F.when(key.isNotNull(), _count_sorted(bounds, lambda probe: probe <= key))
-
-
 def assign_region(df: DataFrame, boundaries: Sequence[str] | DataFrame, key: str = "rowkey",
-                  region_col: str = "region", prefix_len: int = 4,
-                  max_lookup_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
-    """Add the region of each row's key.
-
-    ``boundaries`` is a sorted list or a DataFrame with a ``boundary`` column;
-    a DataFrame above the inline limit is merged by key range instead. Short
-    lists are evaluated inline; longer ones through :func:`prefix_region_lookup`.
+                  region_col: str = "region") -> DataFrame:
+    """Add the region of each row's key; null for a null key.
+
+    A boundary whose first characters sort lower than a key's is below the key,
+    and one whose first characters sort higher is above it. So a key's region
+    is the number of boundaries with lower prefixes plus those of its own
+    prefix that are ``<=`` the key. The lookup has one row per prefix of a key
+    or boundary; hashed keys have at most 65,536.
     """
-    if isinstance(boundaries, DataFrame):
-        listed = collect_boundaries(boundaries)
-        if listed is None:
-            return assign_region_merge(df, boundaries, key, region_col)
-        boundaries = listed
-    bounds = list(boundaries)
-    if len(bounds) <= 8:
-        return df.withColumn(region_col, region_of(F.col(key), bounds))
-    lookup = prefix_region_lookup(df.select(F.substring(F.col(key), 1, prefix_len).alias("_p")).distinct(),
-                                  bounds, prefix_len)
-    # One row per distinct key prefix: taken to the driver when within the
-    # bound and joined back as a broadcast local table, else shuffle-joined.
-    rows = lookup.limit(max_lookup_rows + 1).collect()
-    if len(rows) <= max_lookup_rows:
-        lookup = F.broadcast(df.sparkSession.createDataFrame(rows, lookup.schema))
-    joined = df.join(lookup, F.substring(F.col(key), 1, prefix_len) == F.col("_p"), "left")
-    region = F.col("_before") + F.size(F.filter(F.col("_same"), lambda b: b <= F.col(key)))
-    return joined.withColumn(region_col, F.when(F.col(key).isNotNull(), region.cast("int"))).drop(
-        "_p", "_before", "_same")
-
-
-def prefix_region_lookup(prefixes: DataFrame, boundaries: Sequence[str], prefix_len: int) -> DataFrame:
-    """Per key prefix ``_p`` (first ``prefix_len`` characters): ``_before``, the
-    number of boundaries whose own prefix sorts lower, and ``_same``, the
-    boundaries sharing the prefix.
-
-    A boundary whose prefix is lower than a key's is below the key, and one
-    whose prefix is higher is above it, so a key's region is ``_before`` plus
-    the boundaries in ``_same`` that are ``<=`` the key. The lookup has one row
-    per distinct key prefix, so the per-row work is a hash probe and a
-    comparison with the few boundaries of one prefix.
-    """
-    spark = prefixes.sparkSession
-    heads = [b[:prefix_len] for b in boundaries]
-    groups: dict[str, list[str]] = {}
-    for b, h in zip(boundaries, heads):
-        groups.setdefault(h, []).append(b)
-    same = spark.createDataFrame(sorted(groups.items()), "_p string, _same array<string>")
-    with_same = prefixes.join(F.broadcast(same), "_p", "left")
-    before = count_below(F.col("_p"), sorted(heads, key=lambda s: s.encode("utf-8")))
-    return with_same.select(
-        "_p", before.alias("_before"),
-        F.coalesce(F.col("_same"), F.array().cast("array<string>")).alias("_same"))
-
-
-def count_below(value: Column, sorted_values: Sequence[str]) -> Column:
-    """Number of ``sorted_values`` strictly less than ``value`` (binary search)."""
-    if not sorted_values:
-        return F.lit(0)
-    return _count_sorted(sorted_values, lambda probe: probe < value)
-
-
-def assign_region_merge(df: DataFrame, boundaries: DataFrame, key: str = "rowkey",
-                        region_col: str = "region") -> DataFrame:
-    """Region assignment for boundary lists of any length.
-
-    Keys and boundaries are merged in one range-partitioned order (a boundary
-    sorts before an equal key); a key's region is the running count of
-    boundaries before it. Each running count stays inside one range partition,
-    plus the totals of earlier partitions.
-    """
-    rows = df.withColumn("_k", F.col(key)).withColumn("_is_bound", F.lit(0)).withColumn("_row", F.lit(True))
-    bounds = (boundaries.select(F.col("boundary").alias("_k")).distinct()
-              .withColumn("_is_bound", F.lit(1)).withColumn("_row", F.lit(False)))
-    payload_cols = [c for c in rows.columns if c not in ("_k", "_is_bound", "_row")]
-    for c in payload_cols:
-        bounds = bounds.withColumn(c, F.lit(None).cast(df.schema[c].dataType))
-    merged = rows.unionByName(bounds).withColumn("_tie", 1 - F.col("_is_bound"))
-    ranged = merged.repartitionByRange("_k", "_tie").sortWithinPartitions("_k", "_tie")
-    tagged = ranged.withColumn("_pid", F.spark_partition_id())
-    inside = Window.partitionBy("_pid").orderBy("_k", "_tie").rowsBetween(Window.unboundedPreceding, 0)
-    local = tagged.withColumn("_run", F.sum("_is_bound").over(inside))
-    totals = tagged.groupBy("_pid").agg(F.sum("_is_bound").alias("_nb"))
-    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", F.coalesce(F.sum("_nb").over(earlier), F.lit(0)).alias("_base"))
-    out = local.join(F.broadcast(offsets), "_pid").where(F.col("_row"))
-    return (out.withColumn(region_col, (F.col("_base") + F.col("_run")).cast("int"))
-            .select(*payload_cols, region_col))
-
-
-def region_row_counts(df: DataFrame, boundaries: Sequence[str], key: str = "rowkey") -> DataFrame:
+    prefix = F.substring(F.col(key), 1, PREFIX_LENGTH)
+    prefixes = (boundary_table(df.sparkSession, boundaries)
+                .select(F.substring("boundary", 1, PREFIX_LENGTH).alias("_p"), "boundary")
+                .unionByName(df.select(prefix.alias("_p")).distinct().withColumn("boundary", F.lit(None).cast("string")))
+                .groupBy("_p").agg(F.collect_list("boundary").alias("_same")))
+    lower = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    lookup = prefixes.withColumn("_before", F.coalesce(F.sum(F.size("_same")).over(lower), F.lit(0)))
+    joined = df.join(lookup, prefix == F.col("_p"), "left")
+    region = F.col("_before") + F.size(F.filter("_same", lambda b: b <= F.col(key)))
+    return joined.withColumn(region_col, region.cast("int")).drop("_p", "_same", "_before")
+
+
+def region_row_counts(df: DataFrame, boundaries: Sequence[str] | DataFrame, key: str = "rowkey") -> DataFrame:
     """Rows, first and last key and share of every region 0..N, empty ones included."""
     spark = df.sparkSession
-    assigned = assign_region(df.select(key), boundaries, key)
-    stats = assigned.groupBy("region").agg(
+    bounds = stored(boundary_table(spark, boundaries), "boundaries")
+    stats = assign_region(df.select(key), bounds, key).groupBy("region").agg(
         F.count(F.lit(1)).alias("n"), F.min(key).alias("first_key"), F.max(key).alias("last_key"))
-    regions = spark.range(0, len(boundaries) + 1).select(F.col("id").cast("int").alias("region"))
-    total = F.sum("n").over(Window.partitionBy())
-    joined = regions.join(F.broadcast(stats), "region", "left")
-    return joined.select(
-        "region",
-        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-        "first_key", "last_key",
-    ).withColumn("share", F.when(total > 0, F.col("n") / total).otherwise(F.lit(0.0)))
+    regions = spark.range(0, bounds.count() + 1).select(F.col("id").cast("int").alias("region"))
+    total = df.where(F.col(key).isNotNull()).count()
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    return regions.join(stats, "region", "left").select(
+        "region", n.alias("n"), "first_key", "last_key", (n / F.lit(max(total, 1))).alias("share"))
 
 
 # ---------------------------------------------------------------- stored layout
 
-def write_region_layout(df: DataFrame, boundaries: Sequence[str], path: str, key: str = "rowkey",
+def write_region_layout(df: DataFrame, boundaries: Sequence[str] | DataFrame, path: str, key: str = "rowkey",
                         compression: str = "snappy", flat_catalog: dict | None = None) -> str:
     """Write ``df`` partitioned by region, key-sorted within each region.
 
@@ -263,28 +138,23 @@ def write_region_layout(df: DataFrame, boundaries: Sequence[str], path: str, key
     spark = df.sparkSession
     if flat_catalog:
         df = with_flat_copies(df, flat_catalog)
-    assigned = assign_region(df, boundaries, key)
+    boundary_table(spark, boundaries).coalesce(1).write.mode("errorifexists").parquet(f"{path}/{BOUNDARIES_DIR}")
+    assigned = assign_region(df, load_boundaries(spark, path), key)
     (assigned.repartitionByRange("region", key)
      .sortWithinPartitions("region", key)
-     .write.mode("errorifexists")
+     .write.mode("append")
      .option("compression", compression)
      .partitionBy("region")
      .parquet(path))
-    save_boundaries(spark, boundaries, f"{path}/{BOUNDARIES_DIR}")
     return path
 
 
-def save_boundaries(spark: SparkSession, boundaries: Sequence[str], path: str) -> None:
-    rows = [(i, b) for i, b in enumerate(boundaries)]
-    spark.createDataFrame(rows, "pos int, boundary string").coalesce(1).write.mode("errorifexists").parquet(path)
-
-
-def load_boundaries(spark: SparkSession, layout_path: str) -> list[str]:
+def load_boundaries(spark: SparkSession, layout_path: str) -> DataFrame:
+    """The boundaries saved with a layout, as ``boundary``."""
     path = f"{layout_path}/{BOUNDARIES_DIR}"
     if not exists(spark, path):
         raise FileNotFoundError(f"no region boundaries saved at {path}")
-    rows = spark.read.parquet(path).orderBy("pos").collect()
-    return [r["boundary"] for r in rows]
+    return spark.read.parquet(path)
 
 
 def read_region_layout(spark: SparkSession, layout_path: str) -> DataFrame:
@@ -297,14 +167,9 @@ def scan_layout_range(spark: SparkSession, layout_path: str, start: str, stop: s
     regions that can hold such keys (partition pruning from the saved
     boundaries) and pushing the key range into the Parquet reader."""
     bounds = load_boundaries(spark, layout_path)
-    lo = _count_le(bounds, start)
+    lo = bounds.where(F.col("boundary") <= start).count()
     cond = (F.col("region") >= F.lit(lo)) & (F.col(key) >= F.lit(start))
     if stop:
-        hi = _count_le(bounds, stop)
+        hi = bounds.where(F.col("boundary") <= stop).count()
         cond = cond & (F.col("region") <= F.lit(hi)) & (F.col(key) < F.lit(stop))
     return read_region_layout(spark, layout_path).where(cond)
-
-
-def _count_le(bounds: Sequence[str], value: str) -> int:
-    enc = value.encode("utf-8")
-    return sum(1 for b in bounds if b.encode("utf-8") <= enc)

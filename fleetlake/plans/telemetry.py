@@ -249,32 +249,27 @@ SELECT rowkey, composed, starts_with(rowkey, composed || '_') AS matches FROM (
 
 
 def telemetry_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate every row in one pass: valid rows go to the validated table,
-    failing rows (with reason) to the quarantine table; returns the
-    quarantined rows.
-
-    The input is scanned once and written once, partitioned by ``table``:
-    ``<out>/table=validated`` and ``<out>/table=quarantine`` are each a
-    complete Parquet table (see :func:`validated_rows`, :func:`quarantined_rows`).
+    """Validate every row: valid rows go to the validated table unchanged,
+    failing rows with their reason to the quarantine table; returns the
+    quarantined rows (see :func:`validated_rows`, :func:`quarantined_rows`).
     """
     out = out_dir or new_run_dir(spark, "telemetry_quarantine")
     wide = _wide(spark, data_dir)
     reason = tel.quarantine_reason(wide)
-    table = F.when(reason.isNull(), F.lit("validated")).otherwise(F.lit("quarantine"))
-    (wide.withColumn("reason", reason).withColumn("table", table)
-     .write.mode("errorifexists").partitionBy("table").parquet(out))
+    wide.where(reason.isNull()).write.parquet(f"{out}/validated")
+    wide.withColumn("reason", reason).where("reason IS NOT NULL").write.parquet(f"{out}/quarantine")
     return quarantined_rows(spark, out).select(
         "rowkey", "reason", F.col("base_info")["createAt"].alias("createAt"))
 
 
 def validated_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """The validated table written by :func:`telemetry_quarantine`: input rows unchanged."""
-    return spark.read.parquet(f"{out_dir}/table=validated").drop("reason")
+    return spark.read.parquet(f"{out_dir}/validated")
 
 
 def quarantined_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantine table written by :func:`telemetry_quarantine`: failing rows with reason."""
-    return spark.read.parquet(f"{out_dir}/table=quarantine")
+    return spark.read.parquet(f"{out_dir}/quarantine")
 
 
 TELEMETRY_QUARANTINE_SQL = f"""

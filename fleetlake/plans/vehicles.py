@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.keys import md5_hex
 from fleetlake.operators import regions as reg
 from fleetlake.operators import telemetry as tel
+from fleetlake.plans.telemetry import HOT_PREFIX
 from fleetlake.sources import tables
 from fleetlake.sources.jdbc import read_registry_jdbc, registry_as_text
 from fleetlake.sources.wide import telemetry_catalog
@@ -84,12 +85,8 @@ SELECT (row_number() OVER (ORDER BY boundary) - 1)::INTEGER AS pos, boundary FRO
 
 
 def _split_boundaries(spark: SparkSession, data_dir: str, prefixes: Sequence[str] = SPLIT_PREFIXES,
-                      vehicles: DataFrame | None = None) -> list[str]:
-    v = vehicles if vehicles is not None else _vehicles(spark, data_dir)
-    listed = reg.collect_boundaries(reg.split_boundary_set(v, prefixes))
-    if listed is None:
-        raise ValueError("too many split keys for one table layout")
-    return listed
+                      vehicles: DataFrame | None = None) -> DataFrame:
+    return reg.split_boundary_set(vehicles if vehicles is not None else _vehicles(spark, data_dir), prefixes)
 
 
 def region_assign(spark: SparkSession, data_dir: str, prefixes: Sequence[str] = SPLIT_PREFIXES) -> DataFrame:
@@ -152,6 +149,26 @@ FROM telemetry_wide
 """
 
 
+def region_layout_scan(spark: SparkSession, data_dir: str, start: str = f"{HOT_PREFIX}_20250310",
+                       stop: str = f"{HOT_PREFIX}_20250317", boundaries: Sequence[str] = DEFAULT_LAYOUT_BOUNDARIES,
+                       out_dir: str | None = None) -> DataFrame:
+    """Rows with ``start <= rowkey < stop`` from the wide table's region layout.
+
+    Only the regions that the range can touch are read. An empty bound is no
+    bound.
+    """
+    out = out_dir or new_run_dir(spark, "region_layout")
+    reg.write_region_layout(_wide(spark, data_dir), boundaries, out)
+    return reg.scan_layout_range(spark, out, start, stop).select(
+        "rowkey", F.col("region").cast("int"), "base_info", "collect_info", "type")
+
+
+REGION_LAYOUT_SCAN_SQL = f"""
+SELECT * FROM ({REGION_LAYOUT_WRITE_SQL})
+WHERE rowkey >= '{HOT_PREFIX}_20250310' AND rowkey < '{HOT_PREFIX}_20250317'
+"""
+
+
 def vehicle_presplit_table(spark: SparkSession, data_dir: str, prefixes: Sequence[str] = SPLIT_PREFIXES,
                            jdbc_url: str | None = None, jdbc_properties: Mapping[str, str] | None = None,
                            out_dir: str | None = None) -> DataFrame:

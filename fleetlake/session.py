@@ -7,6 +7,8 @@ when building the session (see :func:`builder`).
   partitions, turns a shuffle join into a broadcast join when a side turns out
   small, and splits skewed partitions of a shuffle join (a device or vehicle
   holding a third of all rows).
+* Lookup sides (device hashes, offsets, boundaries) carry no broadcast hints:
+  Spark broadcasts those of up to 64 MB and joins larger ones by a shuffle.
 * ``spark.sql.shuffle.partitions`` should keep shuffle blocks near
   100-200 MB at the target volume; with adaptive coalescing it can be set
   high (for example 8,000 for 100 TB) and shrink at run time.
@@ -25,6 +27,7 @@ SCALE_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",

@@ -96,79 +96,74 @@ class KvStore:
 
     The current content is the snapshot with every write applied (latest
     ``seq`` wins per field). :meth:`current` re-reads both on every call, so a
-    long-running job sees parameter changes without a restart. Writes go to
-    ``writes_path`` as one folder per tag; writing a tag again replaces it.
-    :meth:`compact` folds the snapshot and all writes so far into a base that
-    later reads start from, so reads do not grow with the number of writes.
+    long-running job sees parameter changes without a restart. Every write gets
+    a folder of its own, so that jobs sharing a store never replace each
+    other's writes. :meth:`compact` folds the content so far into a base that
+    keeps each value's ``seq``; later writes win over it as over any other.
     """
 
     def __init__(self, spark, snapshot_path: str, writes_path: str | None = None):
         self.spark = spark
         self.snapshot_path = snapshot_path
         self.writes_path = writes_path
+        self._own: set[str] = set()  # folders written by this object
+        self._folded: set[str] = set()  # folders that the newest base holds
 
-    def _layout(self):
-        """(newest base folder or None, tag folders it covers, all tag folders)."""
+    def _parts(self) -> tuple[str | None, list[str]]:
+        """The newest complete base, if any, and all complete write folders."""
         from fleetlake.storage import completed_parts
 
-        if not self.writes_path:
-            return None, set(), []
-        from fleetlake.storage import exists
-
-        parts = completed_parts(self.spark, self.writes_path)
-        # A base counts once its list of covered write folders is complete too.
-        bases = sorted(p for p in parts if p.rsplit("/", 1)[1].startswith("base=")
-                       and exists(self.spark, f"{p}/_covered/_SUCCESS"))
-        tags = [p for p in parts if p.rsplit("/", 1)[1].startswith("tag=")]
-        if not bases:
-            return None, set(), tags
-        base = bases[-1]
-        covered = {r["part"] for r in self.spark.read.parquet(f"{base}/_covered").collect()}
-        return base, covered, tags
-
-    def _snapshot_and_writes(self, key: str | None):
-        base, covered, tags = self._layout()
-        snap = self.spark.read.parquet(base or self.snapshot_path).select("key", "field", "value")
-        pending = [t for t in tags if t.rsplit("/", 1)[1] not in covered]
-        writes = (self.spark.read.parquet(*pending).select("seq", "key", "field", "value") if pending else None)
+        parts = completed_parts(self.spark, self.writes_path) if self.writes_path else []
+        bases = sorted(p for p in parts if "/base=" in p)
+        return (bases[-1] if bases else None), [p for p in parts if "/tag=" in p]
+
+    def _latest(self, key: str | None = None):
+        """``key, field, seq, value`` of each field's last write."""
+        base, writes = self._parts()
+        columns = ["seq", "key", "field", "value"]
+        start = (self.spark.read.parquet(base) if base else
+                 self.spark.read.parquet(self.snapshot_path).withColumn("seq", F.lit(0).cast("bigint"))).select(*columns)
+        rows = start.union(self.spark.read.parquet(*writes).select(*columns)) if writes else start
         if key is not None:
-            snap = snap.where(F.col("key") == F.lit(key))
-            writes = None if writes is None else writes.where(F.col("key") == F.lit(key))
-        return snap, writes
+            rows = rows.where(F.col("key") == F.lit(key))
+        return (rows.groupBy("key", "field").agg(F.max(F.struct("seq", "value")).alias("last"))
+                .select("key", "field", "last.seq", "last.value"))
 
     def current(self, key: str | None = None):
-        """The store as it is now; with ``key``, only that hash (the filter is
-        applied to the snapshot and the writes before they are merged, so it
+        """The store as it is now; with ``key``, only that hash (the filter
         reaches the Parquet readers)."""
-        from fleetlake.operators.kv import apply_writes
-
-        snap, writes = self._snapshot_and_writes(key)
-        return snap if writes is None else apply_writes(snap, writes)
+        return self._latest(key).select("key", "field", "value")
 
     def put(self, rows, tag: str) -> None:
-        """Set fields: ``rows`` is a DataFrame ``(key, field, value)``."""
+        """Set fields: ``rows`` is a DataFrame ``(key, field, value)``; ``tag`` names the writer in the folder's name."""
         import time
+        import uuid
 
         if not self.writes_path:
             raise RuntimeError("this store is read-only")
         seq = time.time_ns() // 1000
-        (rows.select(F.lit(seq).cast("bigint").alias("seq"), F.current_timestamp().alias("ts"),
-                     "key", "field", "value")
-         .coalesce(1).write.mode("overwrite").parquet(f"{self.writes_path}/tag={tag}"))
+        path = f"{self.writes_path}/tag={tag}-{uuid.uuid4().hex}"
+        (rows.select(F.lit(seq).cast("bigint").alias("seq"), F.current_timestamp().alias("ts"), "key", "field", "value")
+         .coalesce(1).write.parquet(path))
+        self._own.add(path)
 
     def compact(self) -> str | None:
-        """Fold the current content into ``base=<n>``, recording which write
-        folders it covers; returns the base folder (None when nothing to do).
-        Nothing is removed."""
+        """Fold the current content into a new base and return its folder, or None if there is nothing new.
+
+        Write folders of this object that the base before already held are
+        removed; one more round keeps them for readers that listed them.
+        """
         import time
 
-        base, covered, tags = self._layout()
-        pending = sorted(t.rsplit("/", 1)[1] for t in tags if t.rsplit("/", 1)[1] not in covered)
-        if not self.writes_path or not pending:
+        from fleetlake.storage import remove
+
+        _, writes = self._parts()
+        if not set(writes) - self._folded:
             return None
-        folded = covered | set(pending)
         path = f"{self.writes_path}/base={time.time_ns():020d}"
-        self.current().write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame([(n,) for n in sorted(folded)], "part string").coalesce(1).write.parquet(
-            f"{path}/_covered")
+        self._latest().write.parquet(path)
+        for done in self._folded & self._own:
+            remove(self.spark, done)
+            self._own.discard(done)
+        self._folded = set(writes)
         return path

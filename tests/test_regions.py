@@ -1,5 +1,6 @@
 """Region boundaries, assignment and the stored key-range layout."""
 
+import bisect
 import glob
 import os
 import random
@@ -7,6 +8,7 @@ import random
 import pyarrow.parquet as pq
 
 from fleetlake.operators import regions as reg
+from fleetlake.operators.ranking import with_positions
 
 
 def brute_region(key, bounds):
@@ -32,16 +34,27 @@ def test_binary_search_matches_brute_force(spark):
             assert r.region == brute_region(r.rowkey, bounds), (r.rowkey, n)
 
 
-def test_merge_assignment_matches_inline(spark):
+def test_many_boundaries_match_bisect(spark):
     rnd = random.Random(5)
-    bounds = sorted({f"{rnd.randrange(16**4):04x}" for _ in range(50)})
-    keys = [f"{rnd.randrange(16**5):05x}" for _ in range(500)] + bounds
-    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "rowkey string, i int")
-    bdf = spark.createDataFrame([(b,) for b in bounds], "boundary string")
-    merged = {r.i: r.region for r in reg.assign_region_merge(df, bdf).collect()}
-    inline = {r.i: r.region for r in reg.assign_region(df, bounds).collect()}
-    assert merged == inline
-    assert set(reg.assign_region_merge(df, bdf).columns) == {"rowkey", "i", "region"}
+    bounds = sorted({f"{rnd.randrange(16**12):012x}" for _ in range(60_000)})
+    keys = [f"{rnd.randrange(16**12):012x}" for _ in range(99_000)] + bounds[::50] + ["", "~"]
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)] + [(None, -1)], "rowkey string, i int")
+    got = {r.i: r.region for r in reg.assign_region(df, bounds).collect()}
+    assert got == {-1: None, **{i: bisect.bisect_right(bounds, k) for i, k in enumerate(keys)}}
+
+
+def test_positions_of_many_rows_with_another_column(spark):
+    rnd = random.Random(6)
+    keys = rnd.sample(range(10**9), 100_000)
+    df = spark.createDataFrame([(f"{k:09d}", k) for k in keys], "k string, other int").repartition(7)
+    got = {(r.k, r.other): r.pos for r in with_positions(df, ["k"]).collect()}
+    assert got == {(f"{k:09d}", k): i for i, k in enumerate(sorted(keys))}
+
+
+def test_name_prefixes_reach_the_reader(spark, tmp_dir):
+    spark.createDataFrame([(1, "JMCH-1"), (2, None)], "id bigint, name string").write.parquet(f"{tmp_dir}/v")
+    plan = reg.name_prefix_filter(spark.read.parquet(f"{tmp_dir}/v"))._jdf.queryExecution().executedPlan().toString()
+    assert "StringStartsWith(name,CAMC0014)" in plan and "StringStartsWith(name,JMCH)" in plan
 
 
 def test_split_keys_dedup_and_nulls(spark):
@@ -54,8 +67,6 @@ def test_split_keys_dedup_and_nulls(spark):
     assert got == [(i, b) for i, b in enumerate(expected)]
     empty = spark.createDataFrame([], "id bigint, name string")
     assert reg.split_keys(empty).count() == 0
-    ranked = [tuple(r) for r in reg.split_keys(v, max_collect=1).orderBy("pos").collect()]
-    assert ranked == got  # the distributed ranking gives the same positions
 
 
 def test_balanced_boundaries_small_n(spark):
@@ -74,7 +85,7 @@ def test_layout_write_sorted_snappy_and_pruned(spark, tmp_dir):
     bounds = list("48c")
     path = f"{tmp_dir}/layout"
     reg.write_region_layout(df.repartition(7), bounds, path)
-    assert reg.load_boundaries(spark, path) == bounds
+    assert sorted(r.boundary for r in reg.load_boundaries(spark, path).collect()) == bounds
     files = glob.glob(f"{path}/region=*/*.parquet")
     assert files and all(".snappy." in os.path.basename(f) for f in files)
     for f in files:

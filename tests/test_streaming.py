@@ -286,6 +286,36 @@ def test_store_compaction_and_periodic_compaction(spark, tmp_dir):
     assert {r.value for r in store.current("imei:860000000000001").collect()} == {"42"}
 
 
+def test_writes_survive_other_jobs_and_compaction(spark, tmp_dir):
+    store = make_store(spark, tmp_dir, [("data", "index", "3")])
+
+    def put(key, field, value, tag="000000000000"):
+        store.put(spark.createDataFrame([(key, field, value)], KV), tag)
+
+    put("gt:a", "0", "5")
+    put("gt:b", "0", "7")  # another job's first batch
+    put("data", "index", "4", "param")
+    assert store.compact() is not None
+    put("gt:a", "0", "10")  # the first batch of a new checkpoint
+    put("data", "index", "5", "param")
+    expected = {("gt:a", "0"): "10", ("gt:b", "0"): "7", ("data", "index"): "5"}
+    for _ in range(3):
+        assert {(r.key, r.field): r.value for r in store.current().collect()} == expected
+        store.compact()
+        put("gt:b", "0", "7")
+
+
+def test_second_fold_leaves_the_first_alone(spark, tmp_dir):
+    from fleetlake.streaming import batches
+
+    for i in range(4):
+        batches.write_batch(spark.createDataFrame([(i // 2,)], "k int"), f"{tmp_dir}/t", i)
+        if i % 2:
+            assert batches.compact(spark, f"{tmp_dir}/t", batches.distinct_rows(["k"])) == i
+    assert [r.k for r in spark.read.parquet(f"{tmp_dir}/t/base=000000000003").collect()] == [1]
+    assert sorted(r.k for r in batches.read_batches(spark, f"{tmp_dir}/t").collect()) == [0, 1]
+
+
 def test_subscribe_restart_reads_only_new_segments(spark, tmp_dir):
     store = make_store(spark, tmp_dir, [("data", "index", "3")])
     landing = f"{tmp_dir}/landing"
