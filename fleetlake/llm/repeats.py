@@ -115,7 +115,7 @@ def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Stretches of text whose strings have the same anchor, for the given anchors of each document."""
     for batch in batches:
         rows = []
-        for doc_id, text, shared in zip(batch["doc_id"], batch["text"], batch["anchors"]):
+        for doc_id, text, shared in zip(batch["doc_id"], batch["text"], batch["_anchors"]):
             raw = text.encode("utf-8", "replace")
             anchors = window_anchors(raw)
             first = _starts(anchors)
@@ -201,8 +201,18 @@ def _repeated_spans(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(spans, columns=["doc_id", "start", "end"])
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that have a key.
+
+    Both joins by key read exactly these rows and columns, so that Spark
+    shuffles the texts once and uses the result for both.
+    """
+    return docs.where("doc_id IS NOT NULL")
+
+
 def repeated_spans(docs: DataFrame, hot: int = HOT) -> DataFrame:
     """``doc_id, start, end``: byte spans of ``docs`` to remove; spans may overlap."""
+    keyed = _with_key(docs)
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     size = docs.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
     cells = size // _CELL_BYTES + 1
@@ -218,8 +228,8 @@ def repeated_spans(docs: DataFrame, hot: int = HOT) -> DataFrame:
                     .join(firsts, "copy_of").select(F.col("first").alias("doc_id"), "anchor"), "repeats")
 
     def stretches(anchors: DataFrame) -> DataFrame:
-        anchors = anchors.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
-        return docs.join(anchors, "doc_id").mapInPandas(
+        anchors = anchors.groupBy("doc_id").agg(F.collect_list("anchor").alias("_anchors"))
+        return keyed.join(anchors, "doc_id").mapInPandas(
             _stretches, "anchor bigint, doc_id bigint, start bigint, content binary")
 
     is_hot = F.col("anchor").bitwiseAND(1) == 1
@@ -282,13 +292,16 @@ def remove_repeats(docs: DataFrame, hot: int = HOT, characters: bool = False) ->
             rows.append((kept, len(raw) - len(kept), len(gone)))
         return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
-    joined = docs.join(spans, "doc_id", "left").withColumn("_cut", cut(F.coalesce("text", F.lit("")), "_starts", "_ends"))
+    keyed = _with_key(docs).join(spans, "doc_id", "left").select(*docs.columns, "_starts", "_ends")
+    no_spans = F.lit(None).cast("array<bigint>")
+    unkeyed = docs.where("doc_id IS NULL").select("*", no_spans.alias("_starts"), no_spans.alias("_ends"))
+    joined = keyed.union(unkeyed).withColumn("_cut", cut(F.coalesce("text", F.lit("")), "_starts", "_ends"))
     return joined.select(*[joined[c] for c in docs.columns], "_cut.kept", "_cut.n_removed", "_cut.n_spans")
 
 
 def cut_texts(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text`` and ``n_chars``, if there, counted anew."""
-    kept = remove_repeats(docs, characters=True).withColumn(
+    kept = remove_repeats(docs.drop("n_chars"), characters=True).withColumn(
         "text", F.when(F.col("text").isNotNull(), F.col("kept").cast("string")))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.char_length("text").cast("bigint"))
