@@ -125,14 +125,13 @@ def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["anchor", "doc_id", "start", "content"])
 
 
-def _refine(group: np.ndarray, key: np.ndarray) -> np.ndarray:
-    """Group numbers by (group, key), in that order."""
-    order = np.lexsort((key, group))
-    g, k = group[order], key[order]
-    new = np.concatenate([[0], ((g[1:] != g[:-1]) | (k[1:] != k[:-1])).astype(np.int64)])
-    refined = np.empty(len(group), np.int64)
-    refined[order] = np.cumsum(new)
-    return refined
+def _ranks(values: np.ndarray) -> np.ndarray:
+    """How many values are smaller, for each value."""
+    order = np.argsort(values)
+    first = _starts(values[order])
+    ranks = np.empty(len(values), np.int64)
+    ranks[order] = np.repeat(first, np.diff(np.append(first, len(values))))
+    return ranks
 
 
 def deep_shallow_ranks(strings: np.ndarray) -> np.ndarray:
@@ -145,7 +144,8 @@ def deep_shallow_ranks(strings: np.ndarray) -> np.ndarray:
     for at in range(0, min(SHALLOW, length), 8):
         word = np.zeros((n, 8), np.uint8)
         word[:, :min(8, length - at)] = strings[:, at:at + 8]
-        rank = _refine(rank, word.view(">u8").ravel().astype(np.uint64))
+        by_word = _ranks(word.view(">u8").ravel().astype(np.uint64))
+        rank = _ranks(rank << 32 | by_word) if at else by_word
     # Deep: a blind trie for each group that agrees so far, all groups level by level.
     depth = min(SHALLOW, length)
     active = np.arange(n)
@@ -163,9 +163,10 @@ def deep_shallow_ranks(strings: np.ndarray) -> np.ndarray:
         active, branch = active[splits], branch[splits]
         if not len(active):
             break
-        byte = np.zeros(n, np.int64)
-        byte[active] = strings[active, depth + branch]
-        rank = _refine(rank, byte)
+        group = rank[active]  # ascending
+        first = _starts(group)
+        rank[active] += (_ranks(group << 8 | strings[active, depth + branch])
+                         - np.repeat(first, np.diff(np.append(first, len(active)))))
     return rank
 
 
@@ -175,10 +176,12 @@ def _repeated_spans(rows: pd.DataFrame) -> pd.DataFrame:
     anchors, docs, starts = (rows[c].to_numpy() for c in ("anchor", "doc_id", "start"))
     contents = rows["content"].tolist()
     strings = np.array([len(c) - LENGTH + 1 for c in contents], np.int64)
-    bounds = [0]
-    for at in _starts(anchors)[1:].tolist():  # whole anchors, in batches of bounded size
-        if strings[bounds[-1]:at].sum() > _SORTED_AT_ONCE:
+    bounds, sorted_before = [0], 0
+    new_anchors = _starts(anchors)[1:]
+    for at, before in zip(new_anchors.tolist(), np.cumsum(strings)[new_anchors - 1].tolist()):
+        if before - sorted_before > _SORTED_AT_ONCE:  # whole anchors, in batches of bounded size
             bounds.append(at)
+            sorted_before = before
     spans = []
     for low, high in zip(bounds, [*bounds[1:], len(rows)]):
         if low == high:
@@ -194,11 +197,11 @@ def _repeated_spans(rows: pd.DataFrame) -> pd.DataFrame:
         np.minimum.at(owner, rank, doc)
         gone = np.flatnonzero(doc > owner[rank])
         if len(gone):
-            breaks = np.flatnonzero((np.diff(gone) != 1) | (np.diff(row[gone]) != 0)) + 1
-            for run in np.split(gone, breaks):
-                start = int(starts[low:high][row[run[0]]] + offset[run[0]])
-                spans.append((int(doc[run[0]]), start, start + len(run) + LENGTH - 1))
-    return pd.DataFrame(spans, columns=["doc_id", "start", "end"])
+            breaks = np.flatnonzero((np.diff(gone) != 1) | (np.diff(row[gone]) != 0))
+            first, last = gone[np.append(0, breaks + 1)], gone[np.append(breaks, len(gone) - 1)]
+            start = starts[low:high][row[first]] + offset[first]
+            spans.append(np.stack([doc[first], start, start + (last - first) + LENGTH], 1))
+    return pd.DataFrame(np.concatenate(spans) if spans else np.zeros((0, 3), np.int64), columns=["doc_id", "start", "end"])
 
 
 def _with_key(docs: DataFrame) -> DataFrame:
