@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,12 +23,13 @@ from pyspark.sql import functions as F
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 GROUP_BYTES = 4 << 20
-# The vocabulary's rule for splitting text before byte pairs are merged.
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The vocabulary's rule for splitting text before byte pairs are merged, without needless backtracking.
+_SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 Piece = tuple[int, int, int]  # document, first token, number of tokens
 
 
+@lru_cache(maxsize=1)  # built once in each Python worker
 def byte_pair_encoder(ranks: str):
     """Function from a text to its token ids; ``ranks`` has lines of a base64 token and its id."""
     import tiktoken
@@ -106,14 +108,12 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, room: int = S
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, encoding="utf-8") as file:
         ranks = file.read()  # travels with the tasks: executors need no file
-    encoders: list = []
     columns = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def pack_group(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        if not encoders:
-            encoders.append(byte_pair_encoder(ranks))
+        encode = byte_pair_encoder(ranks)
         doc_ids = group["doc_id"].tolist()
-        ids = [np.array([*encoders[0](text), end_id], "<u4").tobytes() for text in group["text"]]
+        ids = [np.array([*encode(text), end_id], "<u4").tobytes() for text in group["text"]]
         rows = []
         for number, sequence in enumerate(pack([len(i) // 4 for i in ids], room)):
             offset = 0
