@@ -8,7 +8,7 @@ no task ever holds a whole topic partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.keys import epoch_millis, ingest_rowkey
@@ -151,11 +151,15 @@ def late_messages(log: DataFrame) -> DataFrame:
                     (F.unix_micros(F.col("prior")) - F.unix_micros(F.col("timestamp"))).alias("delay_us")))
 
 
+def utc_hour(time: Column) -> Column:
+    """``time`` cut to the full UTC hour, whatever the session's time zone."""
+    hour_us = F.lit(3_600_000_000)
+    return F.timestamp_micros(F.floor(F.unix_micros(time) / hour_us).cast("bigint") * hour_us)
+
+
 def hourly_throughput(log: DataFrame) -> DataFrame:
     """Messages and payload bytes per (topic, partition, hour of record time)."""
-    hour_us = F.lit(3_600_000_000)
-    utc_hour = F.timestamp_micros(F.floor(F.unix_micros(F.col("timestamp")) / hour_us).cast("bigint") * hour_us)
-    recs = log.select(*RECORD_KEY, utc_hour.alias("hour"),
+    recs = log.select(*RECORD_KEY, utc_hour(F.col("timestamp")).alias("hour"),
                       F.coalesce(F.octet_length("value"), F.lit(0)).alias("len"))
     one = recs.groupBy(*RECORD_KEY, "hour").agg(F.max("len").alias("len"))
     return one.groupBy("topic", "partition", "hour").agg(

@@ -22,7 +22,8 @@ from pyspark.sql.types import StructType
 
 from fleetlake.functions import timetext
 from fleetlake.functions.text import space_tokens
-from fleetlake.streaming.batches import compact, latest_per_key, latest_rows, write_batch
+from fleetlake.operators.cells import CELL_KEY, fold_cells
+from fleetlake.streaming.batches import compact, latest_per_key, latest_rows, read_batches, write_batch
 
 
 class RunningAggregate:
@@ -77,6 +78,27 @@ class RunningAggregate:
         return compact(spark, self.state_dir, latest_rows(self.keys))
 
 
+class RunningCells(RunningAggregate):
+    """Current cells of a stream of cell writes, kept without a state store.
+
+    Each batch stores the greatest version of the cells it wrote, and readers
+    take the greatest over all batches (ties: greatest value). So the order in
+    which writes arrive does not matter, and no batch holds earlier cells.
+    """
+
+    def __init__(self, job_dir: str, compact_every: int | None = 500):
+        super().__init__(job_dir, CELL_KEY, compact_every)
+
+    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
+        super()._upsert(fold_cells(changed), batch_id)
+
+    def current(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        return fold_cells(read_batches(spark, self.state_dir, schema))
+
+    def compact(self, spark: SparkSession) -> int | None:
+        return compact(spark, self.state_dir, fold_cells)
+
+
 def wide_file_stream(spark: SparkSession, path: str, schema: StructType,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
@@ -103,11 +125,3 @@ def word_counts_stream(lines: DataFrame) -> DataFrame:
     """Running ``(word, n)`` over space-separated tokens."""
     tokens = lines.select(F.explode(space_tokens(F.col("value"))).alias("word"))
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-
-
-def cell_state_stream(cells: DataFrame) -> DataFrame:
-    """Running current value per cell: greatest version wins, whatever order
-    writes arrive in (ties: greatest value)."""
-    latest = cells.groupBy("rowkey", "cf", "qualifier").agg(F.max(F.struct("version", "value")).alias("w"))
-    return latest.select("rowkey", "cf", "qualifier", F.col("w.value").alias("value"),
-                         F.col("w.version").alias("version"))

@@ -206,11 +206,28 @@ def test_running_cell_state_ignores_late_smaller_versions(spark, tmp_dir):
     spark.createDataFrame([("r", "info", "a", "new", 5)], schema).write.parquet(f"{landing}/1")
     spark.createDataFrame([("r", "info", "a", "old", 1), ("r", "info", "b", "x", 1)], schema).write.parquet(
         f"{landing}/2")
-    agg = run.RunningAggregate(f"{tmp_dir}/job", ["rowkey", "cf", "qualifier"])
+    state = run.RunningCells(f"{tmp_dir}/job")
     stream = run.wide_file_stream(spark, landing, spark.createDataFrame([], schema).schema, 1)
-    agg.run_to_end(run.cell_state_stream(stream))
-    got = {r.qualifier: (r.value, r.version) for r in agg.current(spark).collect()}
-    assert got == {"a": ("new", 5), "b": ("x", 1)}
+    state.run_to_end(stream)
+    for _ in range(2):  # before and after the batches are folded
+        got = {r.qualifier: (r.value, r.version) for r in state.current(spark).collect()}
+        assert got == {"a": ("new", 5), "b": ("x", 1)}
+        state.compact(spark)
+
+
+def test_reject_trend_counts_each_record_and_device_once(spark, tmp_dir):
+    store = make_store(spark, tmp_dir, base_kv(offsets=(("0", "1"),)))
+    bad = [msg(0, 0, "below the stored offset"), msg(0, 1, "x"), msg(0, 1, "x"), msg(0, 2, "y"), msg(0, 3, "5"),
+           msg(0, 4, None, key=None), msg(0, 3600, "z", key=b"860000000000002"), msg(0, 3601, "99999999999")]
+    append_segment(spark, f"{tmp_dir}/landing", "s1", bad)
+    append_segment(spark, f"{tmp_dir}/landing", "s2", [msg(0, 2, "y")])  # delivered again in another batch
+    job = job_for(spark, tmp_dir, store, max_files_per_trigger=1)
+    job.run_to_end(spark)
+    trend = ing.reject_trend(ing.stored_rejects(job, spark)).withColumn("hour", F.date_format("hour", "HH"))
+    first = spark.createDataFrame([(T0,), (T0 + dt.timedelta(hours=1),)], "t timestamp").select(F.date_format("t", "HH"))
+    noon, one = (r[0] for r in first.collect())
+    assert sorted(map(tuple, trend.collect())) == sorted([
+        (noon, "not_integer", 2, 1), (noon, "null", 1, 0), (one, "not_integer", 1, 1), (one, "overflow", 1, 1)])
 
 
 def test_running_aggregate_survives_a_batch_without_changes(spark, tmp_dir):
