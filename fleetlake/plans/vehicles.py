@@ -14,7 +14,7 @@ from fleetlake.operators import telemetry as tel
 from fleetlake.plans.telemetry import HOT_PREFIX
 from fleetlake.sources import tables
 from fleetlake.sources.jdbc import read_registry_jdbc, registry_as_text
-from fleetlake.sources.wide import telemetry_catalog
+from fleetlake.sources.wide import ROWKEY, flat_copy_name, telemetry_catalog
 from fleetlake.storage import new_run_dir
 
 SPLIT_PREFIXES = reg.SPLIT_PREFIXES
@@ -169,6 +169,30 @@ WHERE rowkey >= '{HOT_PREFIX}_20250310' AND rowkey < '{HOT_PREFIX}_20250317'
 """
 
 
+def layout_time_scan(spark: SparkSession, data_dir: str, st: str = tel.DEFAULT_ST, et: str = tel.DEFAULT_ET,
+                     boundaries: Sequence[str] = DEFAULT_LAYOUT_BOUNDARIES, out_dir: str | None = None) -> DataFrame:
+    """Flat rows created strictly between two texts, from the wide table's region layout.
+
+    The layout stores the catalog's cells as columns of their own, so that the
+    Parquet reader applies the time bounds and the maps stay unread.
+    """
+    out = out_dir or new_run_dir(spark, "region_layout")
+    reg.write_region_layout(_wide(spark, data_dir), boundaries, out, flat_catalog=telemetry_catalog())
+    cells = {name: spec for name, spec in telemetry_catalog()["columns"].items() if spec["cf"] != ROWKEY}
+    flat = reg.read_region_layout(spark, out).select(
+        ROWKEY, F.col("region").cast("int"),
+        *[F.col(flat_copy_name(spec["cf"], spec["col"])).alias(name) for name, spec in cells.items()])
+    return flat.where(tel.text_between(F.col("createAt"), st, et))
+
+
+LAYOUT_TIME_SCAN_SQL = f"""
+SELECT rowkey, region, base_info['name'] AS name, base_info['createAt'] AS createAt, base_info['imei'] AS imei,
+       base_info['taskId'] AS taskId, base_info['confId'] AS confId
+FROM ({REGION_LAYOUT_WRITE_SQL})
+WHERE base_info['createAt'] > '2025-03-10 00:00:00' AND base_info['createAt'] < '2025-03-11 00:00:00'
+"""
+
+
 def vehicle_presplit_table(spark: SparkSession, data_dir: str, prefixes: Sequence[str] = SPLIT_PREFIXES,
                            jdbc_url: str | None = None, jdbc_properties: Mapping[str, str] | None = None,
                            out_dir: str | None = None) -> DataFrame:

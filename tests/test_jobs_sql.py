@@ -38,6 +38,7 @@ CASES = [
     (vehicles.vehicle_name_prefix, vehicles.VEHICLE_NAME_PREFIX_SQL),
     (vehicles.vehicle_name_prefix_ci, vehicles.VEHICLE_NAME_PREFIX_CI_SQL),
     (vehicles.region_layout_scan, vehicles.REGION_LAYOUT_SCAN_SQL),
+    (vehicles.layout_time_scan, vehicles.LAYOUT_TIME_SCAN_SQL),
     (vehicles.vehicle_split_keys, vehicles.VEHICLE_SPLIT_KEYS_SQL),
     (vehicles.region_assign, vehicles.REGION_ASSIGN_SQL),
     (vehicles.region_row_counts, vehicles.REGION_ROW_COUNTS_SQL),
