@@ -4,8 +4,8 @@ A page is cut into text blocks at its block-level tags. Each block is
 described by its word count and link density, those of its two neighbours, and
 whether the page's own markup puts it into an article or into page furniture
 (navigation, adverts, comments and the like). A decision tree, grown on the
-labelled blocks in ``LABELLED_BLOCKS``, tells text from furniture. The words
-of the text blocks are returned in page order.
+labelled blocks in ``LABELLED_BLOCKS`` and ``LABELLED_PAGES``, tells text from
+furniture. The words of the text blocks are returned in page order.
 """
 
 from __future__ import annotations
@@ -37,6 +37,36 @@ LABELLED_BLOCKS = [
     (15, 0.9, 44, 0.0, 12, 0.9, 0, 0, 0), (3, 0.7, 30, 0.1, 3, 0.7, 0, 0, 0), (20, 0.6, 2, 1.0, 1, 1.0, 0, 0, 0),
 ]
 
+# Invented pages whose markup names neither article nor furniture, so that the words and links of a block and of its
+# neighbours must tell. Each line is a page, each entry a block: its words, a colon and its link density unless that is
+# zero, and a plus sign before main text.
+LABELLED_PAGES = """
+    2:1 1:1 1:1 2:1 6 +9 +64 +48:.1 +35:.4 +71 +12 +55 5 1:1 1:1 1:1 4:1 7:1 8:1 9:.2
+    3:1 7 1:1 1:1 1:1 +6 +90 +41:.25 +4 +66 +30:.5 6:.5 2:1 1:1 5 1:1
+    22:.1 1:1 1:1 2:1 2:1 +7 +52 +80:.3 +3 +47 +28 8 3:1 2:1 10
+    1:1 1:1 1:1 12 +8 +110 +26:.35 +95 +19 4 5:1 6:1 5:1 14 1:1 1:1
+    4 1:1 1:1 1:1 9 +11 +38 +2 +44:.3 +24:.45 +60 7 1:1 2:1
+    2:1 2:1 18 2:1 2:1 +5 +75 +33:.5 +58 +21:.3 +40 3:1 4:1 16:.6 3:1 15:.5 4:1 6
+    1:1 3:1 2:1 +10 +43 +36 +9 +51 +62:.2 2:1 11 2:1 1:1
+    5 2:1 1:1 8 2:1 +4 +130 +6 +85 +70:.4 +31 1:1 1:1 7 1:1
+    1:1 1:1 25:.8 20:.7 30:.9 5 2:1 1:1
+    +7 +49 +27:.4 +5 +88
+    1:1 2:1 1:1 +8 +63 +37 +71 8
+    2:1 1:1 2:1 +6 +45 +3 +92 +56 6
+    1:1 2:1 1:1 +62 +5 +48 6 1:1 1:1
+    2:1 1:1 +40 +9 +36 2:1 1:1
+    1:1 3:1 +27 +4 +58 +7 +33
+    2:1 1:1 +85 2:1 +44 3:1
+    1:1 2:1 +7 +70 +54 +24
+    +12 +50 +18
+    2:1 1:1 +9 +33 +140
+    +6 +80 +65 +41
+    +3
+    +8
+    +2 +9
+    +4 +7 +5
+"""
+
 # Tags whose content is never shown as text, or belongs to a form control.
 _HIDDEN = {"script", "style", "noscript", "template", "title", "textarea", "select", "option", "button", "iframe",
            "svg", "object", "canvas", "audio", "video"}
@@ -118,7 +148,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
     return blocks
 
 
-def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 5):
+def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 8):
     """A binary decision tree by Gini impurity: ``(feature, limit, low, high)`` or a class at the leaves."""
     if depth == 0 or len(set(y)) < 2:
         return int(2 * y.sum() >= len(y))
@@ -135,9 +165,25 @@ def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 5):
     return f, limit, grow_tree(x[low], y[low], depth - 1), grow_tree(x[~low], y[~low], depth - 1)
 
 
+def page_rows(pages: str) -> list[tuple]:
+    """The blocks of pages written like ``LABELLED_PAGES``, in the layout of ``LABELLED_BLOCKS``.
+
+    Each block comes three times: as it is, inside furniture, where it would
+    not be main text, and inside an article, where it would.
+    """
+    rows = []
+    for page in pages.strip().splitlines():
+        entries = page.split()
+        sizes = [(int(words), float(density or 0)) for words, _, density in (e.lstrip("+").partition(":") for e in entries)]
+        around = [(0, 0.0), *sizes, (0, 0.0)]
+        rows += [(*around[i + 1], *around[i], *around[i + 2], *markup) for i, e in enumerate(entries)
+                 for markup in ((0, 0, int(e[0] == "+")), (1, 0, 0), (0, 1, 1))]
+    return rows
+
+
 def train_block_tree(rows=None):
     """The tree for labelled blocks in the layout of ``LABELLED_BLOCKS``."""
-    table = np.array(LABELLED_BLOCKS if rows is None else rows, dtype=float)
+    table = np.array([*LABELLED_BLOCKS, *page_rows(LABELLED_PAGES)] if rows is None else rows, dtype=float)
     return grow_tree(table[:, :-1], table[:, -1])
 
 

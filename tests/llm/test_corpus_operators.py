@@ -268,6 +268,26 @@ def test_main_text_leaves_page_furniture_out(spark):
                                          (5, "x", "cut off &", 9)]
 
 
+def test_main_text_of_pages_without_telling_markup():
+    rng = random.Random(12)
+    tree = html_text.train_block_tree()
+
+    def page(blocks):
+        """A made-up page of plain ``div`` blocks of so many words, of which the first are linked."""
+        texts = [(prose(rng, linked), prose(rng, words - linked), main) for words, linked, main in blocks]
+        return ("".join(f"<div class=x{i}><a href=/>{a}</a> {b}</div>" for i, (a, b, _) in enumerate(texts)),
+                " ".join(f"{a} {b}".strip() for a, b, main in texts if main))
+
+    for blocks in (
+        # links, a notice, headline and text with a much linked paragraph, an advert among links
+        [(1, 1, 0), (2, 2, 0), (9, 0, 0), (1, 1, 0), (7, 0, 1), (61, 0, 1), (40, 14, 1), (55, 3, 1), (2, 2, 0), (8, 0, 0), (3, 3, 0)],
+        [(2, 2, 0), (1, 1, 0), (12, 0, 0), (1, 1, 0), (8, 0, 1), (90, 0, 1), (3, 0, 1), (50, 20, 1), (70, 0, 1), (5, 0, 0), (2, 2, 0)],
+        [(5, 0, 1)],
+    ):
+        html, expected = page(blocks)
+        assert html_text.main_text(html, tree) == expected
+
+
 def test_urls_follow_the_longest_rule_or_their_words(spark):
     rules = [("allow", "org/"), ("block", "a.org/x/"), ("block", "com/de/")]
     urls = {"http://b.org/x/1": ("b.org", "/x/1", "org/", "allow"), "HTTP://W.A.org/x/1?q": ("w.a.org", "/x/1", "a.org/x/", "block"),
