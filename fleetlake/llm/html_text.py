@@ -68,8 +68,16 @@ LABELLED_PAGES = """
 """
 
 # Tags whose content is never shown as text, or belongs to a form control.
-_HIDDEN = {"script", "style", "noscript", "template", "title", "textarea", "select", "option", "button", "iframe",
-           "svg", "object", "canvas", "audio", "video"}
+_HIDDEN = {"template", "select", "datalist", "optgroup", "option", "button", "svg", "object", "canvas", "audio", "video"}
+# Hidden tags whose content is no markup and lasts until their end tag.
+_RAW = {"script", "style", "noscript", "title", "textarea", "iframe", "noembed", "noframes"}
+# Open tags that a start tag closes.
+_CLOSES = {"option": {"option"}, "optgroup": {"option", "optgroup"}, "button": {"button"}, "select": {"select"},
+           "input": {"select"}, "textarea": {"select"}}
+# Start tags that end a drawing or formula left open.
+_ENDS_FOREIGN = {"b", "big", "blockquote", "body", "br", "center", "code", "dd", "div", "dl", "dt", "em", "embed", "h1",
+                 "h2", "h3", "h4", "h5", "h6", "head", "hr", "i", "img", "li", "listing", "menu", "meta", "nobr", "ol",
+                 "p", "pre", "ruby", "s", "small", "span", "strong", "strike", "sub", "sup", "table", "tt", "u", "ul", "var"}
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "img",
            "ins", "kbd", "label", "mark", "nobr", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike",
            "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -96,7 +104,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
     blocks: list[tuple[str, int, float, bool, bool]] = []
     parts: list[str] = []
     linked: list[str] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # name, furniture, article
+    open_tags = [("", False, False, False, False)]  # name, furniture, article, hidden, drawing or formula
     in_link = False
     at = 0
 
@@ -104,15 +112,22 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             n, links = len(text.split()), len(" ".join(linked).split())
-            _, furniture, article = open_tags[-1] if open_tags else ("", False, False)
+            _, furniture, article, _, _ = open_tags[-1]
             blocks.append((text, n, min(links / n, 1.0), furniture, article))
         parts.clear()
         linked.clear()
 
+    def close_last(names: set[str]) -> None:
+        """Close the innermost open tag of these names and all tags in it."""
+        for i in range(len(open_tags) - 1, 0, -1):
+            if open_tags[i][0] in names:
+                del open_tags[i:]
+                break
+
     while True:
         tag = _TAG.search(page, at)
         piece = page[at: tag.start() if tag else len(page)]
-        if piece:
+        if piece and not open_tags[-1][3]:
             parts.append(piece)
             if in_link:
                 linked.append(piece)
@@ -123,27 +138,36 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
         if not name:
             continue
         ends = bool(tag.group(1))
+        if not ends and name in _ENDS_FOREIGN and open_tags[-1][4]:
+            close()
+            while open_tags[-1][4]:
+                open_tags.pop()
         if name == "a":
             in_link = not ends
         if name in _INLINE:
             continue
         close()
-        if name in _HIDDEN and not ends:
-            end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>", re.I).search(page, at)
+        if ends:
+            close_last({name})
+            continue
+        if name in _CLOSES:
+            close_last(_CLOSES[name])
+        foreign = open_tags[-1][4]
+        if name in _RAW and not foreign:
+            end = re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
-        elif ends:
-            for i in range(len(open_tags) - 1, -1, -1):
-                if open_tags[i][0] == name:
-                    del open_tags[i:]
-                    break
         elif name not in _VOID and name not in ("html", "body", "head"):
-            if open_tags and (open_tags[-1][0] == "p" or open_tags[-1][0] == name and name in _CLOSED_BY_NEXT):
+            foreign = foreign or name in ("svg", "math")
+            if foreign and tag.group(3).endswith("/"):
+                continue
+            if name not in _HIDDEN and (open_tags[-1][0] == "p" or open_tags[-1][0] == name and name in _CLOSED_BY_NEXT):
                 open_tags.pop()
-            _, furniture, article = open_tags[-1] if open_tags else ("", False, False)
+            _, furniture, article, hidden, _ = open_tags[-1]
             named = {w for m in _NAMES.finditer(tag.group(3)) for v in m.groups() if v
                      for w in re.split(r"[^a-z]+", v.lower())}
             own = name in _FURNITURE_TAGS or bool(named & _FURNITURE_NAMES) and name != "main"
-            open_tags.append((name, furniture or own, article or name in _ARTICLE_TAGS))
+            open_tags.append((name, furniture or own, article or name in _ARTICLE_TAGS, hidden or name in _HIDDEN,
+                              foreign and name != "foreignobject"))
     close()
     return blocks
 

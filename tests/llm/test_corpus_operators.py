@@ -288,6 +288,16 @@ def test_main_text_of_pages_without_telling_markup():
         assert html_text.main_text(html, tree) == expected
 
 
+@pytest.mark.parametrize("hidden", [
+    "<datalist><option value=a><option value=b></datalist>", '<svg class="x"/>', "<svg><path d='M0'>", "<svg><title>x</title></svg>",
+    "<select><option>x<option>y</select>", "<select><optgroup><option>x<optgroup><option>y</select>", "<select><option>x<input>",
+    "<div><button>x</div>", "<object><p>x</p></object>", "<div><video>x</div>", "<template><p>x</p></template>",
+    "<textarea><p>x</textarea>", "<script>'<p>x</p>'</script>"])
+def test_hidden_tags_hide_only_their_content(hidden):
+    page = f"<article><p>First.</p></article>{hidden}<div><article><p>Then <button>x</button>more.</p></article></div><select></select>"
+    assert html_text.main_text(page, html_text.train_block_tree()) == "First. Then more."
+
+
 def test_urls_follow_the_longest_rule_or_their_words(spark):
     rules = [("allow", "org/"), ("block", "a.org/x/"), ("block", "com/de/")]
     urls = {"http://b.org/x/1": ("b.org", "/x/1", "org/", "allow"), "HTTP://W.A.org/x/1?q": ("w.a.org", "/x/1", "a.org/x/", "block"),
