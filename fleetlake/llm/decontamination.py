@@ -4,12 +4,13 @@ An item of ``n`` words is looked for in windows of ``n`` words. Window and item
 are compared by 64-bit SimHash fingerprints of their words: the fingerprints
 are cut into ``RADIUS + 1`` blocks, so that two within ``RADIUS`` bits of each
 other have at least one block in common, whatever bits differ. Pairs with a
-common block that are within the radius are verified by the exact weighted
-similarity of their word shingles.
+common block that are within the radius are verified by the exact plain and
+weighted similarity of their word shingles.
 
 A window without any shingle of an item has a similarity of zero to it. So
 fingerprints are only made for windows in which a shingle stands where some
-item has it; this loses nothing. All steps are Spark expressions.
+item has it; this loses nothing. An item of fewer words than a shingle is looked for
+as one shingle of its own length. All steps are Spark expressions.
 """
 
 from __future__ import annotations
@@ -55,15 +56,19 @@ def find_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``. An item found several times in a document is reported once, at
-    its best and then first place. A shingle weighs less the more items have
-    it, so that common phrases do not decide. Texts that are null or have no
-    words are never found and hold nothing. Repeated rows count once.
+    its best and then first place. The similarity is the larger of the plain
+    and the weighted one. A shingle weighs less the more different items have
+    it, in the item as in the document, so that an item is also found if only
+    common phrases in it were changed. Texts that are null or have no words are
+    never found and hold nothing. Repeated rows count once.
     """
-    items = stored(
+    all_items = stored(
         benchmark.select("item_id", word_hashes(F.col("text")).alias("words"), shingle_hashes(F.col("text")).alias("shingles"))
         .where(F.size("words") > 0).distinct().select("*", F.size("words").alias("n_words"), simhash(F.col("words")).alias("print")),
         "decontamination")
-    places = items.select("item_id", "n_words", F.posexplode("shingles").alias("at", "shingle"))
+    items = all_items.where(F.col("n_words") >= SHINGLE_WORDS)
+    places = items.select("item_id", "n_words", F.xxhash64("words").alias("item_text"),
+                          F.posexplode("shingles").alias("at", "shingle"))
     seeds = places.select("shingle", "at", "n_words").distinct()
     if seeds.count() <= _BROADCAST_ROWS:
         seeds = F.broadcast(seeds)
@@ -89,20 +94,40 @@ def find_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
             .select("doc_id", "first_word", "n_words", "item_id").distinct())
 
-    weights = places.groupBy("shingle").agg((1 / F.countDistinct("item_id")).alias("weight"))
+    weights = stored(places.groupBy("shingle").agg((1 / F.countDistinct("item_text")).alias("weight")), "decontamination")
     weighed = (places.select("item_id", "n_words", "shingle").distinct().join(weights, "shingle")
                .groupBy("item_id", "n_words").agg(F.collect_list(F.struct("shingle", "weight")).alias("weighed")))
+    place = ["doc_id", "first_word", "n_words"]
+    weighed_windows = (near.select(*place).distinct().join(windows, place)
+                       .select(*place, F.xxhash64("words").alias("window_text"), _shingles_of(F.col("words")).alias("shingles"))
+                       .distinct().select(*place, "window_text", F.explode("shingles").alias("shingle"))
+                       .join(weights, "shingle", "left").groupBy(*place, "window_text")
+                       .agg(F.collect_list("shingle").alias("shingles"), F.sum(F.coalesce("weight", F.lit(1.0))).alias("window_weight")))
+
     def total(rows: Column) -> Column:
         return F.aggregate(rows, F.lit(0.0), lambda s, r: s + r.weight)
 
-    pairs = (near.join(windows.select("doc_id", "first_word", "n_words", _shingles_of(F.col("words")).alias("shingles")),
-                       ["doc_id", "first_word", "n_words"]).join(weighed, ["item_id", "n_words"]))
     common = F.filter("weighed", lambda r: F.array_contains("shingles", r.shingle))
-    score = total(common) / (total(F.col("weighed")) + F.size("shingles") - F.size(common))
+    plain = F.size(common) / (F.size("weighed") + F.size("shingles") - F.size(common))
+    weighted = total(common) / (total(F.col("weighed")) + F.col("window_weight") - total(common))
     best = F.max_by(F.struct("first_word", "n_words", "similarity"), F.struct("similarity", -F.col("first_word")))
-    return (pairs.select("doc_id", "item_id", "first_word", "n_words", score.alias("similarity"))
-            .where(F.col("similarity") >= similarity)
-            .groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*"))
+    result = (near.join(weighed_windows, place).join(weighed, ["item_id", "n_words"])
+              .select("doc_id", "item_id", "first_word", "n_words", F.greatest(plain, weighted).alias("similarity"))
+              .where(F.col("similarity") >= similarity)
+              .groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*"))
+    short = all_items.where(F.col("n_words") < SHINGLE_WORDS)
+    for row in short.select("n_words").distinct().collect():
+        result = result.union(_find_short_items(docs, short, row.n_words))
+    return result
+
+
+def _find_short_items(docs: DataFrame, items: DataFrame, n_words: int) -> DataFrame:
+    """The result of ``find_items`` for items of ``n_words`` words, which are one shingle and found as they are."""
+    items = items.where(F.col("n_words") == n_words).select("item_id", F.get("shingles", F.lit(0)).alias("shingle"))
+    return (docs.where("doc_id IS NOT NULL")
+            .select("doc_id", F.posexplode(shingle_hashes(F.col("text"), n_words)).alias("first_word", "shingle"))
+            .join(items, "shingle").groupBy("doc_id", "item_id").agg(F.min("first_word").alias("first_word"))
+            .select("*", F.lit(n_words).alias("n_words"), F.lit(1.0).alias("similarity")))
 
 
 def without_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -171,6 +171,22 @@ def test_benchmark_items_are_found_exactly_where_they_are(spark, empty):
     assert decontamination.find_items(df, benchmark.limit(0)).count() == 0
 
 
+def test_repeated_and_short_benchmark_items_are_found(spark):
+    rng = random.Random(9)
+    words = [f"{w}{i}" for i, w in enumerate(prose(rng, 39).split())]
+    item = " ".join(words)
+    other_ends = [(i, " ".join([*words[:-1], f"end{i}"])) for i in range(10, 14)]
+    leak = f"{prose(rng, 20)} {' '.join([*words[:19], 'changed', *words[20:]])} {prose(rng, 20)}"
+    benchmark = spark.createDataFrame([(1, item), (2, item), (3, item), *other_ends, (20, "Seven grey swans"), (21, "zebra")],
+                                      "item_id bigint, text string")
+    rows = [(1, leak), (2, f"{prose(rng, 20)} seven grey SWANS {prose(rng, 20)} zebra"), (3, "seven grey"), (4, None),
+            (5, "seven grey swans")]
+    found = decontamination.find_items(spark.createDataFrame(rows, "doc_id bigint, text string"), benchmark).collect()
+    by_doc = {(r.doc_id, r.item_id): (r.first_word, r.n_words) for r in found}
+    assert {k: v for k, v in by_doc.items() if k[1] < 10 or k[1] >= 20} == {
+        (1, 1): (20, 39), (1, 2): (20, 39), (1, 3): (20, 39), (2, 20): (20, 3), (2, 21): (43, 1), (5, 20): (0, 3)}
+
+
 def test_fingerprints_estimate_and_merge(spark, docs, texts):
     sketch = fingerprints.fingerprint(F.col("text"))
     rows = docs.where("doc_id < 60 OR doc_id = 65").select("doc_id", sketch.alias("a"))
