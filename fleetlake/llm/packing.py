@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 GROUP_BYTES = 4 << 20
+SPECIAL_TOKEN = "<|endoftext|>"  # one token wherever a text spells it out; its id follows those of the ranks
 # The vocabulary's rule for splitting text before byte pairs are merged, without needless backtracking.
 _SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
@@ -35,8 +36,10 @@ def byte_pair_encoder(ranks: str):
     import tiktoken
 
     pairs = (line.split() for line in ranks.splitlines())
-    return tiktoken.Encoding("ranks", pat_str=_SPLIT, special_tokens={},
-                             mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs}).encode_ordinary
+    ids = {base64.b64decode(t): int(i) for t, i in pairs}
+    encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT, special_tokens={SPECIAL_TOKEN: max(ids.values()) + 1},
+                                 mergeable_ranks=ids)
+    return partial(encoding.encode, allowed_special="all")
 
 
 def first_fit_decreasing(pieces: list[Piece], room: int) -> list[list[Piece]]:

@@ -238,6 +238,17 @@ def test_packed_sequences_hold_every_token_once(docs, texts, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_spelled_out_special_token_is_one_token(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "a  <|endoftext|>\n\n b<|endoftext|", "x<|ENDOFTEXT|>"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    ids = {i: [] for i in range(len(texts))}
+    for r in sorted(packing.pack_documents(df).collect(), key=lambda r: (r.doc_id, r.start)):
+        ids[r.doc_id] += np.frombuffer(r.ids, "<u4").tolist()
+    assert ids == {i: tokenizer.encode(t, add_special_tokens=False).ids + [1] for i, t in enumerate(texts)}
+    assert ids[0] == [64, 220, 50256, 275, 1]
+
+
 def test_first_fit_decreasing_uses_the_first_sequence_with_room():
     rng = random.Random(2)
     pieces = [(i, 0, rng.randint(1, 100)) for i in range(300)]
