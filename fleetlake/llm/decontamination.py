@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.llm.row_keys import with_row_key
 from fleetlake.llm.words import SHINGLE_WORDS, let, shingle_hashes, word_hashes
 from fleetlake.storage import stored
 
@@ -132,4 +133,6 @@ def _find_short_items(docs: DataFrame, items: DataFrame, n_words: int) -> DataFr
 
 def without_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` in which no benchmark item is found, with all their columns."""
-    return docs.join(find_items(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = with_row_key(docs)
+    found = find_items(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+    return rows.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)

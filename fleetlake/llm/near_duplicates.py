@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.components import connected_components
+from fleetlake.llm.row_keys import with_row_key
 from fleetlake.llm.words import shingle_set
 from fleetlake.storage import stored
 
@@ -204,6 +205,11 @@ def _places_of_open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stand for their near-duplicate group, with all their columns."""
-    dropped = near_duplicate_groups(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each near-duplicate group, with all its columns.
+
+    Rows that share a ``doc_id`` or have none are documents of their own here.
+    """
+    rows = with_row_key(docs)
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    dropped = groups.where("NOT kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)

@@ -116,6 +116,8 @@ def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for doc_id, text, shared in zip(batch["doc_id"], batch["text"], batch["_anchors"]):
+            if text is None:  # of a row that shares its key with a text
+                continue
             raw = text.encode("utf-8", "replace")
             anchors = window_anchors(raw)
             first = _starts(anchors)

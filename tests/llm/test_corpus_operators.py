@@ -99,6 +99,24 @@ def test_near_duplicates_of_nothing_and_of_repeated_or_missing_keys(spark, empty
         (0, 0, True), (0, 0, True), (0, 1, False), (1, 1, True), (1, 1, True)]
 
 
+def test_rows_with_repeated_or_missing_keys_are_dropped_one_by_one(spark):
+    rng = random.Random(10)
+    one, two, three, item = (prose(rng, 30) for _ in range(4))
+    rows = [(1, one, "a"), (1, one, "a"), (1, two, "b"), (None, two, "c"), (None, three, "d"), (None, three, "d"),
+            (None, None, "e"), (2, None, "f")]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, source string").repartition(3)
+    kept = near_duplicates.drop_near_duplicates(df)
+    assert kept.columns == df.columns
+    assert sorted(r.source for r in kept.collect()) == ["a", "b", "d", "e", "f"]
+
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    leaks = spark.createDataFrame([(None, item), (None, one), (3, item), (3, two)], "doc_id bigint, text string")
+    assert {r.text for r in decontamination.without_items(leaks, benchmark).collect()} == {one, two}
+
+    shared = spark.createDataFrame([(1, one), (2, f"{two} {one}"), (2, None)], "doc_id bigint, text string")
+    assert sorted((r.doc_id, r.text or "") for r in repeats.cut_texts(shared).collect()) == [(1, one), (2, ""), (2, f"{two} ")]
+
+
 def test_fewest_matches_keep_similar_pairs():
     assert near_duplicates.fewest_matches(25) < near_duplicates.fewest_matches(200) < 150
     rng = np.random.default_rng(0)
