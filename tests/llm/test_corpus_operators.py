@@ -370,3 +370,18 @@ def test_license_notices_are_found_with_their_span(spark, empty):
     assert found[1].coverage == 1 and 0.8 < found[2].coverage < 1
     assert rows[1][1][found[2].start:found[2].end] == edited[:-1]
     assert license_scan.scan_licenses(empty).count() == 0
+
+
+def test_versions_and_full_texts_of_licenses_are_told_apart():
+    index = license_scan.LicenseIndex()
+    gnu = ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+           "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    notices = {gnu.format("General", "2"): "GPL-2.0", gnu.format("General", "3"): "GPL-3.0", gnu.format("Lesser General", "2.1"): "LGPL-2.1",
+               gnu.format("Affero General", "3"): "AGPL-3.0", gnu.format("General", "9"): None, "Licensed under CC BY-SA 3.0.": "CC-BY-SA-3.0",
+               "This is free and unencumbered software released into the public domain.": "Unlicense",
+               "Released under the Foo License.": None}
+    assert {t: next((n[0] for n in index.notices(t)), None) for t in notices} == notices
+    for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "CC0-1.0"):
+        text = license_scan.all_templates()[name][-1]
+        (found, coverage, start, end), = index.notices(f"Some words before. {text} And after.")
+        assert (found, coverage) == (name, 1) and end - start > 0.95 * len(text.strip())
