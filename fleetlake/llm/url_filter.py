@@ -98,7 +98,7 @@ class UrlWordModel:
     def words(self, host: str, path: str) -> list[str]:
         """Words of the host without its top-level domain, then of the path."""
         names = re.findall(r"[a-z]+", host.rpartition(".")[0] or host) + re.findall(r"[a-z]+", path.lower())
-        return [w for name in names for w in self.words_of_name(name[:255])]
+        return [w for name in names for w in self.words_of_name(name)]
 
     def blocks(self, host: str, path: str) -> bool:
         """True if the words speak for blocking; words never seen in training say nothing."""

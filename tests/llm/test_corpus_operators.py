@@ -356,6 +356,11 @@ def test_urls_follow_the_longest_rule_or_their_words(spark):
     assert url_filter.split_words("onlinecasino", url_filter.load_word_costs()) == ["online", "casino"]
 
 
+def test_words_late_in_a_long_run_of_letters_count():
+    model = url_filter.UrlWordModel(url_filter.load_word_costs())
+    assert model.words("a.test", "/" + "river" * 60 + "casino")[-1] == "casino"
+
+
 def test_license_notices_are_found_with_their_span(spark, empty):
     rng = random.Random(6)
     before = prose(rng, 30)
