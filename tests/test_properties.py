@@ -42,5 +42,5 @@ def test_parse_then_wrap_matches_int_arithmetic(spark, pairs):
 def test_region_lookup_matches_counting(spark, bounds, keys):
     bounds = sorted(bounds)
     df = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "i int, rowkey string")
-    got = {r.i: r.region for r in assign_region(df, bounds, prefix_len=3).collect()}
+    got = {r.i: r.region for r in assign_region(df, bounds).collect()}
     assert got == {i: sum(1 for b in bounds if b <= k) for i, k in enumerate(keys)}
