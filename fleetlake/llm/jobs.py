@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import (decontamination, html_text, license_scan, near_duplicates, packing, quality, repeats,
+from fleetlake.llm import (decontamination, html_text, license_scan, mixing, near_duplicates, packing, quality, repeats,
                            sharding, url_filter)
 from fleetlake.sources.tables import read_table
 
@@ -75,3 +75,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return html_text.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all sources takes from every document."""
+    mixed = mixing.mix_documents(read_table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
