@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 LEAST_PERIODS = 4
 LEAST_WORDS = 6
-SLICE_WORDS = 1 << 20  # words searched at once; a longer text is searched alone
+SLICE_WORDS = 1 << 18  # words searched at once; a longer text is searched alone
 
 RUNS = "array<struct<start:bigint,length:bigint,period:bigint>>"
 

@@ -9,11 +9,13 @@ multiplier ``index``), ``gt:<group>_<topic>`` (next offset per partition) and
 from __future__ import annotations
 
 import re
+import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.patterns import glob_match
+from fleetlake.storage import exists
 
 PARAM_KEY = "data"
 PARAM_FIELD = "index"
@@ -91,79 +93,37 @@ def offsets_load(kv: DataFrame, group: str, topic: str) -> DataFrame:
     )
 
 
+WRITES = "seq bigint, ts timestamp, key string, field string, value string"
+
+
 class KvStore:
-    """A key-value store kept as a read-only snapshot plus a folder of writes.
-
-    The current content is the snapshot with every write applied (latest
-    ``seq`` wins per field). :meth:`current` re-reads both on every call, so a
-    long-running job sees parameter changes without a restart. Every write gets
-    a folder of its own, so that jobs sharing a store never replace each
-    other's writes. :meth:`compact` folds the content so far into a base that
-    keeps each value's ``seq``; later writes win over it as over any other.
+    """A key-value store: a snapshot, and a folder of Parquet files with the writes since.
+
+    The last write to a field wins. Both are read anew on every call, so a
+    long-running job sees changes without a restart. Every writer appends to a
+    folder of its own, so jobs that share a store do not disturb each other.
+    ``current()``, written to a new folder, makes the snapshot of a new store.
     """
 
-    def __init__(self, spark, snapshot_path: str, writes_path: str | None = None):
+    def __init__(self, spark: SparkSession, snapshot_path: str, writes_path: str | None = None):
         self.spark = spark
         self.snapshot_path = snapshot_path
         self.writes_path = writes_path
-        self._own: set[str] = set()  # folders written by this object
-        self._folded: set[str] = set()  # folders that the newest base holds
-
-    def _parts(self) -> tuple[str | None, list[str]]:
-        """The newest complete base, if any, and all complete write folders."""
-        from fleetlake.storage import completed_parts
-
-        parts = completed_parts(self.spark, self.writes_path) if self.writes_path else []
-        bases = sorted(p for p in parts if "/base=" in p)
-        return (bases[-1] if bases else None), [p for p in parts if "/tag=" in p]
-
-    def _latest(self, key: str | None = None):
-        """``key, field, seq, value`` of each field's last write."""
-        base, writes = self._parts()
-        columns = ["seq", "key", "field", "value"]
-        start = (self.spark.read.parquet(base) if base else
-                 self.spark.read.parquet(self.snapshot_path).withColumn("seq", F.lit(0).cast("bigint"))).select(*columns)
-        rows = start.union(self.spark.read.parquet(*writes).select(*columns)) if writes else start
+
+    def current(self, key: str | None = None) -> DataFrame:
+        """``key, field, value`` as of now; with ``key``, only that hash (the filter reaches the readers)."""
+        columns = ["key", "field", "seq", "value"]
+        rows = self.spark.read.parquet(self.snapshot_path).withColumn("seq", F.lit(0).cast("bigint")).select(*columns)
+        if self.writes_path and exists(self.spark, self.writes_path):
+            rows = rows.union(self.spark.read.schema(WRITES).parquet(self.writes_path).select(*columns))
         if key is not None:
             rows = rows.where(F.col("key") == F.lit(key))
-        return (rows.groupBy("key", "field").agg(F.max(F.struct("seq", "value")).alias("last"))
-                .select("key", "field", "last.seq", "last.value"))
-
-    def current(self, key: str | None = None):
-        """The store as it is now; with ``key``, only that hash (the filter
-        reaches the Parquet readers)."""
-        return self._latest(key).select("key", "field", "value")
-
-    def put(self, rows, tag: str) -> None:
-        """Set fields: ``rows`` is a DataFrame ``(key, field, value)``; ``tag`` names the writer in the folder's name."""
-        import time
-        import uuid
+        return rows.groupBy("key", "field").agg(F.max_by("value", "seq").alias("value"))
 
+    def put(self, rows: DataFrame, writer: str) -> None:
+        """Set the fields of ``rows`` (``key, field, value``), as of now. One writer makes one call at a time."""
         if not self.writes_path:
             raise RuntimeError("this store is read-only")
         seq = time.time_ns() // 1000
-        path = f"{self.writes_path}/tag={tag}-{uuid.uuid4().hex}"
         (rows.select(F.lit(seq).cast("bigint").alias("seq"), F.current_timestamp().alias("ts"), "key", "field", "value")
-         .coalesce(1).write.parquet(path))
-        self._own.add(path)
-
-    def compact(self) -> str | None:
-        """Fold the current content into a new base and return its folder, or None if there is nothing new.
-
-        Write folders of this object that the base before already held are
-        removed; one more round keeps them for readers that listed them.
-        """
-        import time
-
-        from fleetlake.storage import remove
-
-        _, writes = self._parts()
-        if not set(writes) - self._folded:
-            return None
-        path = f"{self.writes_path}/base={time.time_ns():020d}"
-        self._latest().write.parquet(path)
-        for done in self._folded & self._own:
-            remove(self.spark, done)
-            self._own.discard(done)
-        self._folded = set(writes)
-        return path
+         .write.mode("append").parquet(f"{self.writes_path}/writer={writer}"))

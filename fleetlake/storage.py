@@ -60,35 +60,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder; only for folders that the caller made itself."""
-    fs, hpath, _ = _fs(spark, path)
-    fs.delete(hpath, True)
-
-
-def list_subdirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the direct sub-folders of ``path`` (empty when absent)."""
-    fs, hpath, _ = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
-
-
-def completed_parts(spark: SparkSession, path: str) -> list[str]:
-    """Sub-folders of ``path`` whose write finished (they hold ``_SUCCESS``).
-
-    A folder being written, or left half-written by a failed task, has no
-    marker yet and is skipped, so readers only see whole outputs.
-    """
-    done = []
-    for name in list_subdirs(spark, path):
-        if name.startswith("_") or name.startswith("."):
-            continue
-        if exists(spark, f"{path}/{name}/_SUCCESS"):
-            done.append(f"{path}/{name}")
-    return done
-
-
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once to a fresh shared folder and read back.
 

@@ -2,9 +2,8 @@
 
 Each query aggregates in Spark's state store (kept in the checkpoint, so a
 restart continues where it stopped) and runs in ``update`` mode: every batch
-emits only the groups it changed, which are upserted into a state table as a
-``batch=<id>`` folder. The current table is, per key, the row of the latest
-batch. The final state does not depend on how the input is cut into files or
+emits only the groups it changed, which are added to a state table. The current
+table is, per key, the row of the latest batch. The final state does not depend on how the input is cut into files or
 batches.
 
 For large state, set ``spark.sql.streaming.stateStore.providerClass`` to the
@@ -23,17 +22,16 @@ from pyspark.sql.types import StructType
 from fleetlake.functions import timetext
 from fleetlake.functions.text import space_tokens
 from fleetlake.operators.cells import CELL_KEY, fold_cells
-from fleetlake.streaming.batches import compact, latest_per_key, latest_rows, read_batches, write_batch
+from fleetlake.streaming.batches import read_batches, write_batch
 
 
 class RunningAggregate:
-    """A streaming aggregation whose changed groups are upserted per batch;
-    every ``compact_every`` batches the state table is compacted."""
+    """A streaming aggregation of the columns ``schema`` whose changed groups are stored per batch."""
 
-    def __init__(self, job_dir: str, keys: Sequence[str], compact_every: int | None = 500):
+    def __init__(self, job_dir: str, keys: Sequence[str], schema: str):
         self.job_dir = job_dir
         self.keys = list(keys)
-        self.compact_every = compact_every
+        self.schema = StructType.fromDDL(schema)
 
     @property
     def checkpoint(self) -> str:
@@ -48,8 +46,6 @@ class RunningAggregate:
         # batch's stateful aggregation a second time. A batch that changed
         # nothing leaves an empty part, which readers simply find no rows in.
         write_batch(changed, self.state_dir, batch_id)
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.compact(changed.sparkSession)
 
     def start(self, aggregated: DataFrame, trigger: str = "availableNow") -> StreamingQuery:
         writer = (aggregated.writeStream.outputMode("update").foreachBatch(self._upsert)
@@ -70,12 +66,11 @@ class RunningAggregate:
         if query.exception() is not None:
             raise query.exception()
 
-    def current(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        return latest_per_key(spark, self.state_dir, self.keys, schema)
-
-    def compact(self, spark: SparkSession) -> int | None:
-        """Fold the state table's completed batches into a base."""
-        return compact(spark, self.state_dir, latest_rows(self.keys))
+    def current(self, spark: SparkSession) -> DataFrame:
+        others = [c for c in self.schema.names if c not in self.keys]
+        latest = (read_batches(spark, self.state_dir, self.schema).groupBy(*self.keys)
+                  .agg(F.max_by(F.struct(*others), "batch").alias("latest")))
+        return latest.select(*self.keys, "latest.*")
 
 
 class RunningCells(RunningAggregate):
@@ -86,17 +81,14 @@ class RunningCells(RunningAggregate):
     which writes arrive does not matter, and no batch holds earlier cells.
     """
 
-    def __init__(self, job_dir: str, compact_every: int | None = 500):
-        super().__init__(job_dir, CELL_KEY, compact_every)
+    def __init__(self, job_dir: str):
+        super().__init__(job_dir, CELL_KEY, "rowkey string, cf string, qualifier string, value string, version bigint")
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
         super()._upsert(fold_cells(changed), batch_id)
 
-    def current(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        return fold_cells(read_batches(spark, self.state_dir, schema))
-
-    def compact(self, spark: SparkSession) -> int | None:
-        return compact(spark, self.state_dir, fold_cells)
+    def current(self, spark: SparkSession) -> DataFrame:
+        return fold_cells(read_batches(spark, self.state_dir, self.schema))
 
 
 def wide_file_stream(spark: SparkSession, path: str, schema: StructType,
@@ -114,6 +106,10 @@ def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.text(path)
 
 
+DAILY_COUNTS = "day string, n bigint"
+WORD_COUNTS = "word string, n bigint"
+
+
 def daily_counts_stream(wide: DataFrame) -> DataFrame:
     """Running ``(day, n)`` over well-formed createAt."""
     day = timetext.day_of(F.col("base_info")["createAt"])

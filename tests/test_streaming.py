@@ -119,8 +119,7 @@ def test_empty_batch_does_nothing(spark, tmp_dir):
     job = job_for(spark, tmp_dir, store)
     job.run_to_end(spark)  # no parameter lookup happens, so the missing index does not fail
     assert offsets_of(job) == {0: 0}
-    with pytest.raises(FileNotFoundError):
-        job.read_output(spark, "cells").count()
+    assert job.read_output(spark, "cells").count() == 0
 
 
 def test_missing_parameter_fails_and_writes_nothing(spark, tmp_dir):
@@ -130,8 +129,7 @@ def test_missing_parameter_fails_and_writes_nothing(spark, tmp_dir):
     with pytest.raises(Exception):
         job.run_to_end(spark)
     assert offsets_of(job) == {0: 0}
-    with pytest.raises(FileNotFoundError):
-        job.read_output(spark, "cells").count()
+    assert job.read_output(spark, "cells").count() == 0
 
 
 def test_no_stored_offsets_reads_everything_from_earliest(spark, tmp_dir):
@@ -178,7 +176,7 @@ def test_running_daily_counts_equal_batch(spark, tmp_dir):
     landing = f"{tmp_dir}/landing"
     for i in range(2):
         df.where(F.abs(F.hash("rowkey")) % 3 == i).write.parquet(f"{landing}/part{i}")
-    agg = run.RunningAggregate(f"{tmp_dir}/job", ["day"])
+    agg = run.RunningAggregate(f"{tmp_dir}/job", ["day"], run.DAILY_COUNTS)
     agg.run_to_end(run.daily_counts_stream(run.wide_file_stream(spark, landing, df.schema, 1)))
     partial = df.where(F.abs(F.hash("rowkey")) % 3 < 2)
     assert {r.day: r.n for r in agg.current(spark).collect()} == {r.day: r.n for r in tel.daily_counts(partial).collect()}
@@ -194,7 +192,7 @@ def test_running_word_counts_equal_batch(spark, tmp_dir):
     df = spark.createDataFrame([(x,) for x in lines], "value string")
     landing = f"{tmp_dir}/landing"
     df.repartition(3).write.option("lineSep", "\n").text(landing)
-    agg = run.RunningAggregate(f"{tmp_dir}/job", ["word"])
+    agg = run.RunningAggregate(f"{tmp_dir}/job", ["word"], run.WORD_COUNTS)
     agg.run_to_end(run.word_counts_stream(run.line_stream(spark, landing, 1)))
     got = {r.word: r.n for r in agg.current(spark).collect()}
     assert got == {r.word: r.n for r in words.word_counts(df).collect()}
@@ -209,10 +207,8 @@ def test_running_cell_state_ignores_late_smaller_versions(spark, tmp_dir):
     state = run.RunningCells(f"{tmp_dir}/job")
     stream = run.wide_file_stream(spark, landing, spark.createDataFrame([], schema).schema, 1)
     state.run_to_end(stream)
-    for _ in range(2):  # before and after the batches are folded
-        got = {r.qualifier: (r.value, r.version) for r in state.current(spark).collect()}
-        assert got == {"a": ("new", 5), "b": ("x", 1)}
-        state.compact(spark)
+    got = {r.qualifier: (r.value, r.version) for r in state.current(spark).collect()}
+    assert got == {"a": ("new", 5), "b": ("x", 1)}
 
 
 def test_reject_trend_counts_each_record_and_device_once(spark, tmp_dir):
@@ -235,7 +231,7 @@ def test_running_aggregate_survives_a_batch_without_changes(spark, tmp_dir):
     df = spark.createDataFrame([("k1", {"createAt": "2025-03-10 01:00:00"}, {}, {})], WIDE)
     df.write.parquet(f"{landing}/a")
     spark.createDataFrame([("k2", {"createAt": "bad"}, {}, {})], WIDE).write.parquet(f"{landing}/b")
-    agg = run.RunningAggregate(f"{tmp_dir}/job", ["day"])
+    agg = run.RunningAggregate(f"{tmp_dir}/job", ["day"], run.DAILY_COUNTS)
     agg.run_to_end(run.daily_counts_stream(run.wide_file_stream(spark, landing, df.schema, 1)))
     assert {r.day: r.n for r in agg.current(spark).collect()} == {"2025-03-10": 1}
 
@@ -251,86 +247,98 @@ def test_kafka_options_follow_stored_offsets(spark, tmp_dir):
     assert opts["maxOffsetsPerTrigger"] == "800" and opts["kafka.bootstrap.servers"] == "broker:9092"
 
 
-def test_compaction_keeps_results(spark, tmp_dir):
+def test_new_job_folder_goes_on_from_the_committed_offsets(spark, tmp_dir):
     store = make_store(spark, tmp_dir, base_kv(offsets=(("0", "0"),)))
-    landing = f"{tmp_dir}/landing"
-    append_segment(spark, landing, "s1", [msg(0, o, str(o)) for o in range(0, 5)] + [msg(0, 2, "2")])
-    append_segment(spark, landing, "s2", [msg(0, o, str(o)) for o in range(5, 9)] + [msg(0, 3, "x")])
-    job = job_for(spark, tmp_dir, store, max_files_per_trigger=1)
+    append_segment(spark, f"{tmp_dir}/landing", "s1", [msg(0, o, str(o)) for o in range(4)])
+    first = job_for(spark, tmp_dir, store)
+    first.run_to_end(spark)
+    append_segment(spark, f"{tmp_dir}/landing", "s2", [msg(0, o, str(o)) for o in range(4, 6)])
+    second = ing.IngestJob(f"{tmp_dir}/landing", f"{tmp_dir}/next_job", store, ing.scale_outputs)
+    second.run_to_end(spark)
+    assert cells_of(first, spark) == {(0, o): str(3 * o) for o in range(4)}
+    assert cells_of(second, spark) == {(0, o): str(3 * o) for o in range(4, 6)}
+    assert offsets_of(second) == {0: 6}
+
+
+def test_nothing_to_read_gives_no_rows(spark, tmp_dir):
+    store = make_store(spark, tmp_dir, base_kv(offsets=(("0", "3"),)))
+    spark.createDataFrame([], LOG_SCHEMA).write.parquet(f"{tmp_dir}/landing/empty")
+    job = job_for(spark, tmp_dir, store)
     job.run_to_end(spark)
-    before = cells_of(job, spark)
-    job.compact(spark)
-    assert cells_of(job, spark) == before
-    append_segment(spark, landing, "s3", [msg(0, 9, "1")])
+    assert cells_of(job, spark) == {} and ing.stored_rejects(job, spark).count() == 0
+    append_segment(spark, f"{tmp_dir}/landing", "s1", [msg(0, 2, "1")])  # committed before
     job.run_to_end(spark)
-    after = cells_of(job, spark)
-    assert after == {**before, (0, 9): "3"}
-    job.compact(spark)
-    assert cells_of(job, spark) == after
-    assert [tuple(r) for r in ing.stored_rejects(job, spark).select("offset", "reason").collect()] == [(3, "not_integer")]
-
+    assert cells_of(job, spark) == {} and offsets_of(job) == {0: 3}
+    assert ing.reject_trend(ing.stored_rejects(job, spark)).count() == 0
+    agg = run.RunningAggregate(f"{tmp_dir}/none", ["day"], run.DAILY_COUNTS)
+    assert agg.current(spark).count() == 0 and run.RunningCells(f"{tmp_dir}/none").current(spark).count() == 0
 
-def test_running_aggregate_compaction(spark, tmp_dir):
-    lines = ["a b", "b c", "a"]
-    landing = f"{tmp_dir}/landing"
-    for i, x in enumerate(lines):
-        spark.createDataFrame([(x,)], "value string").write.text(f"{landing}/{i}")
-    agg = run.RunningAggregate(f"{tmp_dir}/job", ["word"], compact_every=2)
-    agg.run_to_end(run.word_counts_stream(run.line_stream(spark, landing, 1)))
-    agg.compact(spark)
-    import glob
-
-    assert glob.glob(f"{agg.state_dir}/base=*/_SUCCESS")  # compacted during the run or just now
-    spark.createDataFrame([("c d",)], "value string").write.text(f"{landing}/9")
-    agg.run_to_end(run.word_counts_stream(run.line_stream(spark, landing, 1)))
-    assert {r.word: r.n for r in agg.current(spark).collect()} == {"a": 2, "b": 2, "c": 2, "d": 1}
 
+def test_writers_share_a_store(spark, tmp_dir):
+    store = make_store(spark, tmp_dir, [("data", "index", "3"), ("gt:a", "1", "1")])
 
-def test_store_compaction_and_periodic_compaction(spark, tmp_dir):
-    store = make_store(spark, tmp_dir, base_kv(offsets=(("0", "0"),)))
-    landing = f"{tmp_dir}/landing"
-    for i in range(4):
-        append_segment(spark, landing, f"s{i}", [msg(0, 3 * i + j, str(j)) for j in range(3)])
-    job = job_for(spark, tmp_dir, store, max_files_per_trigger=1, compact_every=2)
-    job.run_to_end(spark)
-    assert offsets_of(job) == {0: 12}
-    assert len(cells_of(job, spark)) == 12
-    store.put(spark.createDataFrame([("data", "index", "5")], KV), "later")
-    assert store.compact() is not None
-    assert store.compact() is None  # nothing new to fold
-    got = {(r.key, r.field): r.value for r in store.current().collect()}
-    assert got[("data", "index")] == "5" and got[("gt:ingest_veh_readings", "0")] == "12"
-    assert {r.value for r in store.current("imei:860000000000001").collect()} == {"42"}
+    def put(key, field, value, writer):
+        store.put(spark.createDataFrame([(key, field, value)], KV), writer)
 
+    put("gt:a", "0", "5", "a")
+    put("gt:b", "0", "7", "b")
+    put("data", "index", "4", "operator")
+    put("gt:a", "0", "10", "a")
+    put("data", "index", "", "operator")
+    expected = {("gt:a", "0"): "10", ("gt:a", "1"): "1", ("gt:b", "0"): "7", ("data", "index"): ""}
+    assert {(r.key, r.field): r.value for r in store.current().collect()} == expected
+    store.current().write.parquet(f"{tmp_dir}/next")  # the snapshot of a new store
+    renewed = KvStore(spark, f"{tmp_dir}/next", f"{tmp_dir}/next_writes")
+    assert {(r.key, r.field): r.value for r in renewed.current().collect()} == expected
+    assert {r.value for r in renewed.current("gt:b").collect()} == {"7"}
 
-def test_writes_survive_other_jobs_and_compaction(spark, tmp_dir):
-    store = make_store(spark, tmp_dir, [("data", "index", "3")])
 
-    def put(key, field, value, tag="000000000000"):
-        store.put(spark.createDataFrame([(key, field, value)], KV), tag)
-
-    put("gt:a", "0", "5")
-    put("gt:b", "0", "7")  # another job's first batch
-    put("data", "index", "4", "param")
-    assert store.compact() is not None
-    put("gt:a", "0", "10")  # the first batch of a new checkpoint
-    put("data", "index", "5", "param")
-    expected = {("gt:a", "0"): "10", ("gt:b", "0"): "7", ("data", "index"): "5"}
-    for _ in range(3):
-        assert {(r.key, r.field): r.value for r in store.current().collect()} == expected
-        store.compact()
-        put("gt:b", "0", "7")
-
-
-def test_second_fold_leaves_the_first_alone(spark, tmp_dir):
-    from fleetlake.streaming import batches
-
-    for i in range(4):
-        batches.write_batch(spark.createDataFrame([(i // 2,)], "k int"), f"{tmp_dir}/t", i)
-        if i % 2:
-            assert batches.compact(spark, f"{tmp_dir}/t", batches.distinct_rows(["k"])) == i
-    assert [r.k for r in spark.read.parquet(f"{tmp_dir}/t/base=000000000003").collect()] == [1]
-    assert sorted(r.k for r in batches.read_batches(spark, f"{tmp_dir}/t").collect()) == [0, 1]
+def test_redelivery_after_a_parameter_change_keeps_the_first_value(spark, tmp_dir):
+    store = make_store(spark, tmp_dir, base_kv(index="9", offsets=(("0", "0"),)))
+    append_segment(spark, f"{tmp_dir}/landing", "s1", [msg(0, 0, "1")])
+    job = job_for(spark, tmp_dir, store)
+    job.run_to_end(spark)
+    store.put(spark.createDataFrame([("data", "index", "10")], KV), "operator")
+    append_segment(spark, f"{tmp_dir}/landing", "s2", [msg(0, 0, "1"), msg(0, 1, "1")])
+    job.run_to_end(spark)
+    assert cells_of(job, spark) == {(0, 0): "9", (0, 1): "10"}
+
+
+def test_rewind_replaces_what_was_stored(spark, tmp_dir):
+    store = make_store(spark, tmp_dir, base_kv(offsets=(("0", "0"), ("1", "0"))))
+    # offset 3 was made late, before the point in time; partition 2 was never read, partition 1 has nothing that late
+    records = [msg(0, o, str(o)) for o in (0, 1, 2, 4)] + [msg(1, 0, "8"), msg(2, 1, "5"), msg(2, 2, "6"), msg(2, 2, "6")]
+    records.append((*msg(0, 3, "3")[:5], T0 - dt.timedelta(hours=1), 0))
+    append_segment(spark, f"{tmp_dir}/landing", "s1", records)
+    log = spark.read.parquet(f"{tmp_dir}/landing/s1")
+    since = log.where("partition = 0 AND offset = 2").select(F.to_utc_timestamp("timestamp", F.current_timezone()).cast("string")).first()[0]
+    first = job_for(spark, tmp_dir, store)
+    first.run_to_end(spark)
+    assert cells_of(first, spark) == {(0, o): str(3 * o) for o in range(5)} | {(1, 0): "24"}
+    for attempt in (1, 2):  # replaying once more changes nothing
+        store.put(spark.createDataFrame([("data", "index", "5")], KV), "operator")
+        ing.rewind(store, log, since)
+        assert offsets_of(first) == {0: 2, 1: 1, 2: 2}
+        again = job_for(spark, tmp_dir, store, run=attempt)
+        again.run_to_end(spark)
+        assert cells_of(again, spark) == {(0, 0): "0", (0, 1): "3", (0, 2): "10", (0, 3): "15", (0, 4): "20", (1, 0): "24", (2, 2): "30"}
+        assert offsets_of(again) == {0: 5, 1: 1, 2: 3}
+
+
+def test_two_jobs_on_one_store_account_for_every_record(spark, tmp_dir):
+    store = make_store(spark, tmp_dir, base_kv(offsets=(("0", "1"), ("7", "4"))))
+    readings = [msg(0, 0, "1"), msg(0, 1, "2"), msg(0, 2, "x"), msg(0, 2, "x"), msg(3, 0, "1")]
+    status = [msg(0, 0, "1", "veh_status"), msg(2, 5, None, "veh_status"), msg(2, 9, "9", "veh_status")]
+    append_segment(spark, f"{tmp_dir}/landing", "s1", readings + status)
+    log = spark.read.parquet(f"{tmp_dir}/landing/s1")
+    one = job_for(spark, tmp_dir, store)
+    two = ing.IngestJob(f"{tmp_dir}/landing", f"{tmp_dir}/status", store, ing.scale_outputs, topic="veh_status")
+    queries = [one.start(spark), two.start(spark)]  # both at once
+    for query in queries:
+        query.awaitTermination()
+    got = {tuple(r) for job in (one, two) for r in ing.reconcile(spark, job, log).collect()}
+    assert got == {("veh_readings", 0, 2, 1, 1, 3), ("veh_readings", 7, 0, 0, 0, 4),
+                   ("veh_status", 0, 1, 1, 0, 1), ("veh_status", 2, 2, 1, 1, 10)}
 
 
 def test_subscribe_restart_reads_only_new_segments(spark, tmp_dir):
