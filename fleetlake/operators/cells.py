@@ -85,6 +85,44 @@ def merge_cells_into_wide(wide: DataFrame, state: DataFrame,
         for f in families])
 
 
+def cells_to_versions(state: DataFrame, families: Sequence[str] = WRITE_FAMILIES) -> DataFrame:
+    """Wide rows from current cell state, each cell with its version: one map of ``version, value`` per family."""
+    def entries(family: str) -> Column:
+        entry = F.struct(F.col("qualifier"), F.struct("version", "value"))
+        return F.map_from_entries(F.collect_list(F.when(F.col("cf") == family, entry))).alias(f"w_{family}")
+    return state.groupBy("rowkey").agg(*map(entries, families))
+
+
+def merge_versions(wide: DataFrame, written: DataFrame, key: str = "rowkey",
+                   families: Sequence[str] = WRITE_FAMILIES) -> DataFrame:
+    """Wide rows with every written cell that is newer than the stored one.
+
+    ``versions`` holds the version of each stored cell that was written; cells
+    without one are older than every write.
+    """
+    def name(family: str, qualifier: Column) -> Column:
+        return F.concat(F.lit(f"{family}:"), qualifier)
+
+    def merged(family: str) -> Column:
+        def choose(qualifier: Column, old: Column, new: Column) -> Column:
+            version = F.element_at("versions", name(family, qualifier))
+            newer = version.isNull() | (new["version"] > version) | ((new["version"] == version) & (new["value"] > old))
+            return F.when(new.isNotNull() & newer, new["value"]).otherwise(old)
+        return F.map_zip_with(F.coalesce(family, no_text), F.coalesce(f"w_{family}", no_writes), choose).alias(family)
+
+    def written_versions(family: str) -> Column:
+        return F.transform(F.map_entries(F.coalesce(f"w_{family}", no_writes)),
+                           lambda entry: F.struct(name(family, entry["key"]), entry["value"]["version"]))
+
+    no_text = F.create_map().cast("map<string,string>")
+    no_writes = F.create_map().cast("map<string,struct<version:bigint,value:string>>")
+    new_versions = F.map_from_entries(F.concat(*map(written_versions, families)))
+    versions = F.map_zip_with(F.coalesce("versions", F.create_map().cast("map<string,bigint>")), new_versions,
+                              lambda _, old, new: F.greatest(old, new)).alias("versions")
+    joined = wide.select(key, *families, "versions").join(written.select(key, *[f"w_{f}" for f in families]), key, "full_outer")
+    return joined.select(key, *map(merged, families), versions)
+
+
 def wide_to_cells(wide: DataFrame, families: Sequence[str] = FAMILIES) -> DataFrame:
     """One row per stored map entry: ``(rowkey, cf, qualifier, value)``."""
     cells = [wide.select("rowkey", F.lit(f).alias("cf"), F.explode(f).alias("qualifier", "value")) for f in families]

@@ -12,15 +12,17 @@ its prefix (see :func:`assign_region`).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.keys import md5_hex
+from fleetlake.operators.cells import cells_to_versions, fold_cells, merge_versions
 from fleetlake.operators.ranking import with_positions
+from fleetlake.sources.wide import cell, with_flat_copies
 from fleetlake.storage import exists, stored
 
-BOUNDARIES_DIR = "_regions"
 PREFIX_LENGTH = 4
 SPLIT_PREFIXES = ("CAMC0014", "JMCH")
 
@@ -121,44 +123,67 @@ def region_row_counts(df: DataFrame, boundaries: Sequence[str] | DataFrame, key:
 
 
 # ---------------------------------------------------------------- stored layout
+#
+# A layout is a folder of Parquet files with one sub-folder ``part=<n>`` for each
+# region, or for every few neighbouring regions where there are more than
+# MAX_PARTS. The rows keep their ``region``. Beside them lie the boundaries and
+# an empty table with the columns, so that a layout without rows can be read.
+
+BOUNDARIES_DIR = "_regions"
+SCHEMA_DIR = "_schema"
+MAX_PARTS = 256
+
 
 def write_region_layout(df: DataFrame, boundaries: Sequence[str] | DataFrame, path: str, key: str = "rowkey",
-                        compression: str = "snappy", flat_catalog: dict | None = None) -> str:
-    """Write ``df`` partitioned by region, key-sorted within each region.
-
-    Rows are range-partitioned on ``(region, key)``, so a large region spreads
-    over many tasks and files while each file holds one sorted key run; the
-    writer's required ordering on ``region`` is already met and adds no sort.
-    The boundary list is saved beside the data in ``_regions``. With
-    ``flat_catalog``, top-level copies of its cells are stored too (see
-    :func:`fleetlake.sources.wide.with_flat_copies`).
+                        compression: str = "snappy", flat_catalog: dict | None = None,
+                        lookup: str | None = None) -> str:
+    """Write ``df`` divided by region, key-sorted within each region.
+
+    With ``flat_catalog``, top-level copies of its cells are stored too (see
+    :func:`fleetlake.sources.wide.with_flat_copies`). ``lookup`` names a column
+    that gets Bloom filters, for finding rows by values that the key order
+    scatters.
     """
-    from fleetlake.sources.wide import with_flat_copies
-
     spark = df.sparkSession
     if flat_catalog:
         df = with_flat_copies(df, flat_catalog)
     boundary_table(spark, boundaries).coalesce(1).write.mode("errorifexists").parquet(f"{path}/{BOUNDARIES_DIR}")
-    assigned = assign_region(df, load_boundaries(spark, path), key)
-    (assigned.repartitionByRange("region", key)
-     .sortWithinPartitions("region", key)
-     .write.mode("append")
-     .option("compression", compression)
-     .partitionBy("region")
-     .parquet(path))
+    assigned = _with_parts(df, spark, path, key)
+    assigned.limit(0).coalesce(1).write.parquet(f"{path}/{SCHEMA_DIR}")
+    options = {"compression": compression}
+    if lookup:
+        options[f"parquet.bloom.filter.enabled#{lookup}"] = "true"
+    _write_parts(assigned, path, key, "append", options)
     return path
 
 
+def _regions_per_part(spark: SparkSession, path: str) -> int:
+    return -(-(load_boundaries(spark, path).count() + 1) // MAX_PARTS)
+
+
+def _with_parts(df: DataFrame, spark: SparkSession, path: str, key: str) -> DataFrame:
+    """``df`` with the ``region`` and ``part`` of each row in the layout at ``path``."""
+    assigned = assign_region(df, load_boundaries(spark, path), key)
+    return assigned.withColumn("part", F.floor(F.col("region") / _regions_per_part(spark, path)).cast("int"))
+
+
+def _write_parts(df: DataFrame, path: str, key: str, mode: str, options: dict[str, str]) -> None:
+    """Range-partitioning on ``(part, key)`` spreads a large region over many
+    tasks, while each file holds one sorted run of keys."""
+    (df.repartitionByRange("part", key).sortWithinPartitions("part", key)
+     .write.mode(mode).options(**options).partitionBy("part").parquet(path))
+
+
 def load_boundaries(spark: SparkSession, layout_path: str) -> DataFrame:
     """The boundaries saved with a layout, as ``boundary``."""
     path = f"{layout_path}/{BOUNDARIES_DIR}"
     if not exists(spark, path):
         raise FileNotFoundError(f"no region boundaries saved at {path}")
-    return spark.read.parquet(path)
+    return spark.read.schema("boundary string").parquet(path)
 
 
 def read_region_layout(spark: SparkSession, layout_path: str) -> DataFrame:
-    return spark.read.parquet(layout_path)
+    return spark.read.schema(spark.read.parquet(f"{layout_path}/{SCHEMA_DIR}").schema).parquet(layout_path)
 
 
 def scan_layout_range(spark: SparkSession, layout_path: str, start: str, stop: str | None,
@@ -167,9 +192,55 @@ def scan_layout_range(spark: SparkSession, layout_path: str, start: str, stop: s
     regions that can hold such keys (partition pruning from the saved
     boundaries) and pushing the key range into the Parquet reader."""
     bounds = load_boundaries(spark, layout_path)
+    width = _regions_per_part(spark, layout_path)
     lo = bounds.where(F.col("boundary") <= start).count()
-    cond = (F.col("region") >= F.lit(lo)) & (F.col(key) >= F.lit(start))
+    cond = (F.col("part") >= lo // width) & (F.col("region") >= lo) & (F.col(key) >= F.lit(start))
     if stop:
-        hi = bounds.where(F.col("boundary") <= stop).count()
-        cond = cond & (F.col("region") <= F.lit(hi)) & (F.col(key) < F.lit(stop))
+        hi = bounds.where(F.col("boundary") < stop).count()
+        cond = cond & (F.col("part") <= hi // width) & (F.col("region") <= hi) & (F.col(key) < F.lit(stop))
     return read_region_layout(spark, layout_path).where(cond)
+
+
+def scan_layout_parts(spark: SparkSession, layout_path: str, ranges: DataFrame) -> DataFrame:
+    """The rows of all parts that one of the key ranges ``start, stop`` can touch.
+
+    At most :data:`MAX_PARTS` part numbers come to the driver, however many
+    ranges there are; the parts are then chosen when the files are listed.
+    """
+    ends = [_with_parts(ranges.select(F.col(end).alias("rowkey")).distinct(), spark, layout_path, "rowkey")
+            .select(F.col("rowkey").alias(end), F.col("part").alias(f"{end}_part")) for end in ("start", "stop")]
+    touched = ranges.join(ends[0], "start").join(ends[1], "stop").where("start < stop").select(
+        F.explode(F.sequence("start_part", "stop_part")).alias("part")).distinct()
+    return read_region_layout(spark, layout_path).where(F.col("part").isin([r.part for r in touched.collect()]))
+
+
+def lookup_layout(spark: SparkSession, layout_path: str, column: str, values: Sequence[str]) -> DataFrame:
+    """Rows whose ``column`` is one of ``values``; Bloom filters skip the row groups without them.
+
+    The values are compared one by one, as Spark pushes only short lists to the reader.
+    """
+    match = reduce(Column.__or__, [F.col(column) == F.lit(v) for v in sorted(set(values))], F.lit(False))
+    return read_region_layout(spark, layout_path).where(match)
+
+
+def merge_cells_into_layout(spark: SparkSession, layout_path: str, cells: DataFrame, key: str = "rowkey") -> None:
+    """Merge cell writes into a layout of wide rows, rewriting only the parts that they touch.
+
+    The layout has a map column for each family and ``versions``, the version of
+    every cell that was written (``family:qualifier``). So merges may come in any
+    order and again: a write takes its place unless a greater version, or the
+    same version with a greater value, is there.
+    """
+    written = stored(_with_parts(cells_to_versions(fold_cells(cells)), spark, layout_path, key), "merge_cells")
+    touched = [r.part for r in written.select("part").distinct().collect()]  # at most MAX_PARTS
+    if not touched:
+        return
+    layout = read_region_layout(spark, layout_path)
+    rows = layout.where(F.col("part").isin(touched))
+    merged = merge_versions(rows, written.drop("region"), key)
+    merged = _with_parts(merged, spark, layout_path, key)
+    for name in layout.columns:  # copies of cells follow the maps
+        if name not in merged.columns:
+            merged = merged.withColumn(name, cell(*name.split("__", 1)))
+    _write_parts(merged.select(*layout.columns), layout_path, key, "overwrite",
+                 {"compression": "snappy", "partitionOverwriteMode": "dynamic"})

@@ -197,14 +197,6 @@ def vehicles_without_telemetry(vehicles: DataFrame, wide: DataFrame) -> DataFram
 
 # ------------------------------------------------------------------ clocks
 
-def _epoch_seconds(ts_text: Column) -> Column:
-    """Seconds since 1970-01-01 00:00:00 of a well-formed time text, computed
-    from its fields (no time zone involved)."""
-    days = F.datediff(F.to_date(F.substring(ts_text, 1, 10), "yyyy-MM-dd"), F.lit("1970-01-01").cast("date"))
-    return (days.cast("bigint") * 86400 + F.substring(ts_text, 12, 2).cast("bigint") * 3600
-            + F.substring(ts_text, 15, 2).cast("bigint") * 60 + F.substring(ts_text, 18, 2).cast("bigint"))
-
-
 def clock_drift(wide: DataFrame, tolerance_s: int = 60) -> DataFrame:
     """Per vehicle prefix, how far reported times drift from key times.
 
@@ -213,15 +205,11 @@ def clock_drift(wide: DataFrame, tolerance_s: int = 60) -> DataFrame:
     differs from the key time by more than ``tolerance_s`` seconds, and the
     largest absolute difference ``max_drift_s``.
     """
-    k = F.substring(F.col("rowkey"), 34, 14)
-    key_text = F.concat(F.substring(k, 1, 4), F.lit("-"), F.substring(k, 5, 2), F.lit("-"), F.substring(k, 7, 2),
-                        F.lit(" "), F.substring(k, 9, 2), F.lit(":"), F.substring(k, 11, 2), F.lit(":"),
-                        F.substring(k, 13, 2))
     rows = wide.select(
-        key_prefix(F.col("rowkey")).alias("prefix"), key_text.alias("kt"), created_at().alias("ca"),
+        key_prefix(F.col("rowkey")).alias("prefix"), timetext.key_time(F.col("rowkey")).alias("kt"), created_at().alias("ca"),
         is_telemetry_key(F.col("rowkey")).alias("full_key"))
     ok = F.col("full_key") & timetext.is_well_formed(F.col("kt")) & timetext.is_well_formed(F.col("ca"))
-    drift = F.abs(_epoch_seconds(F.col("ca")) - _epoch_seconds(F.col("kt")))
+    drift = F.abs(timetext.epoch_seconds(F.col("ca")) - timetext.epoch_seconds(F.col("kt")))
     checked = rows.where(ok).select("prefix", drift.alias("d"))
     return checked.groupBy("prefix").agg(
         F.count(F.lit(1)).alias("checked"),

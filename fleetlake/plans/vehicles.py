@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.keys import md5_hex
+from fleetlake.operators import fittings as fit
 from fleetlake.operators import regions as reg
 from fleetlake.operators import telemetry as tel
+from fleetlake.plans.cells import WIDE_MERGE_CELLS_SQL
 from fleetlake.plans.telemetry import HOT_PREFIX
 from fleetlake.sources import tables
 from fleetlake.sources.jdbc import read_registry_jdbc, registry_as_text
@@ -138,7 +140,7 @@ def region_layout_write(spark: SparkSession, data_dir: str,
     bounds = sorted(set(boundaries), key=lambda s: s.encode("utf-8"))
     out = out_dir or new_run_dir(spark, "region_layout")
     reg.write_region_layout(_wide(spark, data_dir), bounds, out)
-    return reg.read_region_layout(spark, out).select("rowkey", F.col("region").cast("int"), "base_info",
+    return reg.read_region_layout(spark, out).select("rowkey", "region", "base_info",
                                                      "collect_info", "type")
 
 
@@ -160,7 +162,7 @@ def region_layout_scan(spark: SparkSession, data_dir: str, start: str = f"{HOT_P
     out = out_dir or new_run_dir(spark, "region_layout")
     reg.write_region_layout(_wide(spark, data_dir), boundaries, out)
     return reg.scan_layout_range(spark, out, start, stop).select(
-        "rowkey", F.col("region").cast("int"), "base_info", "collect_info", "type")
+        "rowkey", "region", "base_info", "collect_info", "type")
 
 
 REGION_LAYOUT_SCAN_SQL = f"""
@@ -169,6 +171,70 @@ WHERE rowkey >= '{HOT_PREFIX}_20250310' AND rowkey < '{HOT_PREFIX}_20250317'
 """
 
 
+MERGED_FAMILIES = ("base_info", "collect_info", "type", "info")
+
+
+def region_layout_merge(spark: SparkSession, data_dir: str, boundaries: Sequence[str] = DEFAULT_LAYOUT_BOUNDARIES,
+                        out_dir: str | None = None) -> DataFrame:
+    """The wide table's region layout after the written cells were merged into it.
+
+    Only the regions with writes are rewritten.
+    """
+    out = out_dir or new_run_dir(spark, "region_layout")
+    wide = (_wide(spark, data_dir).withColumn("info", F.create_map().cast("map<string,string>"))
+            .withColumn("versions", F.create_map().cast("map<string,bigint>")))
+    reg.write_region_layout(wide, boundaries, out)
+    reg.merge_cells_into_layout(spark, out, tables.read_table(spark, data_dir, tables.CELL_WRITES))
+    return reg.read_region_layout(spark, out).select("rowkey", "region", *MERGED_FAMILIES)
+
+
+REGION_LAYOUT_MERGE_SQL = f"""
+WITH m AS ({WIDE_MERGE_CELLS_SQL})
+SELECT rowkey, (SELECT count(*) FROM (SELECT unnest(['1','2','3','4','5','6','7','8','9','a','b','c','d','e','f']) AS b)
+                WHERE b <= rowkey)::INTEGER AS region, base_info, collect_info, type, info
+FROM m
+"""
+
+
+def device_record_lookup(spark: SparkSession, data_dir: str, devices: Sequence[str] = ("860000004426115", "860000004434034"),
+                         boundaries: Sequence[str] = DEFAULT_LAYOUT_BOUNDARIES, out_dir: str | None = None) -> DataFrame:
+    """All records that the given devices reported, from the wide table's region layout.
+
+    The layout is sorted by vehicle. Bloom filters on the device number tell
+    the reader which row groups can hold a device.
+    """
+    out = out_dir or new_run_dir(spark, "region_layout")
+    wide = _wide(spark, data_dir).withColumn("device", F.trim(F.col("base_info")["imei"]))
+    reg.write_region_layout(wide, boundaries, out, lookup="device")
+    return reg.lookup_layout(spark, out, "device", devices).select("rowkey", "region", "base_info", "collect_info", "type")
+
+
+DEVICE_RECORD_LOOKUP_SQL = f"""
+SELECT * FROM ({REGION_LAYOUT_WRITE_SQL}) WHERE trim(base_info['imei'], ' ') IN ('860000004426115', '860000004434034')
+"""
+
+
+def device_fitting_check(spark: SparkSession, data_dir: str, hours: int = 24,
+                         boundaries: Sequence[str] = DEFAULT_LAYOUT_BOUNDARIES, out_dir: str | None = None) -> DataFrame:
+    """For every logged fitting of a device to a vehicle, the telemetry that followed within ``hours``."""
+    out = out_dir or new_run_dir(spark, "region_layout")
+    reg.write_region_layout(_wide(spark, data_dir), boundaries, out)
+    fittings = fit.device_fittings(tables.read_table(spark, data_dir, tables.KV_WRITES))
+    rows = reg.scan_layout_parts(spark, out, fit.fitting_ranges(fittings, hours))
+    return fit.records_after_fitting(fittings, rows, hours)
+
+
+DEVICE_FITTING_CHECK_SQL = """
+WITH f AS (SELECT DISTINCT seq, substr(key, 6) AS imei, value AS vehicle_id, ts AS fitted_at, md5(value) AS h
+           FROM kv_writes WHERE starts_with(key, 'imei:') AND field = 'vehicle_id'),
+w AS (SELECT substr(rowkey, 1, 32) AS h, base_info['imei'] AS imei, try_strptime(substr(rowkey, 34, 14), '%Y%m%d%H%M%S') AS t
+      FROM telemetry_wide WHERE regexp_matches(rowkey, '^[0-9a-f]{32}_[0-9]{14}'))
+SELECT f.seq, f.imei, f.vehicle_id, f.fitted_at, count(w.t) AS records, count(w.t) FILTER (w.imei = f.imei) AS from_device
+FROM f LEFT JOIN w ON w.h = f.h AND w.t >= f.fitted_at AND w.t < f.fitted_at + INTERVAL 24 HOUR
+GROUP BY ALL
+"""
+
+
 def layout_time_scan(spark: SparkSession, data_dir: str, st: str = tel.DEFAULT_ST, et: str = tel.DEFAULT_ET,
                      boundaries: Sequence[str] = DEFAULT_LAYOUT_BOUNDARIES, out_dir: str | None = None) -> DataFrame:
     """Flat rows created strictly between two texts, from the wide table's region layout.
@@ -180,7 +246,7 @@ def layout_time_scan(spark: SparkSession, data_dir: str, st: str = tel.DEFAULT_S
     reg.write_region_layout(_wide(spark, data_dir), boundaries, out, flat_catalog=telemetry_catalog())
     cells = {name: spec for name, spec in telemetry_catalog()["columns"].items() if spec["cf"] != ROWKEY}
     flat = reg.read_region_layout(spark, out).select(
-        ROWKEY, F.col("region").cast("int"),
+        ROWKEY, "region",
         *[F.col(flat_copy_name(spec["cf"], spec["col"])).alias(name) for name, spec in cells.items()])
     return flat.where(tel.text_between(F.col("createAt"), st, et))
 
@@ -206,7 +272,7 @@ def vehicle_presplit_table(spark: SparkSession, data_dir: str, prefixes: Sequenc
     bounds = _split_boundaries(spark, data_dir, prefixes, vehicles)
     out = out_dir or new_run_dir(spark, "presplit_table")
     reg.write_region_layout(_wide(spark, data_dir), bounds, out, flat_catalog=telemetry_catalog())
-    return reg.read_region_layout(spark, out).select("rowkey", F.col("region").cast("int"), "base_info",
+    return reg.read_region_layout(spark, out).select("rowkey", "region", "base_info",
                                                      "collect_info", "type")
 
 

@@ -2,10 +2,12 @@
 
 import bisect
 import glob
+import hashlib
 import os
 import random
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from fleetlake.operators import regions as reg
 from fleetlake.operators.ranking import with_positions
@@ -15,6 +17,17 @@ def brute_region(key, bounds):
     return sum(1 for b in bounds if b.encode() <= key.encode())
 
 
+def scan_metric(df, name):
+    """A figure of the only scan in an executed plan."""
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply(name).value()
+
+
+def parts_read(df):
+    return scan_metric(df, "numPartitions")
+
+
 def test_region_edges(spark):
     df = spark.createDataFrame([(k,) for k in "abcde"], "rowkey string")
     got = {r.rowkey: r.region for r in reg.assign_region(df, ["b", "d"]).collect()}
@@ -61,8 +74,6 @@ def test_split_keys_dedup_and_nulls(spark):
     v = spark.createDataFrame([(1, "CAMC0014-1"), (1, "JMCH-1"), (None, "JMCH-9"), (2, None), (3, " JMCH-3"),
                                (4, "jmch-4"), (5, "CAMC00140"), (6, "CAMC001")], "id bigint, name string")
     got = [tuple(r) for r in reg.split_keys(v).orderBy("pos").collect()]
-    import hashlib
-
     expected = sorted({hashlib.md5(b"1").hexdigest(), hashlib.md5(b"5").hexdigest()})
     assert got == [(i, b) for i, b in enumerate(expected)]
     empty = spark.createDataFrame([], "id bigint, name string")
@@ -86,19 +97,22 @@ def test_layout_write_sorted_snappy_and_pruned(spark, tmp_dir):
     path = f"{tmp_dir}/layout"
     reg.write_region_layout(df.repartition(7), bounds, path)
     assert sorted(r.boundary for r in reg.load_boundaries(spark, path).collect()) == bounds
-    files = glob.glob(f"{path}/region=*/*.parquet")
+    files = glob.glob(f"{path}/part=*/*.parquet")
     assert files and all(".snappy." in os.path.basename(f) for f in files)
     for f in files:
         got = pq.read_table(f, columns=["rowkey"]).column(0).to_pylist()
         assert got == sorted(got)
-        region = int(f.split("region=")[1].split("/")[0])
+        region = int(f.split("part=")[1].split("/")[0])
         assert all(brute_region(k, bounds) == region for k in got)
     back = reg.read_region_layout(spark, path)
     assert back.count() == len(keys) and back.select("rowkey").distinct().count() == len(keys)
     scan = reg.scan_layout_range(spark, path, "5", "7")
     assert sorted(r.rowkey for r in scan.collect()) == sorted(k for k in keys if "5" <= k < "7")
     plan = scan._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "region" in plan
+    assert "PartitionFilters" in plan and "part" in plan
+    # 4 is a boundary: a range that ends there does not reach its region
+    assert parts_read(reg.scan_layout_range(spark, path, "1", "4")) == 1
+    assert parts_read(reg.scan_layout_range(spark, path, "1", "40")) == 2
 
 
 def test_region_row_counts_includes_empty_regions(spark):
@@ -136,3 +150,94 @@ def test_layout_scan_without_upper_bound(spark, tmp_dir):
     got = sorted(r.rowkey for r in reg.scan_layout_range(spark, path, "b", None).collect())
     assert got == sorted(k for k in keys if k >= "b")
     assert reg.scan_layout_range(spark, path, "z", "a").count() == 0
+
+
+def test_many_regions_share_few_folders(spark, tmp_dir):
+    keys = [f"{i:05d}" for i in range(3000)]
+    df = spark.createDataFrame([(k,) for k in keys], "rowkey string")
+    bounds = spark.createDataFrame([(k,) for k in keys[1::2]], "boundary string")
+    path = f"{tmp_dir}/many"
+    reg.write_region_layout(df, bounds, path)
+    assert len(glob.glob(f"{path}/part=*")) == 251  # 1,501 regions, six in a folder
+    back = {r.rowkey: r.region for r in reg.read_region_layout(spark, path).collect()}
+    assert back == {k: (i + 1) // 2 for i, k in enumerate(keys)}
+    scan = reg.scan_layout_range(spark, path, "01200", "01230")
+    assert parts_read(scan) <= 4 and sorted(r.rowkey for r in scan.collect()) == keys[1200:1230]
+
+
+def test_layout_of_an_empty_table(spark, tmp_dir):
+    df = spark.createDataFrame([], "rowkey string, base_info map<string,string>")
+    reg.write_region_layout(df, ["5"], f"{tmp_dir}/none")
+    back = reg.read_region_layout(spark, f"{tmp_dir}/none")
+    assert back.count() == 0 and back.columns == ["rowkey", "base_info", "region", "part"]
+    assert reg.scan_layout_range(spark, f"{tmp_dir}/none", "1", "9").count() == 0
+
+
+CELLS = "rowkey string, cf string, qualifier string, value string, version bigint"
+FAMILIES = "rowkey string, " + ", ".join(f"{f} map<string,string>" for f in ("base_info", "collect_info", "type", "info"))
+
+
+def test_merge_touches_only_written_regions(spark, tmp_dir):
+    rows = [(f"{c}{i}", {"a": "old", "n": None}, {}, {"t": "t"}, {}) for c in "159" for i in range(20)]
+    wide = spark.createDataFrame(rows, FAMILIES)
+    wide = wide.selectExpr("*", "CAST(map() AS map<string,bigint>) AS versions", "base_info['a'] AS base_info__a")
+    writes = [("10", "base_info", "a", "new", 5), ("10", "base_info", "a", "late", 4), ("11", "info", "A", "", 1),
+              ("1x", "info", "b", "x", 2), ("1x", "info", "b", "y", 2), ("12", "base_info", "n", "now", -7),
+              ("13", "type", "t:u", "odd", 3), ("10", "info", "a", "same name", 1)]
+    expected = {r[0]: [dict(m) for m in r[1:]] for r in rows} | {"1x": [{}, {}, {}, {"b": "y"}]}
+    expected["10"][0]["a"], expected["10"][3]["a"] = "new", "same name"
+    expected["11"][3]["A"], expected["12"][0]["n"], expected["13"][2]["t:u"] = "", "now", "odd"
+    for case, merges in enumerate([[writes], [writes[::2], writes[1::2]], [[w] for w in reversed(writes)][:3] + [writes, writes]]):
+        path = f"{tmp_dir}/merge{case}"
+        reg.write_region_layout(wide, ["3", "7"], path)
+        before = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/part=*/*.parquet")}
+        for merge in merges:
+            reg.merge_cells_into_layout(spark, path, spark.createDataFrame(merge, CELLS))
+        back = reg.read_region_layout(spark, path)
+        assert {r.rowkey: [r.base_info, r.collect_info, r.type, r.info] for r in back.collect()} == expected
+        assert {r.rowkey: r.base_info__a for r in back.collect()} == {k: v[0].get("a") for k, v in expected.items()}
+        after = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/part=*/*.parquet")}
+        assert {f for f in before if after.get(f) == before[f]} == {f for f in before if "part=0" not in f}
+        for f in set(after) - set(before):
+            keys = pq.read_table(f, columns=["rowkey"]).column(0).to_pylist()
+            assert ".snappy." in f and keys == sorted(keys)
+
+
+def test_lookup_reads_few_row_groups(spark, tmp_dir):
+    df = spark.range(160_000).select(F.format_string("%06d", "id").alias("rowkey"), F.md5(F.col("id").cast("string")).alias("device"))
+    keys = ["000007", "150000"]
+    wanted = [hashlib.md5(str(int(k)).encode()).hexdigest() for k in keys]
+    read = {}
+    for lookup in (None, "device"):
+        reg.write_region_layout(df, ["04", "08", "12"], f"{tmp_dir}/{lookup}", lookup=lookup)
+        found = reg.lookup_layout(spark, f"{tmp_dir}/{lookup}", "device", [*wanted, wanted[0], "f" * 31])
+        assert sorted(r.rowkey for r in found.collect()) == keys
+        read[lookup] = scan_metric(found, "numOutputRows")
+    assert read["device"] <= 80_000 < 160_000 == read[None]
+    assert reg.lookup_layout(spark, f"{tmp_dir}/device", "device", []).count() == 0
+
+
+def test_records_after_fittings(spark, tmp_dir):
+    """Made-up fittings and telemetry; ids 1 and 2 are vehicles."""
+    import datetime as dt
+
+    from fleetlake.operators import fittings as fit
+
+    head = {v: hashlib.md5(v.encode()).hexdigest() for v in ("1", "2", " 1")}
+    utc = dt.timezone.utc
+    at = lambda *a: dt.datetime(2025, 3, *a, tzinfo=utc)
+    writes = [(1, at(10, 12), "imei:a", "vehicle_id", "1"), (1, at(10, 12), "imei:a", "vehicle_id", "1"),
+              (2, at(10, 12, 0, 0, 500_000), "imei:b", "vehicle_id", "1"), (3, at(10, 12), "imei:c", "vehicle_id", " 1"),
+              (4, at(30, 0), "imei:a", "vehicle_id", "2"), (5, at(10, 12), "imei:a", "name", "1"), (6, at(10, 12), "IMEI:a", "vehicle_id", "1")]
+    telemetry = [("1", "20250310120000", "a"), ("1", "20250311115959", "a "), ("1", "20250311120000", "b"), ("1", "20250310115959", "a"),
+                 ("1", "20250310250000", "a"), ("2", "20250330000000", None), ("2", "2025033", "a")]
+    wide = spark.createDataFrame([(f"{head[v]}_{t}_1_{i}", {"imei": d}) for i, (v, t, d) in enumerate(telemetry)],
+                                 "rowkey string, base_info map<string,string>")
+    reg.write_region_layout(wide, sorted(head.values()) + ["0"], f"{tmp_dir}/fit")
+    found = fit.device_fittings(spark.createDataFrame(writes, "seq bigint, ts timestamp, key string, field string, value string"))
+    near = reg.scan_layout_parts(spark, f"{tmp_dir}/fit", fit.fitting_ranges(found, 24))
+    got = {r.seq: (r.imei, r.vehicle_id, r.records, r.from_device) for r in fit.records_after_fitting(found, near, 24).collect()}
+    assert got == {1: ("a", "1", 2, 1), 2: ("b", "1", 2, 1), 3: ("c", " 1", 0, 0), 4: ("a", "2", 1, 0)}
+    one = reg.scan_layout_parts(spark, f"{tmp_dir}/fit", fit.fitting_ranges(found.where("seq = 4"), 24))
+    assert {r.rowkey[:32] for r in one.collect()} == {head["2"]}
+    assert reg.scan_layout_parts(spark, f"{tmp_dir}/fit", fit.fitting_ranges(found.limit(0), 24)).count() == 0
