@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.keys import epoch_millis, ingest_rowkey
 from fleetlake.functions.payload import decode_utf8, parse_int32, scale_int32
+from fleetlake.operators.kv import STRETCH_US, values_in_force
+from fleetlake.sources.kv import PARAM_FIELD, PARAM_KEY
 
 RECORD_KEY = ("topic", "partition", "offset")
 READINGS_TOPIC = "veh_readings"
@@ -203,3 +205,24 @@ def payload_quantiles(log: DataFrame, topic: str = READINGS_TOPIC, accuracy: int
          .agg(F.percentile_approx("v", [0.5, 0.9, 0.99], accuracy).alias("q")))
     return q.select("partition", F.col("q")[0].cast("bigint").alias("p50"),
                     F.col("q")[1].cast("bigint").alias("p90"), F.col("q")[2].cast("bigint").alias("p99"))
+
+
+def scale_as_made(log: DataFrame, snapshot: DataFrame, writes: DataFrame, topic: str = READINGS_TOPIC,
+                  key: str = PARAM_KEY, field: str = PARAM_FIELD) -> DataFrame:
+    """``partition, offset, multiplier, value`` of every record of ``topic``, scaled by the multiplier of its time.
+
+    The multiplier's values and the times that they were in force come from the
+    hash ``snapshot`` and its later ``writes``. Records meet them by hour, so
+    the log itself is neither sorted nor held together.
+    """
+    recs = distinct_records(log.where(F.col("topic") == F.lit(topic)), ["timestamp", "value"])
+    recs = recs.withColumn("at", F.unix_micros("timestamp"))
+    span = log.where(F.col("topic") == F.lit(topic)).agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
+    known = (values_in_force(snapshot, writes, key, field, span[0] or 0, span[1] or 0)
+             .select("stretch", "begin", "end", parse_int32(F.col("value"))["value"].alias("multiplier")))
+    in_force = (F.col("at") >= F.col("begin")) & (F.col("at") < F.col("end"))
+    recs = recs.withColumn("hour", F.floor(F.col("at") / STRETCH_US))
+    found = recs.join(known, (F.col("hour") == F.col("stretch")) & in_force, "left")
+    payload = parse_int32(decode_utf8(F.col("value")))["value"]
+    return found.select("partition", "offset", F.col("multiplier").cast("int").alias("multiplier"),
+                        scale_int32(payload, F.col("multiplier")).cast("string").alias("value"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlake.operators import kv as kv_ops
 from fleetlake.sources import kv as kvsrc
@@ -69,3 +70,21 @@ SELECT key, field, seq, ts, value, previous,
        coalesce(try_cast(value AS BIGINT) < try_cast(previous AS BIGINT), false) AS moved_back
 FROM p
 """
+
+
+def device_vehicle_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which vehicle each device belonged to, and from when to when."""
+    writes = tables.read_table(spark, data_dir, tables.KV_WRITES)
+    periods = kv_ops.field_periods(_kv(spark, data_dir), writes, kvsrc.DEVICE_PREFIX, "vehicle_id")
+    return periods.select(F.col("name").alias("imei"), "period", F.col("value").alias("vehicle_id"), "valid_from", "valid_to")
+
+
+DEVICE_VEHICLE_HISTORY_SQL = """
+WITH w AS (SELECT key, -1 AS seq, NULL::TIMESTAMP AS ts, value FROM kv_hashes WHERE starts_with(key, 'imei:') AND field = 'vehicle_id'
+           UNION ALL SELECT DISTINCT key, seq, ts, value FROM kv_writes WHERE starts_with(key, 'imei:') AND field = 'vehicle_id'),
+p AS (SELECT *, lag(value) OVER (PARTITION BY key ORDER BY seq) AS previous, row_number() OVER (PARTITION BY key ORDER BY seq) AS n FROM w),
+c AS (SELECT * FROM p WHERE n = 1 OR value IS DISTINCT FROM previous)
+SELECT substr(key, 6) AS imei, row_number() OVER (PARTITION BY key ORDER BY seq)::INTEGER AS period, value AS vehicle_id,
+       ts AS valid_from, lead(ts) OVER (PARTITION BY key ORDER BY seq) AS valid_to
+FROM c
+"""

@@ -250,3 +250,22 @@ WITH d AS (SELECT key, max(CASE WHEN field = 'vehicle_id' THEN value END) AS veh
 SELECT substr(d.key, 6) AS imei, d.vehicle_id, (v.id IS NOT NULL) AS registered, v.name AS vehicle_name
 FROM d LEFT JOIN vehicle v ON v.id::VARCHAR = d.vehicle_id
 """
+
+
+def message_scale_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every readings record with the multiplier that was in force when it was made, and its payload times that."""
+    return msg.scale_as_made(_log(spark, data_dir), _kv(spark, data_dir), tables.read_table(spark, data_dir, tables.KV_WRITES))
+
+
+MESSAGE_SCALE_ASOF_SQL = f"""
+WITH r AS (SELECT DISTINCT "partition" AS p, "offset" AS o, "timestamp" AS ts, try(decode(value)) AS txt
+           FROM message_log WHERE topic = 'veh_readings'),
+k AS (SELECT -1 AS seq, NULL::TIMESTAMP AS ts, value FROM kv_hashes WHERE key = 'data' AND field = 'index'
+      UNION ALL SELECT seq, ts, value FROM kv_writes WHERE key = 'data' AND field = 'index'),
+f AS (SELECT r.p, r.o, r.txt, arg_max(k.value, k.seq) AS mtxt
+      FROM r LEFT JOIN k ON k.ts IS NULL OR k.ts <= r.ts GROUP BY r.p, r.o, r.txt),
+v AS (SELECT p, o, txt, ({_VALID_INT.replace("txt", "mtxt")}) AS m, ({_VALID_INT}) AS iv FROM f),
+c AS (SELECT p, o, CASE WHEN m BETWEEN -2147483648 AND 2147483647 THEN m END AS m,
+             CASE WHEN iv BETWEEN -2147483648 AND 2147483647 THEN iv END AS iv FROM v)
+SELECT p AS "partition", o AS "offset", m::INTEGER AS multiplier, {_WRAP}::VARCHAR AS value FROM c
+"""
