@@ -7,9 +7,11 @@ other have at least one block in common, whatever bits differ. Pairs with a
 common block that are within the radius are verified by the exact plain and
 weighted similarity of their word shingles.
 
-A window without any shingle of an item has a similarity of zero to it. So
-fingerprints are only made for windows in which a shingle stands where some
-item has it; this loses nothing. An item of fewer words than a shingle is looked for
+A window can only be like an item if they share shingles. Moving it until it
+starts or ends with a shared one loses none of them. So fingerprints are made
+for the windows that start or end with a shingle of an item, or have it where
+the item has it. Parts of an item that stand in another order are thereby found
+too. An item of fewer words than a shingle is looked for
 as one shingle of its own length. All steps are Spark expressions.
 """
 
@@ -74,11 +76,13 @@ def find_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     if seeds.count() <= _BROADCAST_ROWS:
         seeds = F.broadcast(seeds)
 
-    # Windows of an item's length around shingles that stand where the item has them.
+    # Windows of an item's length that hold a shingle in its own place, at the start or at the end.
+    starts = F.array(F.col("pos") - F.col("at"), F.col("pos"), F.col("pos") + SHINGLE_WORDS - F.col("n_words"))
     found = (docs.select("doc_id", shingle_hashes(F.col("text")).alias("shingles"))
              .select("doc_id", F.size("shingles").alias("n"), F.posexplode("shingles").alias("pos", "shingle"))
              .join(seeds, "shingle")
-             .select("doc_id", F.struct(F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("first_word"), "n_words").alias("window"))
+             .select("doc_id", "n_words", F.explode(starts).alias("start"))
+             .select("doc_id", F.struct(F.greatest("start", F.lit(0)).alias("first_word"), "n_words").alias("window"))
              .groupBy("doc_id").agg(F.collect_set("window").alias("windows")))
     windows = (docs.select("doc_id", "text").join(found, "doc_id")
                .select("doc_id", "windows", word_hashes(F.col("text")).alias("words"))
@@ -133,6 +137,6 @@ def _find_short_items(docs: DataFrame, items: DataFrame, n_words: int) -> DataFr
 
 def without_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` in which no benchmark item is found, with all their columns."""
-    rows = with_row_key(docs)
-    found = find_items(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
-    return rows.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
+    rows, key = with_row_key(docs)
+    found = find_items(rows.select(F.col(key).alias("doc_id"), "text"), benchmark)
+    return rows.join(found.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(*docs.columns)

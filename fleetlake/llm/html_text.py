@@ -6,6 +6,11 @@ whether the page's own markup puts it into an article or into page furniture
 (navigation, adverts, comments and the like). A decision tree, grown on the
 labelled blocks in ``LABELLED_BLOCKS`` and ``LABELLED_PAGES``, tells text from
 furniture. The words of the text blocks are returned in page order.
+
+Many pages wrap all they have in a form, or in an element whose name speaks of
+a menu. So markup only counts as furniture while running text is left outside:
+if all of it lies inside, the element that holds most of the page's words is
+taken for a wrapper.
 """
 
 from __future__ import annotations
@@ -93,19 +98,54 @@ _FURNITURE_NAMES = {
     "notification", "pagination", "popup", "promo", "promotion", "related", "replies", "reply", "search", "share",
     "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+# Furniture of these names never wraps an article. Its elements have negative numbers.
+_NEVER_WRAPPERS = {
+    "ad", "ads", "advert", "adverts", "advertisement", "comment", "comments", "consent", "cookie", "cookies", "disqus",
+    "gdpr", "newsletter", "popup", "promo", "promotion", "related", "replies", "reply", "sponsor", "sponsored",
+}
 
 # A comment, a tag (with quoted attributes if its quotes are closed), a declaration, or a tag cut off by the page's end.
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+(?=>)|[^>]*+)(?:>|\Z)|<[!?][^>]*>""", re.S)
+_HREF = re.compile(r"""(?<![\w-])href\s*=""", re.I)
+# Names that tell what else a page has or lacks, such as ``has-sidebar`` and ``no-comments``.
+_ABOUT_OTHERS = re.compile(r"(?:has|have|no|not|with|without|hide|show)[-_]")
+_RUNNING_WORDS = 20  # a block of so many words, most of them not linked, is running text
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+def _furniture_names(attributes: str) -> set[str]:
+    """The words for furniture among an element's class names, id and role."""
+    names = (name for m in _NAMES.finditer(attributes) for value in m.groups() if value for name in value.lower().split())
+    return {word for name in names if not _ABOUT_OTHERS.match(name) for word in re.split(r"[^a-z]+", name)} & _FURNITURE_NAMES
+
+
+def _without_wrappers(blocks: list[tuple]) -> list[tuple[str, int, float, bool, bool]]:
+    """The blocks with a yes or no for their furniture elements, after leaving wrappers out."""
+    wrappers: set[int] = set()
+    running = [b for b in blocks if b[1] >= _RUNNING_WORDS and b[2] < 0.5]
+    words = sum(b[1] for b in blocks)
+    while running and all(b[3] - wrappers for b in running):
+        sizes: dict[int, int] = {}
+        for b in blocks:
+            for element in b[3] - wrappers:
+                if element > 0:
+                    sizes[element] = sizes.get(element, 0) + b[1]
+        # Of elements of one size, the outer one was opened first.
+        size, element = max(((n, -e) for e, n in sizes.items()), default=(0, 0))
+        if 2 * size <= words:
+            break
+        wrappers.add(-element)
+    return [(*b[:3], bool(b[3] - wrappers), b[4]) for b in blocks]
+
+
 def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
     """``(text, words, link density, in furniture, in article)`` of each block in page order."""
-    blocks: list[tuple[str, int, float, bool, bool]] = []
+    blocks: list[tuple[str, int, float, frozenset[int], bool]] = []
     parts: list[str] = []
     linked: list[str] = []
-    open_tags = [("", False, False, False, False)]  # name, furniture, article, hidden, drawing or formula
-    in_link = False
+    # name, furniture elements around and with it, article, hidden, drawing or formula
+    open_tags: list[tuple] = [("", frozenset(), False, False, False)]
+    in_link = 0  # how many tags were open at the link's start
     at = 0
 
     def close() -> None:
@@ -143,12 +183,14 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
             while open_tags[-1][4]:
                 open_tags.pop()
         if name == "a":
-            in_link = not ends
+            in_link = len(open_tags) if not ends and _HREF.search(tag.group(3)) else 0
         if name in _INLINE:
             continue
         close()
         if ends:
             close_last({name})
+            if len(open_tags) < in_link:  # a link without an end ends with what it stands in
+                in_link = 0
             continue
         if name in _CLOSES:
             close_last(_CLOSES[name])
@@ -162,14 +204,16 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
                 continue
             if name not in _HIDDEN and (open_tags[-1][0] == "p" or open_tags[-1][0] == name and name in _CLOSED_BY_NEXT):
                 open_tags.pop()
+                if len(open_tags) < in_link:
+                    in_link = 0
             _, furniture, article, hidden, _ = open_tags[-1]
-            named = {w for m in _NAMES.finditer(tag.group(3)) for v in m.groups() if v
-                     for w in re.split(r"[^a-z]+", v.lower())}
-            own = name in _FURNITURE_TAGS or bool(named & _FURNITURE_NAMES) and name != "main"
-            open_tags.append((name, furniture or own, article or name in _ARTICLE_TAGS, hidden or name in _HIDDEN,
+            named = _furniture_names(tag.group(3)) if name != "main" else set()
+            if named or name in _FURNITURE_TAGS:
+                furniture |= {-at if named & _NEVER_WRAPPERS else at}
+            open_tags.append((name, furniture, article or name in _ARTICLE_TAGS, hidden or name in _HIDDEN,
                               foreign and name != "foreignobject"))
     close()
-    return blocks
+    return _without_wrappers(blocks)
 
 
 def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 8):

@@ -209,7 +209,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Rows that share a ``doc_id`` or have none are documents of their own here.
     """
-    rows = with_row_key(docs)
-    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
-    dropped = groups.where("NOT kept").select(F.col("doc_id").alias("_row"))
-    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
+    rows, key = with_row_key(docs)
+    groups = near_duplicate_groups(rows.select(F.col(key).alias("doc_id"), "text"))
+    dropped = groups.where("NOT kept").select(F.col("doc_id").alias(key))
+    return rows.join(dropped, key, "left_anti").select(*docs.columns)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 GROUP_BYTES = 4 << 20
+ROW_BYTES = 200
 SPECIAL_TOKEN = "<|endoftext|>"  # one token wherever a text spells it out; its id follows those of the ranks
 # The vocabulary's rule for splitting text before byte pairs are merged, without needless backtracking.
 _SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
@@ -126,7 +127,8 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, room: int = S
                 offset += length
         return pd.DataFrame(rows, columns=columns)
 
-    size = docs.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    # A row costs some memory besides its text.
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + ROW_BYTES)).first()[0] or 0
     groups = size // group_bytes + 1
     return (docs.select(F.coalesce("text", F.lit("")).alias("text"), "doc_id",
                         F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(groups)).alias("group"))

@@ -1,8 +1,8 @@
 """Quality classifier learnt from trusted positives and unlabelled text.
 
 Only good documents are trusted as examples; web text at large is a mixture of
-good and bad. With the share of good documents (the class prior) known, the
-risk of calling bad text good can be written without any negative example:
+good and bad. The share of good documents in it (the class prior) is estimated
+from the same two samples. With it, the risk of calling bad text good can be written without any negative example:
 ``R = prior * R_pos(+) + max(0, R_unl(-) - prior * R_pos(-))``. The second term
 is kept from going below zero, as a flexible model would otherwise overfit it.
 
@@ -104,6 +104,28 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     return QualityModel(prior, mean, scale, p[0], p[1], p[2], float(p[3][0]))
 
 
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good documents in unlabelled text, from the features of both samples.
+
+    A first model is fitted to every other row and scores the rest. Of all texts
+    that it scores above some limit, hardly any are bad if the limit is high; so
+    the share of the unlabelled texts above it, divided by that of the positive
+    ones, comes close to the prior. The limit used has the least such ratio, with
+    a margin for the chance in few rows.
+    """
+    if len(positive) < 4 or len(unlabelled) < 4:
+        return 0.5
+    model = fit_positive_unlabelled(positive[::2], unlabelled[::2], 0.5)
+    pos, unl = np.sort(model.score(positive[1::2])), np.sort(model.score(unlabelled[1::2]))
+    limits = np.unique(np.concatenate([pos, unl]))
+    above_pos = 1 - np.searchsorted(pos, limits) / len(pos)
+    above_unl = 1 - np.searchsorted(unl, limits) / len(unl)
+    margin = np.sqrt(np.log(40) / 2 / len(pos)) + np.sqrt(np.log(40) / 2 / len(unl))
+    used = above_pos > 0
+    best = np.argmin((above_unl[used] + margin) / above_pos[used])
+    return float(np.clip(above_unl[used][best] / above_pos[used][best], 0.01, 0.99))
+
+
 def is_held_out(doc_id: Column) -> Column:
     """True for the third of documents whose labels are kept for evaluation."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
@@ -113,13 +135,10 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAM
     """Fit on documents labelled good and on unlabelled text.
 
     ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad). Held-out rows
-    are used neither as examples nor as unlabelled text. The class prior is the
-    share of good rows among the remaining labels.
+    are used neither as examples nor as unlabelled text, and labels of bad
+    documents not at all.
     """
-    known = labels.select("doc_id", "quality").where(~is_held_out(F.col("doc_id")) & F.col("quality").isNotNull()
-                                                     & F.col("doc_id").isNotNull())
-    prior = known.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    trusted = (known.where("quality = 1").select("doc_id").distinct()
+    trusted = (labels.where(~is_held_out(F.col("doc_id")) & F.col("doc_id").isNotNull()).where("quality = 1").select("doc_id").distinct()
                .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).withColumn("trusted", F.lit(True)))
     share = sample_rows / max(docs.count(), 1)
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))
@@ -129,8 +148,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAM
               .where("trusted OR drawn")
               .select("trusted", "drawn", _features_udf()("text").alias("features")).toPandas())
     features = np.array(sample["features"].tolist(), dtype=float).reshape(-1, N_FEATURES)
-    return fit_positive_unlabelled(features[sample["trusted"].to_numpy(bool)], features[sample["drawn"].to_numpy(bool)],
-                                   0.5 if prior is None else float(prior))
+    positive, unlabelled = features[sample["trusted"].to_numpy(bool)], features[sample["drawn"].to_numpy(bool)]
+    return fit_positive_unlabelled(positive, unlabelled, estimate_prior(positive, unlabelled))
 
 
 def _features_udf():

@@ -306,8 +306,10 @@ def remove_repeats(docs: DataFrame, hot: int = HOT, characters: bool = False) ->
 
 def cut_texts(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text`` and ``n_chars``, if there, counted anew."""
-    kept = remove_repeats(docs.drop("n_chars"), characters=True).withColumn(
-        "text", F.when(F.col("text").isNotNull(), F.col("kept").cast("string")))
-    if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.char_length("text").cast("bigint"))
-    return kept.select(*docs.columns)
+    # All other columns travel as one, so that none of their names can clash.
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(others)]).alias("others"))
+    text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
+    columns = {"doc_id": F.col("doc_id"), "text": text, "n_chars": F.char_length(text).cast("bigint")}
+    columns |= {c: F.col(f"others.c{i}") for i, c in enumerate(others)}
+    return remove_repeats(packed, characters=True).select(*[columns[c].alias(c) for c in docs.columns])

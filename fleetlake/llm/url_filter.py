@@ -101,8 +101,8 @@ class UrlWordModel:
         return [w for name in names for w in self.words_of_name(name)]
 
     def blocks(self, host: str, path: str) -> bool:
-        """True if the words speak for blocking; words never seen in training say nothing."""
-        return self.prior + sum(self.weights.get(w, 0.0) for w in self.words(host, path)) > 0.7
+        """True if the words make blocking twice as likely as allowing; words never seen in training say nothing."""
+        return self.prior + sum(self.weights.get(w, 0.0) for w in self.words(host, path)) > math.log(2)
 
 
 def fitting_rule(host: str, path: str, rules: dict[str, list[tuple[str, str]]]) -> tuple[str, str] | None:
@@ -129,13 +129,15 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], vocabulary_path: str | None = None) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], vocabulary_path: str | None = None,
+               labelled: dict[str, str] | None = None) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for every row of ``pages`` (``page_id, url``).
 
     ``rule`` is the longest rule that fits (the longer host on equal length),
     else null; ``verdict`` is ``allow`` or ``block``, the rule's or else the
     word model's. A URL that is null or has no ``://`` has an empty host and
-    path and is allowed.
+    path and is allowed. Repeated rows keep their own row. ``labelled`` replaces
+    ``LABELLED_URLS``, on which the word model is trained.
     """
     by_host: dict[str, list[tuple[str, str]]] = {}
     for verdict, text in rules:
@@ -147,7 +149,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], vocabulary_path: str | N
     @F.pandas_udf("rule string, verdict string")
     def judge(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
         if not models:
-            models.append(UrlWordModel(model_inputs))
+            models.append(UrlWordModel(model_inputs, labelled))
         rows = []
         for host, path in zip(hosts, paths):
             rule = fitting_rule(host, path, by_host)

@@ -390,3 +390,111 @@ def test_versions_and_full_texts_of_licenses_are_told_apart():
         text = license_scan.all_templates()[name][-1]
         (found, coverage, start, end), = index.notices(f"Some words before. {text} And after.")
         assert (found, coverage) == (name, 1) and end - start > 0.95 * len(text.strip())
+
+
+def test_wrappers_that_look_like_furniture_keep_their_article():
+    """Made-up pages whose article stands in elements named after menus, forms and the like."""
+    tree = html_text.train_block_tree()
+    article = [" ".join(["word"] * 40), " ".join(["more"] * 30)]
+    inside = f"<nav><a href=1>One</a> <a href=2>Two</a></nav><p>{article[0]}<p>{article[1]}</p><div class=comments><p>{'reply ' * 90}</div>"
+    wrappers = [('<form id="aspnetForm">', "</form>"), ('<div class="content has-sidebar">', "</div>"),
+                ('<article class="post no-comments">', "</article>"), ('<a name="top"><div>', "</div>"),
+                ('<div id="header-wrap"><form><div class="menu page">', "</div></form></div>"), ("<div>", "</div>"),
+                ('<p><a href="/">never closed</p><div>', "</div>")]
+    for before, after in wrappers:
+        page = f"<ul class=menu><li><a href=x>Home</a></ul>{before}{inside}{after}<footer>Copyright</footer>"
+        assert html_text.main_text(page, tree).removeprefix("never closed ") == " ".join(article), before
+    alone = f"<div class=comments><p>{'reply ' * 90}</div><footer>Copyright</footer>"
+    assert html_text.main_text(alone, tree) == ""
+
+
+def test_main_text_of_odd_tables(spark):
+    schema = "page_id bigint, url string, html string, text string, n_chars string"
+    rows = [(1, "u", "<p>" + "long text " * 100_000, "t", "n"), (1, "u", "<p>same", "t", "n"), (1, "u", "<p>same", "t", "n")]
+    pages = spark.createDataFrame(rows, schema)
+    found = html_text.extract_main_text(pages).collect()
+    assert sorted((r.n_chars, r.text[:4]) for r in found) == [(4, "same"), (4, "same"), (999_999, "long")]
+    assert html_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_leaks_match_all_windows(spark):
+    """Items with parts moved, dropped and changed, against every window of their length."""
+    rng = random.Random(12)
+    items = {i: [f"{w}{rng.randrange(30)}" for w in prose(rng, n).split()] for i, n in enumerate((24, 50, 80, 120))}
+    texts = {}
+    for i, words in items.items():
+        n = len(words)
+        third = n // 3
+        edits = [words[n // 2:] + words[:n // 2], words[third:2 * third] + words[:third] + words[2 * third:], words[n // 4:],
+                 words[:n // 2] + ["new"] * 3 + words[n // 2:], [*words[:n // 4], "x", *words[n // 4 + 1:3 * n // 4], "y", *words[3 * n // 4 + 1:]]]
+        for k, edit in enumerate(edits):
+            around = [prose(rng, rng.choice([0, 7, 30])).split() for _ in range(2)]
+            texts[10 * i + k] = [*around[0], *edit, *around[1]]
+
+    def sets(words):
+        return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))}
+
+    expected = {}
+    for doc, words in texts.items():
+        for i, item in items.items():
+            wanted = sets(item)
+            windows = [sets(words[at:at + len(item)]) for at in range(max(len(words) - len(item), 0) + 1)]
+            best = max(len(w & wanted) / len(w | wanted) for w in windows)
+            if best >= 0.75:
+                expected[doc, i] = best
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id): r.similarity for r in decontamination.find_items(df, benchmark).collect()}
+    assert found == pytest.approx(expected) and len(expected) > 8
+
+
+def test_columns_named_like_the_operators_own(spark):
+    rng = random.Random(13)
+    shared, other = prose(rng, 40), prose(rng, 40)
+    rows = [(1, shared, 7, "k", 1, "s"), (1, other, 8, "k", 2, "s"), (2, f"{shared} new", 9, "k", 3, "s")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, _row bigint, kept string, n_removed int, _starts string")
+    cut = repeats.cut_texts(docs)
+    assert cut.columns == docs.columns
+    assert {tuple(r)[2:] for r in cut.collect()} == {r[2:] for r in rows} and {r.text for r in cut.collect()} == {shared, other, " new"}
+    assert {r._row for r in near_duplicates.drop_near_duplicates(docs).collect()} == {7, 8}
+    benchmark = spark.createDataFrame([(1, other)], "item_id bigint, text string")
+    assert {r._row for r in decontamination.without_items(docs, benchmark).collect()} == {7, 9}
+
+
+def test_prior_comes_from_positives_and_unlabelled_text(spark):
+    rng = random.Random(14)
+    rows, good = [], []
+    for i in range(4000):
+        text = prose(rng, rng.randint(20, 80)).capitalize() + "."
+        if rng.random() < 0.6:
+            good.append(i)
+        else:
+            text = "!! ".join(text.upper().split())
+        rows.append((i, text))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, 1) for i in good[:900]], "doc_id bigint, quality int")  # not one bad example
+    model = quality.fit_quality_model(docs, labels)
+    assert model.prior == pytest.approx(0.6, abs=0.08)
+    kept = {r.doc_id for r in quality.keep_good(docs, model).collect()}
+    assert len(kept ^ set(good)) < 80
+
+
+def test_many_empty_texts_are_packed_in_many_groups(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "IF(id % 2 = 0, '', NULL) AS text")
+    rows = packing.pack_documents(docs, group_bytes=50_000).collect()
+    assert len(rows) == 3000 and len({r.sequence_id >> 32 for r in rows}) == 13
+
+
+def test_url_words_tell_labelled_urls_apart(spark):
+    """Each fifth of the labelled URLs is judged by a model trained on the others."""
+    labelled = {label: urls.split() for label, urls in url_filter.LABELLED_URLS.items()}
+    right = total = 0
+    for part in range(5):
+        training = {label: " ".join(u for i, u in enumerate(urls) if i % 5 != part) for label, urls in labelled.items()}
+        test = [(label, u) for label, urls in labelled.items() for i, u in enumerate(urls) if i % 5 == part]
+        pages = spark.createDataFrame([(i, f"https://{u}") for i, (_, u) in enumerate(test)], "page_id int, url string")
+        verdicts = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, [], labelled=training).collect()}
+        right += sum(verdicts[i] == label for i, (label, _) in enumerate(test))
+        total += len(test)
+    assert right >= 0.9 * total
+    assert url_filter.judge_urls(pages.limit(0), []).count() == 0
