@@ -14,7 +14,10 @@ A bucket of thousands of near copies has millions of pairs, but a few links
 hold it together. So every document is first compared in small batches with
 the first member of its buckets and with the other members of the batch. Only
 buckets that still hold members of different components go through all
-remaining pairs, in blocks of bounded size.
+remaining pairs, in blocks of bounded size. Where such a bucket is large, as for
+pages that share a template, its documents first meet anew by their rarest
+shingles: of two similar sets with ``n`` shingles or more, at least one of the
+``n - 0.75 n + 1`` rarest is in both.
 """
 
 from __future__ import annotations
@@ -182,7 +185,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = _links(texts, involved.join(sizes, "hub").withColumn("low", F.explode(part)).select(
         "doc_id", F.col("doc_id").alias("root"), F.col("hub").alias("bucket"), F.col("low").alias("block"), "low",
         F.col("low").alias("high")))
-    links = links.union(_links(texts, _places_of_open_buckets(members, connected_components(links))))
+    roots = connected_components(links)
+    rest = _open_members(members, roots)
+    crowded = rest.where(F.col("members") > BLOCK)
+    if not crowded.isEmpty():
+        rare = _members_by_rare_shingles(texts.join(crowded.select("doc_id").distinct(), "doc_id"))
+        rest = rest.where(F.col("members") <= BLOCK).unionByName(_open_members(rare, roots))
+    links = links.union(_links(texts, _places_of_all_pairs(rest)))
 
     groups = classes.join(connected_components(links).withColumnRenamed("node", "first"), "first", "left")
     component = F.coalesce("root", "first", "doc_id")
@@ -191,14 +200,32 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                     F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept")))
 
 
-def _places_of_open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Batches for all pairs of documents that share a bucket but no component yet."""
-    placed = (members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+def _open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``doc_id, root, bucket, members`` of the buckets that hold documents of different components."""
+    placed = (members.select("doc_id", "bucket", "members").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("root", F.coalesce("root", "doc_id")))
     open_ = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return stored(placed.join(open_.select("bucket"), "bucket").select("doc_id", "root", "bucket", "members"), "near_duplicates")
+
+
+def _members_by_rare_shingles(texts: DataFrame) -> DataFrame:
+    """``doc_id, bucket, members``, with a bucket for every shingle that is among the rarest of two or more texts."""
+    rows = stored(texts.select("doc_id", shingle_set(F.col("text")).alias("shingles"))
+                  .select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")), "near_duplicates")
+    counts = rows.groupBy("shingle").count()
+    rarest = F.slice(F.sort_array(F.collect_list(F.struct("count", "shingle"))), F.lit(1),
+                     (F.col("n") - F.ceil(F.col("n") * THRESHOLD) + 1).cast("int"))
+    kept = stored(rows.join(counts, "shingle").groupBy("doc_id", "n").agg(rarest.alias("rarest"))
+                  .select("doc_id", F.explode("rarest").alias("rare")).where("rare.count > 1")
+                  .select("doc_id", F.col("rare.shingle").alias("bucket")), "near_duplicates")
+    shared = kept.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    return kept.join(shared, "bucket")
+
+
+def _places_of_all_pairs(members: DataFrame) -> DataFrame:
+    """Batches for all pairs of documents that share a bucket."""
     blocks = (F.floor(F.col("members") / BLOCK) + 1).cast("int")
-    return (placed.join(open_.select("bucket"), "bucket")
-            .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+    return (members.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .select("doc_id", "root", "bucket", "block", F.least("block", "other").alias("low"),
                     F.greatest("block", "other").alias("high")))

@@ -91,6 +91,30 @@ def test_large_group_is_linked_in_small_batches(spark, monkeypatch):
     assert found == expected_groups(texts)
 
 
+def test_pages_of_one_template_do_not_all_meet(spark, monkeypatch):
+    """Four times the pages that share a template, but are no duplicates, make about four times the work."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    compared = []
+    places = near_duplicates._links
+
+    def count(texts, batches):
+        compared.append(batches.count())
+        return places(texts, batches)
+
+    monkeypatch.setattr(near_duplicates, "_links", count)
+    rng = random.Random(15)
+    template, work = prose(rng, 120), []
+    for pages in (150, 600):
+        texts = {i: f"{template} " + " ".join(f"own{rng.randrange(10**9)}" for _ in range(50)) for i in range(pages)}
+        texts[pages] = texts[3] + " more"  # one real copy among them
+        df = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+        found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(df).collect()}
+        assert found == {**{i: i for i in texts}, pages: 3}
+        work.append(sum(compared))
+        compared.clear()
+    assert work[1] <= 5 * work[0]
+
+
 def test_near_duplicates_of_nothing_and_of_repeated_or_missing_keys(spark, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, "g h"), (None, None)]
