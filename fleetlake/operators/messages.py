@@ -86,15 +86,17 @@ def reject_summary(log: DataFrame) -> DataFrame:
 
 
 def scale_cells(log: DataFrame, multiplier: int, topic: str = READINGS_TOPIC) -> DataFrame:
-    """``info:value`` cells of the valid payloads of one topic, one per record,
-    with ``version = offset`` and the record's stable row key."""
+    """One row per record of ``topic``: its ``info:value`` cell with ``version = offset`` and a stable row key.
+
+    ``value`` is null for an invalid ``payload``, whose ``reason`` tells why.
+    """
     recs = distinct_records(log.where(F.col("topic") == F.lit(topic)), ["value", "timestamp"])
-    scaled = with_payload(recs, multiplier).where(F.col("scaled").isNotNull())
+    scaled = with_payload(recs, multiplier)
     return scaled.select(
         "partition", "offset",
         ingest_rowkey(F.col("timestamp"), F.col("topic"), F.col("partition"), F.col("offset")).alias("rowkey"),
         F.lit("info").alias("cf"), F.lit("value").alias("qualifier"),
-        F.col("scaled").alias("value"), F.col("offset").alias("version"),
+        F.col("scaled").alias("value"), F.col("offset").alias("version"), "payload", F.col("parsed.reason").alias("reason"),
     )
 
 

@@ -101,15 +101,17 @@ SELECT topic, "partition", reason, count(*)::BIGINT AS n FROM c WHERE reason IS
 
 def message_scale_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Backfill: every valid readings payload from the earliest offset, scaled
-    into ``info:value`` cells; invalid payloads go to a quarantine folder."""
-    log = _log(spark, data_dir)
-    m = _multiplier(spark, data_dir)
+    into ``info:value`` cells; invalid payloads go to a quarantine folder.
+
+    Both are written in one pass over the log, as ``rejected=false`` and
+    ``rejected=true``.
+    """
     out = out_dir or new_run_dir(spark, "scale_backfill")
-    cells = msg.scale_cells(log, m)
-    cells.write.mode("errorifexists").parquet(f"{out}/cells")
-    msg.rejects(log.where(F.col("topic") == F.lit(READINGS_TOPIC))).write.mode("errorifexists").parquet(
-        f"{out}/rejects")
-    return spark.read.parquet(f"{out}/cells").select("partition", "offset", "cf", "qualifier", "value", "version")
+    scaled = msg.scale_cells(_log(spark, data_dir), _multiplier(spark, data_dir))
+    scaled = scaled.withColumn("rejected", F.col("reason").isNotNull())
+    scaled.write.mode("errorifexists").partitionBy("rejected").parquet(out)
+    cells = spark.read.schema(scaled.schema).parquet(out).where("NOT rejected")
+    return cells.select("partition", "offset", "cf", "qualifier", "value", "version")
 
 
 # Valid payload as a BIGINT, null when the payload is not a 32-bit integer.
