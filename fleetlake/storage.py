@@ -10,6 +10,7 @@ is required.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
@@ -60,12 +61,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+_intermediate: list[str] = []
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once to a fresh shared folder and read back.
 
     Later steps read the stored rows instead of computing them again, also
-    after an executor is lost.
+    after an executor is lost. The folder goes when the program ends.
     """
     path = new_run_dir(df.sparkSession, job)
+    if not _intermediate:
+        atexit.register(_remove_intermediate)
+    _intermediate.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _remove_intermediate() -> None:
+    """Delete the folders that :func:`stored` made in this program, if its session is still there."""
+    spark = SparkSession.getActiveSession()
+    while _intermediate and spark is not None:
+        fs, hpath, _ = _fs(spark, _intermediate.pop())
+        fs.delete(hpath, True)
