@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetlake.plans import cells, kv, messages, telemetry, text, vehicles
+from fleetlake.plans import cells, kv, messages, reports, telemetry, text, vehicles
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -68,6 +68,13 @@ CASES = [
     (kv.kv_hash_upsert, kv.KV_HASH_UPSERT_SQL),
     (kv.offset_commit_history, kv.OFFSET_COMMIT_HISTORY_SQL),
     (text.text_lines_read, text.TEXT_LINES_READ_SQL),
+    (kv.device_vehicle_history, kv.DEVICE_VEHICLE_HISTORY_SQL),
+    (messages.message_scale_asof, messages.MESSAGE_SCALE_ASOF_SQL),
+    (reports.telemetry_typed_table, reports.TELEMETRY_TYPED_TABLE_SQL),
+    (reports.vehicle_daily_report, reports.VEHICLE_DAILY_REPORT_SQL),
+    (vehicles.region_layout_merge, vehicles.REGION_LAYOUT_MERGE_SQL),
+    (vehicles.device_record_lookup, vehicles.DEVICE_RECORD_LOOKUP_SQL),
+    (vehicles.device_fitting_check, vehicles.DEVICE_FITTING_CHECK_SQL),
 ]
 
 
@@ -89,6 +96,13 @@ def test_job_equals_sql(spark, sf001, con, job, sql):
     (messages.late_messages, messages.LATE_MESSAGES_SQL),
     (kv.kv_hash_upsert, kv.KV_HASH_UPSERT_SQL),
     (cells.cell_write_conflicts, cells.CELL_WRITE_CONFLICTS_SQL),
+    (kv.device_vehicle_history, kv.DEVICE_VEHICLE_HISTORY_SQL),
+    (messages.message_scale_asof, messages.MESSAGE_SCALE_ASOF_SQL),
+    (reports.telemetry_typed_table, reports.TELEMETRY_TYPED_TABLE_SQL),
+    (reports.vehicle_daily_report, reports.VEHICLE_DAILY_REPORT_SQL),
+    (vehicles.region_layout_merge, vehicles.REGION_LAYOUT_MERGE_SQL),
+    (vehicles.device_record_lookup, vehicles.DEVICE_RECORD_LOOKUP_SQL),
+    (vehicles.device_fitting_check, vehicles.DEVICE_FITTING_CHECK_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_job_equals_sql_on_odd_rows(spark, data_root, job, sql):
     import os

@@ -4,7 +4,7 @@ import inspect
 
 import pytest
 
-from fleetlake.plans import cells, kv, messages, telemetry, text, vehicles
+from fleetlake.plans import cells, kv, messages, reports, telemetry, text, vehicles
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 CROSS_NODES = ("BroadcastNestedLoopJoin", "CartesianProduct")
@@ -12,7 +12,7 @@ CROSS_NODES = ("BroadcastNestedLoopJoin", "CartesianProduct")
 
 def jobs():
     out = []
-    for module in (cells, kv, messages, telemetry, text, vehicles):
+    for module in (cells, kv, messages, reports, telemetry, text, vehicles):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
