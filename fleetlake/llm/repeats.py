@@ -18,8 +18,10 @@ the other documents:
    blind trie compares a group with its first member, branches at the first
    byte where any of them differs and skips all bytes before it.
 
-An anchor that a large part of the corpus shares (``HOT``) would fill one task;
-its strings are counted by their hashes instead, with partial sums on the way.
+All strings of an anchor that more than ``CROWDED`` texts share would fill one
+task. They are sorted twice: first among the documents of a batch, where all but
+the earliest document of equal strings lose them at once, and then what is left
+of all batches, string by string over all tasks.
 """
 
 from __future__ import annotations
@@ -36,13 +38,15 @@ from fleetlake.storage import stored
 LENGTH = 50
 GRAM = 16
 SHALLOW = 16
-HOT = 200
+CROWDED = 5_000
 _CELL_BYTES = 32 << 20
+_SORTS_PER_CELL = 64
 _SORTED_AT_ONCE = 100_000
 
 _rng = np.random.default_rng(5)
 _BYTE = _rng.integers(0, 1 << 63, 256, dtype=np.uint64)
 _FACTORS = _rng.integers(0, 1 << 63, 5, dtype=np.uint64) | np.uint64(1)
+_PLACES = _rng.integers(0, 1 << 63, LENGTH, dtype=np.uint64) | np.uint64(1)
 _INDEX = np.uint64(0xFFFF)  # low bits that hold a document's number in a packed entry
 
 
@@ -95,8 +99,8 @@ def _pack_anchors(cells: int):
     return pack
 
 
-def _shared_anchors(rows: pd.DataFrame, hot: int = HOT) -> pd.DataFrame:
-    """``copy_of`` and ``anchor`` of each anchor that different texts share; the lowest bit marks anchors of many batches."""
+def _shared_anchors(rows: pd.DataFrame, crowded: int = CROWDED) -> pd.DataFrame:
+    """``copy_of`` and ``anchor`` of each anchor that different texts share; the lowest bit marks crowded ones."""
     entries = [np.frombuffer(e, np.uint64) for e in rows["entries"]]
     docs = np.concatenate([np.frombuffer(d, np.int64)[(e & _INDEX).astype(np.int64)]
                            for e, d in zip(entries, rows["docs"])])
@@ -105,28 +109,12 @@ def _shared_anchors(rows: pd.DataFrame, hot: int = HOT) -> pd.DataFrame:
     order = np.lexsort((known, anchors))
     docs, known, anchors = docs[order], known[order], anchors[order]
     first = _starts(anchors)
-    counts = np.add.reduceat((~known).astype(int), first) if len(first) else first
-    counts = np.repeat(counts, np.diff(np.append(first, len(anchors))))
-    anchors = anchors | (counts > hot).astype(np.uint64)
+    sizes = np.diff(np.append(first, len(anchors)))
+    counts = np.repeat(np.add.reduceat((~known).astype(int), first) if len(first) else first, sizes)
+    anchors = anchors | np.repeat(sizes > crowded, sizes).astype(np.uint64)
     return pd.DataFrame({"copy_of": docs[counts > 1], "anchor": anchors[counts > 1].view(np.int64)})
 
 
-def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Stretches of text whose strings have the same anchor, for the given anchors of each document."""
-    for batch in batches:
-        rows = []
-        for doc_id, text, shared in zip(batch["doc_id"], batch["text"], batch["_anchors"]):
-            if text is None:  # of a row that shares its key with a text
-                continue
-            raw = text.encode("utf-8", "replace")
-            anchors = window_anchors(raw)
-            first = _starts(anchors)
-            last = np.append(first[1:], len(anchors))
-            rows += [(int(anchors[first[i]]) >> 16, doc_id, int(first[i]), raw[first[i]:last[i] + LENGTH - 1])
-                     for i in np.flatnonzero(np.isin(anchors[first], shared.view(np.uint64) & ~_INDEX)).tolist()]
-        yield pd.DataFrame(rows, columns=["anchor", "doc_id", "start", "content"])
-
-
 def _ranks(values: np.ndarray) -> np.ndarray:
     """How many values are smaller, for each value."""
     order = np.argsort(values)
@@ -172,10 +160,10 @@ def deep_shallow_ranks(strings: np.ndarray) -> np.ndarray:
     return rank
 
 
-def _repeated_spans(rows: pd.DataFrame) -> pd.DataFrame:
-    """Spans whose strings also start in an earlier document; all strings of an anchor are among ``rows``."""
+def _sorted_strings(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, ...]]:
+    """All strings of ``rows`` in batches of whole anchors: row, document, start, whether an earlier document has it, bytes."""
     rows = rows.sort_values("anchor", kind="stable")
-    anchors, docs, starts = (rows[c].to_numpy() for c in ("anchor", "doc_id", "start"))
+    anchors, docs, starts = (rows[c].to_numpy(np.int64) for c in ("anchor", "doc_id", "start"))
     contents = rows["content"].tolist()
     strings = np.array([len(c) - LENGTH + 1 for c in contents], np.int64)
     bounds, sorted_before = [0], 0
@@ -184,7 +172,6 @@ def _repeated_spans(rows: pd.DataFrame) -> pd.DataFrame:
         if before - sorted_before > _SORTED_AT_ONCE:  # whole anchors, in batches of bounded size
             bounds.append(at)
             sorted_before = before
-    spans = []
     for low, high in zip(bounds, [*bounds[1:], len(rows)]):
         if low == high:
             continue
@@ -193,17 +180,61 @@ def _repeated_spans(rows: pd.DataFrame) -> pd.DataFrame:
         row = np.repeat(np.arange(high - low), n)
         offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         begins = np.cumsum(n + LENGTH - 1) - (n + LENGTH - 1)
-        rank = deep_shallow_ranks(np.lib.stride_tricks.sliding_window_view(joined, LENGTH)[begins[row] + offset])
+        found = np.lib.stride_tricks.sliding_window_view(joined, LENGTH)[begins[row] + offset]
+        rank = deep_shallow_ranks(found)
         owner = np.full(rank.max() + 1, np.iinfo(np.int64).max)
         doc = docs[low:high][row]
         np.minimum.at(owner, rank, doc)
-        gone = np.flatnonzero(doc > owner[rank])
-        if len(gone):
-            breaks = np.flatnonzero((np.diff(gone) != 1) | (np.diff(row[gone]) != 0))
-            first, last = gone[np.append(0, breaks + 1)], gone[np.append(breaks, len(gone) - 1)]
-            start = starts[low:high][row[first]] + offset[first]
-            spans.append(np.stack([doc[first], start, start + (last - first) + LENGTH], 1))
-    return pd.DataFrame(np.concatenate(spans) if spans else np.zeros((0, 3), np.int64), columns=["doc_id", "start", "end"])
+        yield row, doc, starts[low:high][row] + offset, doc > owner[rank], found
+
+
+def _spans(row: np.ndarray, doc: np.ndarray, start: np.ndarray, gone: np.ndarray) -> pd.DataFrame:
+    """``doc_id, start, end`` of the strings that are ``gone``, neighbours as one span."""
+    at = np.flatnonzero(gone)
+    breaks = np.flatnonzero((np.diff(at) != 1) | (np.diff(row[at]) != 0))
+    first, last = (at[np.append(0, breaks + 1)], at[np.append(breaks, len(at) - 1)]) if len(at) else (at, at)
+    return pd.DataFrame({"doc_id": doc[first], "start": start[first], "end": start[last] + LENGTH})
+
+
+STRETCHES = "anchor bigint, doc_id bigint, start bigint, end bigint, content binary"
+
+
+def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Stretches of text whose strings have the same anchor, for the given anchors of each document.
+
+    Of crowded anchors come single strings, under a hash of their own, and only
+    from the earliest document of the batch that has them. For the others, rows
+    without ``content`` tell the spans to remove.
+    """
+    names = ["anchor", "doc_id", "start", "content"]
+    for batch in batches:
+        calm, crowded = [], []
+        for doc_id, text, shared in zip(batch["doc_id"], batch["text"], batch["_anchors"]):
+            if text is None:  # of a row that shares its key with a text
+                continue
+            raw = text.encode("utf-8", "replace")
+            anchors, shared = window_anchors(raw), shared.view(np.uint64)
+            first = _starts(anchors)
+            last = np.append(first[1:], len(anchors))
+            for rows, mark in ((calm, 0), (crowded, 1)):
+                chosen = shared[(shared & np.uint64(1)) == mark] & ~_INDEX
+                rows += [(int(anchors[first[i]]) >> 16, doc_id, int(first[i]), raw[first[i]:last[i] + LENGTH - 1])
+                         for i in np.flatnonzero(np.isin(anchors[first], chosen)).tolist()]
+        yield pd.DataFrame(calm, columns=names).assign(end=None)[["anchor", "doc_id", "start", "end", "content"]]
+        for row, doc, start, gone, strings in _sorted_strings(pd.DataFrame(crowded, columns=names)):
+            yield _spans(row, doc, start, gone).assign(anchor=lambda spans: spans["doc_id"], content=None)
+            left = strings[~gone]
+            key = (_BYTE[left] * _PLACES).sum(1, dtype=np.uint64) >> np.uint64(16)
+            content = left.tobytes()
+            yield pd.DataFrame({"anchor": key.astype(np.int64), "doc_id": doc[~gone], "start": start[~gone], "end": None,
+                                "content": [content[i:i + LENGTH] for i in range(0, len(content), LENGTH)]})
+
+
+def _repeated_spans(rows: pd.DataFrame) -> pd.DataFrame:
+    """Spans whose strings also start in an earlier document; all strings of an anchor are among ``rows``."""
+    known = rows["content"].isna()
+    return pd.concat([rows.loc[known, ["doc_id", "start", "end"]].astype(np.int64),
+                      *(_spans(*found[:4]) for found in _sorted_strings(rows[~known]))])
 
 
 def _with_key(docs: DataFrame) -> DataFrame:
@@ -215,7 +246,7 @@ def _with_key(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id IS NOT NULL")
 
 
-def repeated_spans(docs: DataFrame, hot: int = HOT) -> DataFrame:
+def repeated_spans(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """``doc_id, start, end``: byte spans of ``docs`` to remove; spans may overlap."""
     keyed = _with_key(docs)
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
@@ -229,27 +260,13 @@ def repeated_spans(docs: DataFrame, hot: int = HOT) -> DataFrame:
              .select("doc_id", F.lit(0).cast("bigint").alias("start"), "end"))
     packed = (docs.select(text_hash.alias("copy_of"), "text")
               .mapInPandas(_pack_anchors(cells), "cell bigint, known boolean, entries binary, docs binary"))
-    shared = stored(packed.groupBy("cell").applyInPandas(lambda rows: _shared_anchors(rows, hot), "copy_of bigint, anchor bigint")
+    shared = stored(packed.groupBy("cell").applyInPandas(lambda rows: _shared_anchors(rows, crowded), "copy_of bigint, anchor bigint")
                     .join(firsts, "copy_of").select(F.col("first").alias("doc_id"), "anchor"), "repeats")
 
-    def stretches(anchors: DataFrame) -> DataFrame:
-        anchors = anchors.groupBy("doc_id").agg(F.collect_list("anchor").alias("_anchors"))
-        return keyed.join(anchors, "doc_id").mapInPandas(
-            _stretches, "anchor bigint, doc_id bigint, start bigint, content binary")
-
-    is_hot = F.col("anchor").bitwiseAND(1) == 1
-    spans = (stretches(shared.where(~is_hot)).withColumn("cell", F.pmod("anchor", F.lit(4 * cells)))
-             .groupBy("cell").applyInPandas(_repeated_spans, "doc_id bigint, start bigint, end bigint")).union(whole)
-    crowded = shared.where(is_hot)
-    if crowded.isEmpty():
-        return spans
-    strings = (stretches(crowded)
-               .select("doc_id", "start", "content", F.explode(F.sequence(F.lit(0), F.length("content") - LENGTH)).alias("at"))
-               .select("doc_id", (F.col("start") + F.col("at")).alias("start"),
-                       F.sha2(F.substring("content", F.col("at") + 1, F.lit(LENGTH)), 256).alias("string")))
-    owners = strings.groupBy("string").agg(F.min("doc_id").alias("owner"))
-    return spans.union(strings.join(owners, "string").where("doc_id > owner")
-                       .select("doc_id", "start", (F.col("start") + LENGTH).alias("end")))
+    anchors = shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("_anchors"))
+    return (keyed.join(anchors, "doc_id").mapInPandas(_stretches, STRETCHES)
+            .withColumn("cell", F.pmod("anchor", F.lit(_SORTS_PER_CELL * cells)))
+            .groupBy("cell").applyInPandas(_repeated_spans, "doc_id bigint, start bigint, end bigint")).union(whole)
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
@@ -272,7 +289,7 @@ def whole_characters(raw: bytes, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
-def remove_repeats(docs: DataFrame, hot: int = HOT, characters: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, crowded: int = CROWDED, characters: bool = False) -> DataFrame:
     """``docs`` plus ``kept`` (the remaining bytes of ``text``), ``n_removed`` and ``n_spans``.
 
     With ``characters`` a character stays unless all its bytes go, so that
@@ -281,7 +298,7 @@ def remove_repeats(docs: DataFrame, hot: int = HOT, characters: bool = False) ->
     other row is compared with them. Rows that share a ``doc_id`` are one
     document: they never repeat each other, but lose what either repeats.
     """
-    spans = repeated_spans(docs, hot).groupBy("doc_id").agg(
+    spans = repeated_spans(docs, crowded).groupBy("doc_id").agg(
         F.collect_list("start").alias("_starts"), F.collect_list("end").alias("_ends"))
 
     @F.pandas_udf("kept binary, n_removed bigint, n_spans bigint")

@@ -155,8 +155,8 @@ def test_components_of_a_chain_a_star_and_a_loop(spark):
         **{i: 0 for i in range(31)}, **{100 + i: 100 for i in range(20)}, 7000: 7000}
 
 
-@pytest.mark.parametrize("hot", [200, 1])
-def test_repeats_match_all_strings(docs, texts, hot):
+@pytest.mark.parametrize("crowded, batch", [(5_000, 10_000), (1, 10_000), (1, 7), (8, 7)])
+def test_repeats_match_all_strings(spark, docs, texts, crowded, batch):
     raw = {i: (t or "").encode() for i, t in texts.items()}
     owner = {}
     for i, b in raw.items():
@@ -169,9 +169,15 @@ def test_repeats_match_all_strings(docs, texts, hot):
             if owner[b[at:at + 50]] < i:
                 gone[at:at + 50] = True
         expected[i] = (bytes(np.frombuffer(b, np.uint8)[~gone]), gone.sum(), (np.diff(gone.astype(int), prepend=0) == 1).sum())
-    found = repeats.remove_repeats(docs, hot=hot)
-    assert found.columns == [*docs.columns, "kept", "n_removed", "n_spans"]
-    assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in found.collect()} == expected
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, batch)
+    try:
+        found = repeats.remove_repeats(docs, crowded=crowded)
+        assert found.columns == [*docs.columns, "kept", "n_removed", "n_spans"]
+        assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in found.collect()} == expected
+    finally:
+        spark.conf.set(size, before)
 
 
 def test_cut_texts_keeps_whole_characters_columns_and_null(spark, empty):
