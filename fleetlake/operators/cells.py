@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.sources.wide import FAMILIES
@@ -93,12 +93,14 @@ def cells_to_versions(state: DataFrame, families: Sequence[str] = WRITE_FAMILIES
     return state.groupBy("rowkey").agg(*map(entries, families))
 
 
-def merge_versions(wide: DataFrame, written: DataFrame, key: str = "rowkey",
-                   families: Sequence[str] = WRITE_FAMILIES) -> DataFrame:
+def merge_versions(rows: DataFrame, keys: Sequence[str], families: Sequence[str] = WRITE_FAMILIES) -> DataFrame:
     """Wide rows with every written cell that is newer than the stored one.
 
-    ``versions`` holds the version of each stored cell that was written; cells
-    without one are older than every write.
+    ``rows`` holds the wide rows and, marked ``written``, those of
+    :func:`cells_to_versions`; ``keys`` tell which belong together, and null
+    keys belong to nothing. Rows already dealt out by ``keys`` stay where they
+    are. ``versions`` holds the version of each stored cell that was written;
+    cells without one are older than every write.
     """
     def name(family: str, qualifier: Column) -> Column:
         return F.concat(F.lit(f"{family}:"), qualifier)
@@ -119,8 +121,13 @@ def merge_versions(wide: DataFrame, written: DataFrame, key: str = "rowkey",
     new_versions = F.map_from_entries(F.concat(*map(written_versions, families)))
     versions = F.map_zip_with(F.coalesce("versions", F.create_map().cast("map<string,bigint>")), new_versions,
                               lambda _, old, new: F.greatest(old, new)).alias("versions")
-    joined = wide.select(key, *families, "versions").join(written.select(key, *[f"w_{f}" for f in families]), key, "full_outer")
-    return joined.select(key, *map(merged, families), versions)
+    known = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
+    same = Window.partitionBy(*keys)
+    writes = {f"w_{f}": F.when(known, F.first(f"w_{f}", ignorenulls=True).over(same)).otherwise(F.col(f"w_{f}")) for f in families}
+    joined = (rows.withColumns(writes | {"_new": F.every("written").over(same) | ~known})
+              .where(~F.col("written") | F.col("_new")))
+    others = [c for c in rows.columns if c not in (*families, *writes, "versions", "written")]
+    return joined.select(*others, *map(merged, families), versions)
 
 
 def wide_to_cells(wide: DataFrame, families: Sequence[str] = FAMILIES) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.keys import md5_hex
-from fleetlake.operators.cells import cells_to_versions, fold_cells, merge_versions
+from fleetlake.operators.cells import WRITE_FAMILIES, cells_to_versions, fold_cells, merge_versions
 from fleetlake.operators.ranking import with_positions
 from fleetlake.sources.wide import cell, with_flat_copies
 from fleetlake.storage import exists, stored
@@ -95,7 +95,8 @@ def assign_region(df: DataFrame, boundaries: Sequence[str] | DataFrame, key: str
     and one whose first characters sort higher is above it. So a key's region
     is the number of boundaries with lower prefixes plus those of its own
     prefix that are ``<=`` the key. The lookup has one row per prefix of a key
-    or boundary; hashed keys have at most 65,536.
+    or boundary; hashed keys have at most 65,536. It is stored first, so that
+    Spark knows its size and need not shuffle ``df`` to join a small one.
     """
     prefix = F.substring(F.col(key), 1, PREFIX_LENGTH)
     prefixes = (boundary_table(df.sparkSession, boundaries)
@@ -103,7 +104,7 @@ def assign_region(df: DataFrame, boundaries: Sequence[str] | DataFrame, key: str
                 .unionByName(df.select(prefix.alias("_p")).distinct().withColumn("boundary", F.lit(None).cast("string")))
                 .groupBy("_p").agg(F.collect_list("boundary").alias("_same")))
     lower = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    lookup = prefixes.withColumn("_before", F.coalesce(F.sum(F.size("_same")).over(lower), F.lit(0)))
+    lookup = stored(prefixes.withColumn("_before", F.coalesce(F.sum(F.size("_same")).over(lower), F.lit(0))), "region_lookup")
     joined = df.join(lookup, prefix == F.col("_p"), "left")
     region = F.col("_before") + F.size(F.filter("_same", lambda b: b <= F.col(key)))
     return joined.withColumn(region_col, region.cast("int")).drop("_p", "_same", "_before")
@@ -153,7 +154,7 @@ def write_region_layout(df: DataFrame, boundaries: Sequence[str] | DataFrame, pa
     options = {"compression": compression}
     if lookup:
         options[f"parquet.bloom.filter.enabled#{lookup}"] = "true"
-    _write_parts(assigned, path, key, "append", options)
+    _write_parts(_in_key_order(assigned, key), path, key, "append", options)
     return path
 
 
@@ -167,10 +168,15 @@ def _with_parts(df: DataFrame, spark: SparkSession, path: str, key: str) -> Data
     return assigned.withColumn("part", F.floor(F.col("region") / _regions_per_part(spark, path)).cast("int"))
 
 
-def _write_parts(df: DataFrame, path: str, key: str, mode: str, options: dict[str, str]) -> None:
+def _in_key_order(df: DataFrame, key: str) -> DataFrame:
     """Range-partitioning on ``(part, key)`` spreads a large region over many
     tasks, while each file holds one sorted run of keys."""
-    (df.repartitionByRange("part", key).sortWithinPartitions("part", key)
+    return df.repartitionByRange("part", key)
+
+
+def _write_parts(df: DataFrame, path: str, key: str, mode: str, options: dict[str, str]) -> None:
+    """Write rows that :func:`_in_key_order` has dealt out."""
+    (df.sortWithinPartitions("part", key)
      .write.mode(mode).options(**options).partitionBy("part").parquet(path))
 
 
@@ -231,14 +237,16 @@ def merge_cells_into_layout(spark: SparkSession, layout_path: str, cells: DataFr
     order and again: a write takes its place unless a greater version, or the
     same version with a greater value, is there.
     """
-    written = stored(_with_parts(cells_to_versions(fold_cells(cells)), spark, layout_path, key), "merge_cells")
+    written = _with_parts(stored(cells_to_versions(fold_cells(cells)), "merge_cells"), spark, layout_path, key)
     touched = [r.part for r in written.select("part").distinct().collect()]  # at most MAX_PARTS
     if not touched:
         return
     layout = read_region_layout(spark, layout_path)
-    rows = layout.where(F.col("part").isin(touched))
-    merged = merge_versions(rows, written.drop("region"), key)
-    merged = _with_parts(merged, spark, layout_path, key)
+    rows = layout.where(F.col("part").isin(touched)).select(key, "region", "part", *WRITE_FAMILIES, "versions")
+    # One shuffle brings each row to its writes and to its place in the new files.
+    both = rows.withColumn("written", F.lit(False)).unionByName(
+        written.withColumn("written", F.lit(True)), allowMissingColumns=True)
+    merged = merge_versions(_in_key_order(both, key), ["part", key])
     for name in layout.columns:  # copies of cells follow the maps
         if name not in merged.columns:
             merged = merged.withColumn(name, cell(*name.split("__", 1)))

@@ -9,7 +9,7 @@ import random
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from fleetlake.operators import regions as reg
+from fleetlake.operators import cells, regions as reg
 from fleetlake.operators.ranking import with_positions
 
 
@@ -203,6 +203,27 @@ def test_merge_touches_only_written_regions(spark, tmp_dir):
             assert ".snappy." in f and keys == sorted(keys)
 
 
+def test_merge_moves_each_row_once(spark):
+    old, new = {"a": "old"}, {"a": {"version": 1, "value": "new"}}
+    kinds = [("twice", old, None, False), ("twice", {}, None, False), ("twice", None, new, True), ("added", None, new, True),
+             ("kept", old, None, False), (None, old, None, False), (None, None, new, True)]
+    rows = spark.createDataFrame([(0, *k) for k in kinds], "part int, rowkey string, info map<string,string>, "
+                                 "w_info map<string,struct<version:bigint,value:string>>, written boolean")
+    rows = rows.withColumn("versions", F.expr("CAST(NULL AS map<string,bigint>)"))
+    merged = cells.merge_versions(rows.repartitionByRange("part", "rowkey"), ["part", "rowkey"], ["info"])
+    assert sorted((str(r.rowkey), r.info["a"]) for r in merged.collect()) == [
+        ("None", "new"), ("None", "old"), ("added", "new"), ("kept", "old"), ("twice", "new"), ("twice", "new")]
+    assert [r.info for r in merged.where("rowkey = 'twice'").collect()] == [{"a": "new"}] * 2
+    plan = merged.sortWithinPartitions("part", "rowkey")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and plan.count("Sort ") == 1 and "Join" not in plan
+
+
+def test_regions_are_assigned_without_moving_the_table(spark):
+    table = spark.range(3_000_000).select(F.hex("id").alias("rowkey"), "id")
+    plan = reg.assign_region(table, ["5", "a"])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_lookup_reads_few_row_groups(spark, tmp_dir):
     df = spark.range(160_000).select(F.format_string("%06d", "id").alias("rowkey"), F.md5(F.col("id").cast("string")).alias("device"))
     keys = ["000007", "150000"]
