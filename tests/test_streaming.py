@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetlake.operators import telemetry as tel
 from fleetlake.operators import words
 from fleetlake.sources.kv import KvStore
-from fleetlake.sources.messages import LOG_SCHEMA, land_log
+from fleetlake.sources.messages import LOG_SCHEMA, land_log, land_segments
 from fleetlake.streaming import ingest as ing
 from fleetlake.streaming import running as run
 
@@ -153,6 +153,35 @@ def test_rate_cap_per_batch(spark, tmp_dir):
     assert len(cells_of(job, spark)) == 2000
 
 
+def test_parameter_lookup_opens_no_committed_offsets(spark, tmp_dir):
+    store = make_store(spark, tmp_dir, base_kv())
+    store.put(spark.createDataFrame([("data", "index", "7")], KV), "operator")
+    for end in range(1, 4):
+        ing.put_offsets(store, "ingest", "veh_readings", {0: end})
+    values = {key: {r.field: r.value for r in store.current(key).collect()} for key in ("data", "gt:ingest_veh_readings")}
+    assert values == {"data": {"index": "7"}, "gt:ingest_veh_readings": {"0": "3", "1": "0"}}
+    plan = store.current("data")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(offsets" in plan
+
+
+def test_no_batch_for_records_before_the_start(spark, tmp_dir):
+    store = make_store(spark, tmp_dir, base_kv(offsets=(("0", "1899"), ("1", "0"), ("3", "500"))))
+    rows = [msg(p, o, "1") for p in (0, 2) for o in range(2000)] + [msg(1, o // 2, "1") for o in range(200)]
+    land_segments(spark.createDataFrame(rows, LOG_SCHEMA), f"{tmp_dir}/landing/a", 100, 1)
+    job = job_for(spark, tmp_dir, store, max_files_per_trigger=1)
+    job.landing_dir, job.named_segments = f"{tmp_dir}/landing/*", True
+    sizes = []
+    for more in ([], [msg(0, 2000, "1"), msg(3, 499, "1"), msg(3, 10_000, "1")]):
+        if more:  # segments that arrive later are consumed too
+            land_segments(spark.createDataFrame(more, LOG_SCHEMA), f"{tmp_dir}/landing/b", 1, 1)
+        query = job.start(spark)
+        query.awaitTermination()
+        sizes.append(sorted(p["numInputRows"] for p in query.recentProgress if p["numInputRows"]))
+    assert sizes == [[100] * 4, [1, 1]]
+    expected = [(0, o) for o in range(1899, 2001)] + [(1, o) for o in range(100)] + [(3, 10_000)]
+    assert sorted((r.partition, r.offset) for r in ing.stored_cells(job, spark).collect()) == expected
+
+
 def test_enrich_reads_devices_per_batch(spark, tmp_dir):
     store = make_store(spark, tmp_dir, base_kv(offsets=(("0", "0"),)))
     landing = f"{tmp_dir}/landing"
