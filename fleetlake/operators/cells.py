@@ -100,7 +100,8 @@ def merge_versions(rows: DataFrame, keys: Sequence[str], families: Sequence[str]
     :func:`cells_to_versions`; ``keys`` tell which belong together, and null
     keys belong to nothing. Rows already dealt out by ``keys`` stay where they
     are. ``versions`` holds the version of each stored cell that was written;
-    cells without one are older than every write.
+    cells without one are older than every write. Rows without writes (most of
+    them) pass their maps through; only written rows pay for the merge.
     """
     def name(family: str, qualifier: Column) -> Column:
         return F.concat(F.lit(f"{family}:"), qualifier)
@@ -110,7 +111,8 @@ def merge_versions(rows: DataFrame, keys: Sequence[str], families: Sequence[str]
             version = F.element_at("versions", name(family, qualifier))
             newer = version.isNull() | (new["version"] > version) | ((new["version"] == version) & (new["value"] > old))
             return F.when(new.isNotNull() & newer, new["value"]).otherwise(old)
-        return F.map_zip_with(F.coalesce(family, no_text), F.coalesce(f"w_{family}", no_writes), choose).alias(family)
+        old, new = F.coalesce(family, no_text), F.col(f"w_{family}")
+        return F.when(new.isNull(), old).otherwise(F.map_zip_with(old, new, choose)).alias(family)
 
     def written_versions(family: str) -> Column:
         return F.transform(F.map_entries(F.coalesce(f"w_{family}", no_writes)),
@@ -119,8 +121,10 @@ def merge_versions(rows: DataFrame, keys: Sequence[str], families: Sequence[str]
     no_text = F.create_map().cast("map<string,string>")
     no_writes = F.create_map().cast("map<string,struct<version:bigint,value:string>>")
     new_versions = F.map_from_entries(F.concat(*map(written_versions, families)))
-    versions = F.map_zip_with(F.coalesce("versions", F.create_map().cast("map<string,bigint>")), new_versions,
-                              lambda _, old, new: F.greatest(old, new)).alias("versions")
+    old_versions = F.coalesce("versions", F.create_map().cast("map<string,bigint>"))
+    unwritten = reduce(Column.__and__, [F.col(f"w_{f}").isNull() for f in families])
+    versions = F.when(unwritten, old_versions).otherwise(
+        F.map_zip_with(old_versions, new_versions, lambda _, old, new: F.greatest(old, new))).alias("versions")
     known = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
     same = Window.partitionBy(*keys)
     writes = {f"w_{f}": F.when(known, F.first(f"w_{f}", ignorenulls=True).over(same)).otherwise(F.col(f"w_{f}")) for f in families}

@@ -5,6 +5,7 @@ import glob
 import hashlib
 import os
 import random
+import re
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -218,6 +219,23 @@ def test_merge_moves_each_row_once(spark):
     assert plan.count("Exchange ") == 1 and plan.count("Sort ") == 1 and "Join" not in plan
 
 
+def test_merge_passes_rows_without_writes_through(spark):
+    new = {"a": {"version": 2, "value": "new"}}
+    stored = {"kept": ({"a": "old", "n": None, "": ""}, {"info:a": 3}), "empty": ({}, {}), "nulls": (None, None),
+              "late": ({"a": "old"}, {"info:a": 3}), "hit": ({"b": "old"}, None)}
+    rows = spark.createDataFrame(
+        [(k, *v, None, False) for k, v in stored.items()] + [(k, None, None, new, True) for k in ("late", "hit")],
+        "rowkey string, info map<string,string>, versions map<string,bigint>, "
+        "w_info map<string,struct<version:bigint,value:string>>, written boolean")
+    merged = cells.merge_versions(rows, ["rowkey"], ["info"])
+    assert {r.rowkey: (r.info, r.versions) for r in merged.collect()} == {
+        "kept": stored["kept"], "empty": ({}, {}), "nulls": ({}, {}), "late": stored["late"],
+        "hit": ({"b": "old", "a": "new"}, {"info:a": 2})}
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    for column in ("info", "versions"):
+        assert re.search(rf"CASE WHEN isnull\(w_info#\d+\) THEN coalesce\({column}#", plan), column
+
+
 def test_regions_are_assigned_without_moving_the_table(spark):
     table = spark.range(3_000_000).select(F.hex("id").alias("rowkey"), "id")
     plan = reg.assign_region(table, ["5", "a"])._jdf.queryExecution().executedPlan().toString()
