op5_decontamination: move only the texts that have windows to search

Symptom: Looking for benchmark items sent the text of every document through a shuffle: 671 MB for 0.51 GB of documents.
Evidence: Texts and their windows met in a join on doc_id, yet only 6,867 of 256,410 documents had a window.
Fix: The windows are stored once. Texts whose id cannot be among them are dropped before the join, by a list of id hashes that never has more than a million rows.
Effect: at 0.6 GB of input CPU 817 -> 790 s, shuffle 0.87 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 257 -> 257 MB; at 6 GB of input CPU 5177 -> 4773 s, shuffle 8.77 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 12.47 -> 12.43 GB, longest task 77 -> 102 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 0.6 GB of input CPU 411 -> 422 s, shuffle 0.32 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 221 -> 221 MB.

@@ -28,6 +28,7 @@ SIMILARITY = 0.75
 RADIUS = 16
 _BITS = 64
 _BROADCAST_ROWS = 1_000_000  # of 24 bytes; more item shingles are joined by a shuffle
+_ID_HASHES = 1_000_000  # as many rows at most are broadcast to tell which documents have windows
 
 
 def simhash(words: Column) -> Column:
@@ -84,7 +85,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
              .select("doc_id", "n_words", F.explode(starts).alias("start"))
              .select("doc_id", F.struct(F.greatest("start", F.lit(0)).alias("first_word"), "n_words").alias("window"))
              .groupBy("doc_id").agg(F.collect_set("window").alias("windows")))
-    windows = (docs.select("doc_id", "text").join(found, "doc_id")
+    found = stored(found, "decontamination")
+    # Windows grow with the documents, so they meet the texts in a shuffle. Few texts need to go there.
+    windows = (_with_ids_like(docs.select("doc_id", "text"), found).join(found.hint("merge"), "doc_id")
                .select("doc_id", "windows", word_hashes(F.col("text")).alias("words"))
                .select("doc_id", F.explode(let(F.col("words"), lambda w: F.transform("windows", lambda x: F.struct(
                    x.first_word.alias("first_word"), x.n_words.alias("n_words"),
@@ -126,6 +129,18 @@ def find_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     return result
 
 
+def _with_ids_like(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` without most of the rows whose ``doc_id`` is not in ``found``.
+
+    Only hashes of the ids are compared, of which there are so few that their
+    list can be broadcast however many documents there are. Rows that are in
+    ``found`` always stay; others stay if their hash is in the list by chance.
+    """
+    hashed = F.pmod(F.xxhash64("doc_id"), F.lit(_ID_HASHES)).alias("id_hash")
+    return (docs.select("*", hashed).join(F.broadcast(found.select(hashed).distinct()), "id_hash", "left_semi")
+            .drop("id_hash"))
+
+
 def _find_short_items(docs: DataFrame, items: DataFrame, n_words: int) -> DataFrame:
     """The result of ``find_items`` for items of ``n_words`` words, which are one shingle and found as they are."""
     items = items.where(F.col("n_words") == n_words).select("item_id", F.get("shingles", F.lit(0)).alias("shingle"))

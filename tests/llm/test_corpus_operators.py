@@ -235,6 +235,31 @@ def test_repeated_and_short_benchmark_items_are_found(spark):
         (1, 1): (20, 39), (1, 2): (20, 39), (1, 3): (20, 39), (2, 20): (20, 3), (2, 21): (43, 1), (5, 20): (0, 3)}
 
 
+def test_few_texts_are_moved_to_their_windows(spark, monkeypatch):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text")).union(
+        spark.createDataFrame([(5, "again"), (5, None), (None, "no id")], "doc_id bigint, text string"))
+    found = spark.createDataFrame([(5,), (77,), (None,), (30_000,)], "doc_id bigint")
+    kept = decontamination._with_ids_like(docs, found)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert kept.columns == docs.columns
+    rows = [tuple(r) for r in kept.collect()]
+    assert {(5, "text"), (5, "again"), (5, None), (77, "text")} <= set(rows) and len(rows) < 40
+    monkeypatch.setattr(decontamination, "_ID_HASHES", 8)  # ids by the thousand share a hash: nothing gets lost
+    assert {r.doc_id for r in decontamination._with_ids_like(docs, found).collect()} > {5, 77}
+
+
+def test_texts_with_one_id_are_searched_as_one_document(spark):
+    rng = random.Random(21)
+    item, start, end = prose(rng, 40), prose(rng, 10), prose(rng, 30)
+    most, some = " ".join(item.split()[4:]), " ".join(item.split()[:12])
+    rows = [(1, f"{end} {most} {end}"), (1, f"{start} {some} {end}"), (1, None), (1, end), (2, f"{start} {item}"), (2, f"{start} {item}"), (3, f"{end} {item}"), (3, f"{start} {item}"), (None, item), (4, start)]
+    benchmark = spark.createDataFrame([(7, item), (7, item), (None, end), (8, None)], "item_id bigint, text string")
+    found = decontamination.find_items(spark.createDataFrame(rows, "doc_id bigint, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word, r.n_words, round(r.similarity, 4)) for r in found) == [
+        (1, 7, 26, 40, 0.8), (2, 7, 10, 40, 1.0), (3, 7, 10, 40, 1.0)]
+
+
 def test_fingerprints_estimate_and_merge(spark, docs, texts):
     sketch = fingerprints.fingerprint(F.col("text"))
     rows = docs.where("doc_id < 60 OR doc_id = 65").select("doc_id", sketch.alias("a"))
